@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import cents, round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 from ledgerworks.operators.balances import _account_types
 
 # Salary-account bonus bands: (lower limit exclusive, rate), highest first. The
@@ -82,3 +84,30 @@ def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
         "account_type",
         bonus.alias("bonus_salaried_account"),
     ).orderBy(F.col("avg_balance").desc_nulls_last())
+
+# Reference SQL (DuckDB, over the base tables as views), in the plain join form.
+ACCOUNT_USAGE_SQL = f"""WITH {CLEAN_TXN_CTE}
+SELECT a.account_type, count(*) AS trxn_count_by_account,
+       CAST(sum(CAST(round(t.balance * 100) AS HUGEINT)) AS DOUBLE) / 100 AS total_balance_by_acc,
+       CAST(sum(t.amount) AS BIGINT) AS trxn_volume_by_acc
+FROM clean_txn t JOIN bank_account a ON t.account_id = a.account_id
+GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+SALARY_BONUS_SQL = f"""WITH {CLEAN_TXN_CTE},
+g AS (
+    SELECT t.account_id, a.account_type, year(t.date) AS year_x,
+           sum(CAST(round(t.balance * 100) AS HUGEINT)) AS s, count(t.balance) AS c
+    FROM clean_txn t JOIN bank_account a ON t.account_id = a.account_id
+    GROUP BY 1, 2, 3),
+r AS (
+    SELECT account_id, year_x, account_type,
+           {exact_ratio_sql('s', 'c', 0)} / 100 AS avg_balance,
+           CAST(s AS DOUBLE) / 100 AS year_blnc
+    FROM g)
+SELECT account_id, year_x, avg_balance, year_blnc, account_type,
+       CASE WHEN account_type = 'Salary account' AND avg_balance > 80000 THEN year_blnc * 0.05
+            WHEN account_type = 'Salary account' AND avg_balance > 60000 THEN year_blnc * 0.04
+            WHEN account_type = 'Salary account' AND avg_balance > 40000 THEN year_blnc * 0.03
+            WHEN account_type = 'Salary account' AND avg_balance > 20000 THEN year_blnc * 0.02
+            ELSE avg_balance END AS bonus_salaried_account
+FROM r ORDER BY avg_balance DESC"""

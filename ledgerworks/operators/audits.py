@@ -116,3 +116,41 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+# Reference SQL (DuckDB, over the base tables as views).
+PRIMARY_KEY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column,
+       (SELECT count(*) FROM {t} WHERE {k} IS NULL) AS null_count,
+       (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicated_keys,
+       (SELECT count({k}) - count(DISTINCT {k}) FROM {t}) AS excess_rows"""
+    for t, k in PRIMARY_KEYS
+)
+
+FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table, '{pc}' AS parent_column,
+       (SELECT count(*) FROM {c} x WHERE x.{cc} IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc})) AS orphan_rows"""
+    for c, cc, p, pc in FOREIGN_KEYS
+)
+
+
+def _orphan_predicate_sql(name: str) -> str:
+    fks = [(cc, p, pc) for c, cc, p, pc in FOREIGN_KEYS if c == name]
+    if not fks:
+        return "FALSE"
+    return " OR ".join(
+        f"(x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{cc}))" for cc, p, pc in fks
+    )
+
+
+DATA_QUALITY_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name,
+       (SELECT count(*) FROM {name}) AS row_count,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows,
+       '{spec.key_column}' AS key_column,
+       (SELECT count(*) FROM {name} WHERE {spec.key_column} IS NULL) AS key_nulls,
+       (SELECT count(*) FROM (SELECT {spec.key_column} FROM {name} WHERE {spec.key_column} IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS duplicated_keys,
+       (SELECT count(*) FROM {name} x WHERE {_orphan_predicate_sql(name)}) AS orphan_rows"""
+    for name, spec in BASE_TABLES.items()
+)

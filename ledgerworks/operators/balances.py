@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import cents, round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 from ledgerworks.operators.shared_ids import split_ids_by_owner
 
 KPI_KEY = ["txn_year", "txn_month", "bank", "account_type"]
@@ -222,3 +224,48 @@ def approx_banking_kpi(
         F.sum(n * r * b).alias("tot_balance_cents"),
     )
     return kpi_columns(measures).drop("tot_balance_cents")
+
+# Reference SQL (DuckDB, over the base tables as views), in the plain join form.
+MONTH_END_CTE = """month_end AS (
+    SELECT t.account_id, CAST(year(t.date) AS BIGINT) AS txn_year, CAST(month(t.date) AS BIGINT) AS txn_month,
+           t.date AS latest_txn_date, t.balance
+    FROM clean_txn t
+    JOIN (SELECT account_id, max(date) AS d FROM clean_txn
+          WHERE account_id IS NOT NULL AND date IS NOT NULL
+          GROUP BY account_id, year(date), month(date)) l
+      ON t.account_id = l.account_id AND t.date = l.d
+    WHERE t.type = 'Credit')"""
+
+BANKING_KPI_CTE = MONTH_END_CTE + f""",
+kpi_joined AS (
+    SELECT m.txn_year, m.txn_month, t.bank, a.account_type, t.account_id, t.trans_id, t.type, m.balance
+    FROM clean_txn t
+    JOIN month_end m ON t.account_id = m.account_id
+    LEFT JOIN bank_account a ON t.account_id = a.account_id),
+kpi_sums AS (
+    SELECT txn_year, txn_month, bank, account_type,
+           count(DISTINCT account_id) AS tot_account, count(DISTINCT trans_id) AS tot_txns,
+           count(*) FILTER (WHERE type = 'Credit') AS deposit_count,
+           count(*) FILTER (WHERE type = 'Withdrawal') AS withdrawal_count,
+           sum(CAST(round(balance * 100) AS HUGEINT)) AS tot_balance_cents
+    FROM kpi_joined GROUP BY ALL),
+banking_kpi AS (
+    SELECT txn_year, txn_month, bank, account_type, tot_account, tot_txns, deposit_count, withdrawal_count,
+           CAST(tot_balance_cents AS DOUBLE) / 100 AS tot_balance,
+           {exact_ratio_sql('deposit_count * 100', 'tot_txns', 2)} AS deposit_perc,
+           {exact_ratio_sql('withdrawal_count * 100', 'tot_txns', 2)} AS withdrawal_perc,
+           COALESCE(CAST(tot_balance_cents AS DOUBLE) / 100 / tot_account, 0) AS avg_balance,
+           {exact_ratio_sql('tot_txns', 'tot_account', 0)} AS tpa,
+           tot_balance_cents
+    FROM kpi_sums)"""
+
+MONTH_END_BALANCES_SQL = f"WITH {CLEAN_TXN_CTE}, {MONTH_END_CTE} SELECT * FROM month_end"
+
+BANKING_KPI_SQL = f"""WITH {CLEAN_TXN_CTE}, {BANKING_KPI_CTE}
+SELECT * EXCLUDE (tot_balance_cents) FROM banking_kpi"""
+
+KPI_GRAIN_CHECK_SQL = f"""WITH {CLEAN_TXN_CTE}, {BANKING_KPI_CTE}
+SELECT (SELECT count(*) FROM banking_kpi) AS kpi_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT txn_year, txn_month, bank, account_type FROM kpi_joined)) AS grain_groups,
+       (SELECT count(*) FROM banking_kpi)
+         = (SELECT count(*) FROM (SELECT DISTINCT txn_year, txn_month, bank, account_type FROM kpi_joined)) AS matches"""

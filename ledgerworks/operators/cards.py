@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 from ledgerworks.operators.shared_ids import split_ids_by_owner
 
 CARD_KEY = ["card_type", "bank"]
@@ -261,3 +263,49 @@ def approx_card_txns_per_client(
         F.col("_ids").cast("bigint").alias("transaction_count"),
         round_ratio(F.col("_rows"), clients, 2).alias("avg_transactions_per_client"),
     ).orderBy(F.col("transaction_count").desc_nulls_last())
+
+# Reference SQL (DuckDB, over the base tables as views), in the plain join form.
+CARD_JOIN_CTE = """card_joined AS (
+    SELECT t.trans_id, t.account_id, t.bank, t.balance, t.amount, d.disp_id, d.client_id,
+           c.card_id, c.type AS card_type, c.issued
+    FROM clean_txn t
+    JOIN bank_disposition d ON t.account_id = d.account_id
+    JOIN bank_card c ON d.disp_id = c.disp_id
+    JOIN bank_client cl ON d.client_id = cl.client_id)"""
+
+CARD_USERS_SQL = f"""WITH {CLEAN_TXN_CTE}, {CARD_JOIN_CTE}
+SELECT card_type, bank, count(DISTINCT client_id) AS card_user
+FROM card_joined GROUP BY 1, 2 ORDER BY card_type NULLS LAST, card_user DESC"""
+
+CARD_CLIENT_ACTIVITY_SQL = f"""WITH {CLEAN_TXN_CTE}, {CARD_JOIN_CTE}
+SELECT card_type, bank, count(*) AS card_user
+FROM (SELECT DISTINCT client_id, account_id, disp_id, card_id, card_type, issued, bank, balance, amount
+      FROM card_joined)
+GROUP BY 1, 2 ORDER BY card_type NULLS LAST, card_user DESC"""
+
+CARD_TXN_COUNTS_CTE = """card_pairs AS (
+    SELECT c.type AS card_type, t.bank, count(t.trans_id) AS transaction_count
+    FROM clean_txn t
+    JOIN bank_disposition d ON t.account_id = d.account_id
+    JOIN bank_card c ON d.disp_id = c.disp_id
+    GROUP BY 1, 2)"""
+
+CARD_TXN_COUNTS_SQL = f"""WITH {CLEAN_TXN_CTE}, {CARD_TXN_COUNTS_CTE}
+SELECT * FROM card_pairs ORDER BY transaction_count DESC"""
+
+CARD_TXNS_PER_CLIENT_CTE = f"""per_client AS (
+    SELECT card_type, bank, count(DISTINCT client_id) AS unique_clients,
+           count(DISTINCT trans_id) AS transaction_count,
+           {exact_ratio_sql('count(*)', 'count(DISTINCT client_id)', 2)} AS avg_transactions_per_client
+    FROM card_joined GROUP BY 1, 2)"""
+
+CARD_TXNS_PER_CLIENT_SQL = f"""WITH {CLEAN_TXN_CTE}, {CARD_JOIN_CTE}, {CARD_TXNS_PER_CLIENT_CTE}
+SELECT * FROM per_client ORDER BY transaction_count DESC"""
+
+CARD_ACTIVITY_SUMMARY_SQL = f"""WITH {CLEAN_TXN_CTE}, {CARD_JOIN_CTE}, {CARD_TXN_COUNTS_CTE},
+{CARD_TXNS_PER_CLIENT_CTE}
+SELECT COALESCE(p.card_type, q.card_type) AS card_type, COALESCE(p.bank, q.bank) AS bank,
+       q.unique_clients AS card_user, p.transaction_count AS card_txn_pairs, q.unique_clients,
+       q.transaction_count AS distinct_transactions, q.avg_transactions_per_client
+FROM card_pairs p FULL OUTER JOIN per_client q
+  ON p.card_type IS NOT DISTINCT FROM q.card_type AND p.bank IS NOT DISTINCT FROM q.bank"""

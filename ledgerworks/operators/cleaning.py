@@ -79,3 +79,29 @@ def clean_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     out["bank_client"] = client_age(tables["bank_client"], tables["bank_txn"])
     out["bank_txn"] = clean_transactions(tables["bank_txn"])
     return out
+
+# Reference SQL (DuckDB, over the base tables as views) for the cleaning steps.
+SHIFTED_TXN_CTE = """shifted_txn AS (
+    SELECT trans_id, account_id,
+           CASE WHEN year(date) BETWEEN 2016 AND 2021
+                THEN CAST(date + INTERVAL 1 YEAR AS DATE) ELSE date END AS date,
+           type, operation, amount, balance, purpose, bank, account
+    FROM bank_txn)"""
+
+CLEAN_TXN_CTE = SHIFTED_TXN_CTE + """,
+clean_txn AS (
+    SELECT trans_id, account_id, date, type, operation, amount, balance, purpose,
+           COALESCE(bank, CASE year(date) WHEN 2017 THEN 'ADB Bank' WHEN 2018 THEN 'Southern Bank'
+                                          WHEN 2019 THEN 'Northern Bank' WHEN 2021 THEN 'DBS Bank'
+                                          WHEN 2022 THEN 'Sky Bank' END) AS bank,
+           account
+    FROM shifted_txn)"""
+
+CLIENT_AGE_CTE = """client_aged AS (
+    SELECT c.client_id, c.sex, c.birth_date, c.district_id,
+           CAST((SELECT year(max(date)) FROM bank_txn) - year(c.birth_date) AS BIGINT) AS age
+    FROM bank_client c)"""
+
+CLIENT_AGE_SQL = f"WITH {CLIENT_AGE_CTE} SELECT * FROM client_aged"
+SHIFT_TXN_YEARS_SQL = f"WITH {SHIFTED_TXN_CTE} SELECT * FROM shifted_txn"
+IMPUTE_MISSING_BANK_SQL = f"WITH {CLEAN_TXN_CTE} SELECT * FROM clean_txn"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions import tariff
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
 
 def processing_cost(clean_txns: DataFrame) -> DataFrame:
@@ -31,3 +32,23 @@ def processing_cost_summary(clean_txns: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum(cost).alias("total_cost"))
         .withColumn("avg_cost", F.col("total_cost") / F.col("txn_count"))
     )
+
+# Reference SQL (DuckDB, over the base tables as views).
+PROCESSING_COST_CTE = """priced AS (
+    SELECT trans_id, type, operation, amount, bank,
+           CASE WHEN type = 'Withdrawal' THEN 3 ELSE 2 END
+           + CASE WHEN amount <= 1000 THEN 0.5 WHEN amount <= 10000 THEN 1
+                  WHEN amount <= 50000 THEN 2 ELSE 3 END
+           + CASE operation WHEN 'Withdrawal in cash' THEN 1 WHEN 'Remittance to Another Bank' THEN 2
+                            WHEN 'Interest Credit' THEN -1 WHEN 'Electronic funds transfer (EFT)' THEN 0.5
+                            WHEN 'Credit in cash' THEN 1 WHEN 'Credit card withdrawal' THEN 2 ELSE 0 END
+             AS processing_cost
+    FROM clean_txn)"""
+
+PROCESSING_COST_SQL = f"""WITH {CLEAN_TXN_CTE}, {PROCESSING_COST_CTE}
+SELECT trans_id, type, operation, amount, CAST(processing_cost AS DOUBLE) AS processing_cost FROM priced"""
+
+PROCESSING_COST_SUMMARY_SQL = f"""WITH {CLEAN_TXN_CTE}, {PROCESSING_COST_CTE}
+SELECT bank, operation, count(*) AS txn_count, CAST(sum(processing_cost) AS DOUBLE) AS total_cost,
+       CAST(sum(processing_cost) AS DOUBLE) / count(*) AS avg_cost
+FROM priced GROUP BY 1, 2"""

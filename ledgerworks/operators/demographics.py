@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql
+from ledgerworks.operators.cleaning import CLIENT_AGE_CTE
 
 
 def gender_distribution(client: DataFrame) -> DataFrame:
@@ -53,3 +55,24 @@ def district_demographics(client_with_age: DataFrame, district: DataFrame) -> Da
         round_ratio(female * 100, male, 2).alias("female_to_male_ratio"),
         F.col("_rows").cast("bigint").alias("total_client"),
     ).orderBy(F.col("district_id").asc_nulls_last())
+
+# Reference SQL (DuckDB, over the base tables as views).
+GENDER_DISTRIBUTION_SQL = """SELECT sum(CASE WHEN sex = 'Male' THEN 1 END) AS male_client,
+       sum(CASE WHEN sex = 'Female' THEN 1 END) AS female_client
+FROM bank_client"""
+
+DISTRICT_DEMOGRAPHICS_SQL = f"""WITH {CLIENT_AGE_CTE},
+g AS (
+    SELECT c.district_id, d.district_name, d.average_salary,
+           sum(c.age) AS age_sum, count(c.age) AS age_n,
+           sum(CASE WHEN c.sex = 'Male' THEN 1 END) AS male_client,
+           sum(CASE WHEN c.sex = 'Female' THEN 1 END) AS female_client,
+           count(*) AS total_client
+    FROM client_aged c JOIN bank_district d ON c.district_id = d.district_code
+    GROUP BY 1, 2, 3)
+SELECT district_id, district_name, average_salary,
+       {exact_ratio_sql('age_sum', 'age_n', 0)} AS average_age,
+       male_client, female_client,
+       {exact_ratio_sql('female_client * 100', 'male_client', 2)} AS female_to_male_ratio,
+       total_client
+FROM g ORDER BY district_id"""

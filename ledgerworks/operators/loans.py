@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.operators.balances import _account_types
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
 
 def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -> DataFrame:
@@ -47,3 +48,14 @@ def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -
             F.col("loan_aggregate").asc_nulls_last(),
         )
     )
+
+# Reference SQL (DuckDB, over the base tables as views), in the plain join form.
+LOAN_PORTFOLIO_SQL = f"""WITH {CLEAN_TXN_CTE},
+l AS (SELECT year(date) AS loan_year, month(date) AS loan_month, account_id, status, sum(amount) AS amount
+      FROM bank_loan GROUP BY ALL)
+SELECT t.bank, l.loan_year, l.loan_month, a.account_type, l.status AS loan_status,
+       CAST(sum(l.amount) AS BIGINT) AS loan_aggregate
+FROM l JOIN clean_txn t ON l.account_id = t.account_id
+       JOIN bank_account a ON l.account_id = a.account_id
+GROUP BY ALL
+ORDER BY bank NULLS LAST, loan_year NULLS LAST, loan_month NULLS LAST, loan_aggregate NULLS LAST"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.dates import in_year, shift_years
-from ledgerworks.operators.cleaning import imputed_bank
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE, SHIFTED_TXN_CTE, imputed_bank
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -116,3 +116,38 @@ def cleaning_year_audit(raw_txns: DataFrame) -> DataFrame:
         F.sum("clean_count").cast("bigint").alias("clean_count"),
         F.sum("clean_missing_bank").cast("bigint").alias("clean_missing_bank"),
     )
+
+# Reference SQL (DuckDB, over the base tables as views).
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("bank_district", "bank_account", "bank_client", "bank_disposition", "bank_card",
+              "bank_loan", "bank_payment_order", "bank_txn")
+)
+
+TXN_DATE_RANGE_SQL = f"""WITH {SHIFTED_TXN_CTE}
+SELECT 'raw' AS stage, min(date) AS earliest_date, max(date) AS latest_date FROM bank_txn
+UNION ALL
+SELECT 'clean', min(date), max(date) FROM shifted_txn"""
+
+TXNS_PER_YEAR_SQL = """SELECT year(date) AS txn_year, count(*) AS txn_count
+FROM bank_txn GROUP BY 1 ORDER BY 1 NULLS LAST"""
+
+MISSING_BANK_PER_YEAR_SQL = """SELECT year(date) AS txn_year, count(*) AS missing_bank_count
+FROM bank_txn WHERE bank IS NULL GROUP BY 1"""
+
+MISSING_BANK_ROWS_SQL = f"WITH {CLEAN_TXN_CTE} SELECT * FROM clean_txn WHERE bank IS NULL"
+
+BANKS_IN_YEAR_SQL = f"WITH {CLEAN_TXN_CTE} SELECT DISTINCT bank FROM clean_txn WHERE year(date) = 2022"
+
+CARD_ISSUE_YEARS_SQL = "SELECT DISTINCT year(issued) AS issue_year FROM bank_card ORDER BY 1 NULLS LAST"
+
+DISTINCT_CLIENT_COUNT_SQL = """SELECT count(DISTINCT client_id) AS distinct_clients, count(*) AS client_rows
+FROM bank_client"""
+
+CLEANING_YEAR_AUDIT_SQL = f"""WITH {CLEAN_TXN_CTE},
+raw_y AS (SELECT year(date) AS y, count(*) AS n FROM bank_txn GROUP BY 1),
+clean_y AS (SELECT year(date) AS y, count(*) AS n, count(*) FILTER (WHERE bank IS NULL) AS m
+            FROM clean_txn GROUP BY 1)
+SELECT COALESCE(r.y, c.y) AS txn_year, COALESCE(r.n, 0) AS raw_count,
+       COALESCE(c.n, 0) AS clean_count, COALESCE(c.m, 0) AS clean_missing_bank
+FROM raw_y r FULL OUTER JOIN clean_y c ON r.y IS NOT DISTINCT FROM c.y"""

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import growth_pct, growth_pct_of_means, round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql, growth_sql
+from ledgerworks.operators.balances import BANKING_KPI_CTE
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
 
 def bank_performance(kpi: DataFrame) -> DataFrame:
@@ -125,3 +128,56 @@ def bank_yearly_trends(txn_growth: DataFrame, balance_growth: DataFrame) -> Data
         .drop("_in_txn")
         .orderBy(F.col("bank").asc_nulls_last(), F.col("txn_year").asc_nulls_last())
     )
+
+# Reference SQL (DuckDB, over the base tables as views).
+_KPI = f"WITH {CLEAN_TXN_CTE}, {BANKING_KPI_CTE}"
+
+BANK_PERFORMANCE_SQL = f"""{_KPI}
+SELECT bank, txn_month, txn_year, tot_account,
+       {exact_ratio_sql('tot_balance_cents', '100', 2)} AS total_balance,
+       COALESCE({exact_ratio_sql('tot_balance_cents', 'tot_account * 100', 2)}, 0.0) AS average_balance,
+       tpa
+FROM banking_kpi ORDER BY txn_year, txn_month, bank NULLS LAST"""
+
+MOM_TXN_GROWTH_SQL = f"""{_KPI},
+l AS (SELECT txn_month, txn_year, bank, account_type, tot_txns,
+             lag(tot_txns) OVER (PARTITION BY bank ORDER BY txn_year, txn_month, account_type NULLS LAST)
+               AS prev_month_txn
+      FROM banking_kpi)
+SELECT *, {growth_sql('tot_txns', 'prev_month_txn')} AS mom_growth_pct FROM l"""
+
+YOY_TXN_GROWTH_CTE = """yearly_txn AS (
+    SELECT txn_year, bank, sum(tot_txns) AS yearly_trxn FROM banking_kpi GROUP BY 1, 2),
+yoy_txn AS (
+    SELECT txn_year, bank, yearly_trxn,
+           lag(yearly_trxn) OVER (PARTITION BY bank ORDER BY txn_year) AS prev_year_txn
+    FROM yearly_txn)"""
+
+YOY_BALANCE_GROWTH_CTE = """yearly_bal AS (
+    SELECT txn_year, bank, sum(tot_balance_cents) AS s, count(tot_balance_cents) AS n
+    FROM banking_kpi GROUP BY 1, 2),
+yoy_bal AS (
+    SELECT txn_year, bank, s, n,
+           lag(s) OVER (PARTITION BY bank ORDER BY txn_year) AS ps,
+           lag(n) OVER (PARTITION BY bank ORDER BY txn_year) AS pn
+    FROM yearly_bal)"""
+
+YOY_TXN_GROWTH_SQL = f"""{_KPI}, {YOY_TXN_GROWTH_CTE}
+SELECT txn_year, bank, yearly_trxn, prev_year_txn, {growth_sql('yearly_trxn', 'prev_year_txn')} AS yoy_growth_pct
+FROM yoy_txn ORDER BY bank NULLS LAST, txn_year"""
+
+_BAL_GROWTH = exact_ratio_sql("(s * pn - ps * n) * 100", "ps * n", 2)
+
+YOY_BALANCE_GROWTH_SQL = f"""{_KPI}, {YOY_BALANCE_GROWTH_CTE}
+SELECT txn_year, bank,
+       CAST(s AS DOUBLE) / (n * 100) AS yearly_balance,
+       CAST(ps AS DOUBLE) / (pn * 100) AS prev_year_avg_balance,
+       {_BAL_GROWTH} AS yoy_avg_balance_growth_pct
+FROM yoy_bal ORDER BY bank NULLS LAST, txn_year"""
+
+BANK_YEARLY_TRENDS_SQL = f"""{_KPI}, {YOY_TXN_GROWTH_CTE}, {YOY_BALANCE_GROWTH_CTE}
+SELECT t.txn_year, t.bank, t.yearly_trxn, {growth_sql('t.yearly_trxn', 't.prev_year_txn')} AS yoy_growth_pct,
+       CAST(b.s AS DOUBLE) / (b.n * 100) AS yearly_balance,
+       {exact_ratio_sql("(b.s * b.pn - b.ps * b.n) * 100", "b.ps * b.n", 2)} AS yoy_avg_balance_growth_pct
+FROM yoy_txn t LEFT JOIN yoy_bal b
+  ON t.txn_year IS NOT DISTINCT FROM b.txn_year AND t.bank IS NOT DISTINCT FROM b.bank"""

@@ -28,20 +28,33 @@ def write_loaded(conformed: dict[str, DataFrame], out_dir: str, mode: str = "ove
     bad.write.mode(mode).partitionBy("table_name").parquet(f"{out_dir}/{QUARANTINE}")
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def load_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows now in each of the eight tables and in their quarantine, zeros included."""
     loaded = reduce(
         DataFrame.unionByName,
         [
-            spark.read.schema(BASE_TABLES[n].struct)
-            .parquet(f"{out_dir}/{n}.parquet")
+            _read_or_empty(spark, f"{out_dir}/{n}.parquet", BASE_TABLES[n].struct)
             .agg(F.count(F.lit(1)).alias("loaded_rows"))
             .select(F.lit(n).alias("table_name"), "loaded_rows")
             for n in BASE_TABLES
         ],
     )
+    quarantine_path = f"{out_dir}/{QUARANTINE}"
     quarantined = (
-        spark.read.parquet(f"{out_dir}/{QUARANTINE}")
+        (spark.read.parquet(quarantine_path) if _exists(spark, quarantine_path)
+         else spark.createDataFrame([], "table_name STRING"))
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("quarantined_rows"))
     )

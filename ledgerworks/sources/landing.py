@@ -231,6 +231,8 @@ def read_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("columnNameOfCorruptRecord", "_corrupt")
         .csv(path)
     )
@@ -246,7 +248,8 @@ def read_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def write_landing_csv(df: DataFrame, path: str) -> None:
     """Write rows in landing format: header, commas, ISO dates, empty field for NULL,
-    double quotes (doubled inside) only where a value needs them."""
+    double quotes (doubled inside) only where a value needs them, and values
+    kept exactly (the writer would otherwise trim surrounding spaces)."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -255,6 +258,8 @@ def write_landing_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

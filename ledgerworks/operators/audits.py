@@ -93,30 +93,36 @@ def orphan_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
 def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """One load-report line per base table: size, exact repeats, key problems, orphans.
 
-    Each figure is a one-row aggregate used as a scalar subquery, so the line is
-    assembled without joining the aggregates to each other.
+    Each aggregate is a one-row scalar subquery (a struct when it yields two
+    figures, so it runs once), and the line is assembled without joining the
+    aggregates to each other.
     """
     parts = []
     for name, spec in BASE_TABLES.items():
         df = tables[name]
         key = spec.key_column
         per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        keys = key_counts(df, key)
+        size = per_row.select(
+            F.struct(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeats"),
+            )
+        ).scalar()
+        keys = key_counts(df, key).select(F.struct("null_count", "duplicated_keys")).scalar()
         parts.append(
             df.sparkSession.range(1).select(
                 F.lit(name).alias("table_name"),
-                per_row.select(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar().alias("row_count"),
-                per_row.select((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint"))
-                .scalar()
-                .alias("repeated_rows"),
+                size.getField("rows").alias("row_count"),
+                size.getField("repeats").alias("repeated_rows"),
                 F.lit(key).alias("key_column"),
-                keys.select("null_count").scalar().alias("key_nulls"),
-                keys.select("duplicated_keys").scalar().alias("duplicated_keys"),
+                keys.getField("null_count").alias("key_nulls"),
+                keys.getField("duplicated_keys").alias("duplicated_keys"),
                 orphan_rows(tables, name).scalar().alias("orphan_rows"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
+
 # Reference SQL (DuckDB, over the base tables as views).
 PRIMARY_KEY_AUDIT_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, '{k}' AS key_column,

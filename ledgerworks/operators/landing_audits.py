@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.schemas import BASE_TABLES
-from ledgerworks.sources.landing import bad_lines, conform_lines, latest_versions, table_of_path, under_landing, under_prefix
+from ledgerworks.sources.landing import (
+    bad_lines,
+    conform_lines,
+    latest_versions,
+    table_of_path,
+    under_landing,
+    under_prefix,
+)
 
 
 def conformed_by_table(lines: DataFrame) -> dict[str, DataFrame]:
     """Each base table's landed data lines (latest version per path), conformed.
 
-    Every table reads only its own prefix, which Parquet can use to skip data.
+    Every table reads only its own prefix (a filter Parquet can use to skip
+    data) and picks latest versions among its own files only.
     """
-    current = latest_versions(under_landing(lines))
     return {
-        name: conform_lines(under_prefix(current, spec.landing_prefix), spec, ["file_path", "line_no", "line"])
+        name: conform_lines(
+            latest_versions(under_prefix(lines, spec.landing_prefix)), spec, ["file_path", "line_no", "line"]
+        )
         for name, spec in BASE_TABLES.items()
     }
 
@@ -86,10 +95,16 @@ def _verified_content_groups(lines: DataFrame, prints: DataFrame) -> DataFrame:
 
     Returns (file_path, arrived_at, content) where ``content`` names the group;
     a version that does not match its representative line for line gets a
-    group of its own.
+    group of its own. Only groups of two or more versions are checked, so the
+    line-level join touches redelivered files only.
     """
-    first = prints.groupBy("fingerprint").agg(F.min(F.struct("arrived_at", "file_path")).alias("_rep"))
-    members = prints.join(first, "fingerprint").select(
+    first = prints.groupBy("fingerprint").agg(
+        F.min(F.struct("arrived_at", "file_path")).alias("_rep"), F.count(F.lit(1)).alias("_size")
+    )
+    alone = prints.join(first.where(F.col("_size") == 1), "fingerprint", "left_semi").select(
+        "file_path", "arrived_at", F.col("fingerprint").alias("content")
+    )
+    members = prints.join(first.where(F.col("_size") > 1), "fingerprint").select(
         "file_path", "arrived_at", "fingerprint", "line_count",
         F.col("_rep.file_path").alias("_rp"), F.col("_rep.arrived_at").alias("_rt"),
     )
@@ -119,7 +134,7 @@ def _verified_content_groups(lines: DataFrame, prints: DataFrame) -> DataFrame:
     content = F.when(same, F.col("fingerprint")).otherwise(
         F.concat_ws("|", F.col("fingerprint"), F.col("file_path"), F.col("arrived_at").cast("string"))
     )
-    return checked.select("file_path", "arrived_at", content.alias("content"))
+    return checked.select("file_path", "arrived_at", content.alias("content")).unionByName(alone)
 
 
 def redelivered_files_audit(lines: DataFrame) -> DataFrame:

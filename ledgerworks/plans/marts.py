@@ -100,3 +100,20 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         extended[name] = materialize(given.unionByName(read_table(spark, landed, name)), f"{root}/base/{name}.parquet")
     materialize(profiling.row_counts(extended), f"{root}/load_report")
     return build_marts(spark, f"{root}/base", f"{root}/clean", f"{root}/marts")
+
+
+# Reference SQL (DuckDB, over the base tables as views): the row count of each mart.
+KPI_MARTS_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("district_demographics", demographics.DISTRICT_DEMOGRAPHICS_SQL),
+        ("month_end_balances", balances.MONTH_END_BALANCES_SQL),
+        ("banking_kpi", balances.BANKING_KPI_SQL),
+        ("account_usage", accounts.ACCOUNT_USAGE_SQL),
+        ("salary_bonus", accounts.SALARY_BONUS_SQL),
+        ("card_txns_per_client", cards.CARD_TXNS_PER_CLIENT_SQL),
+        ("processing_cost", costs.PROCESSING_COST_SQL),
+        ("loan_portfolio", loans.LOAN_PORTFOLIO_SQL),
+    ]
+)
+

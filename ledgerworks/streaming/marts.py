@@ -73,9 +73,14 @@ def start_month_end_stream(txn_stream: DataFrame, state_dir: str, mart_path: str
         key = stream_batch_key(batch_id)
         cleaned = cleaning.clean_transactions(batch).withColumn("_ym", _month_key(F.col("date")))
         cleaned.write.mode("overwrite").partitionBy("_ym").parquet(f"{store}/_batch={key}")
-        touched = cleaned.where(F.col("_ym").isNotNull()).select("_ym").distinct()
+        # The months a batch touches form a small set bounded by the calendar, so
+        # they are listed and used as a static partition filter on the store.
+        touched_months = sorted(r[0] for r in cleaned.where(F.col("_ym").isNotNull()).select("_ym").distinct().collect())
+        if not touched_months:
+            return
+        touched = spark.createDataFrame([(m,) for m in touched_months], "_ym INT")
         stored = spark.read.schema(f"{TXN_SCHEMA}, _batch STRING, _ym INT").parquet(store)
-        months = stored.join(touched, "_ym", "left_semi")
+        months = stored.where(F.col("_ym").isin(touched_months))
         rows = balances.month_end_balances(months.drop("_batch", "_ym")).select(
             "*", _month_key(F.col("latest_txn_date")).alias("_ym"), F.lit(False).alias("_marker")
         )
@@ -145,10 +150,13 @@ def start_banking_kpi_stream(
         )
         ids.write.mode("overwrite").partitionBy("_ib").parquet(f"{owners}/_batch={key}")
 
-        touched_ids = ids.select("_ib").distinct()
-        owners_now = spark.read.schema(
-            "trans_id BIGINT, bank STRING, account_id BIGINT, _batch STRING, _ib INT"
-        ).parquet(owners).join(touched_ids, "_ib", "left_semi")
+        id_buckets = sorted(r[0] for r in ids.select("_ib").distinct().collect())
+        touched_ids = spark.createDataFrame([(b,) for b in id_buckets], "_ib INT")
+        owners_now = (
+            spark.read.schema("trans_id BIGINT, bank STRING, account_id BIGINT, _batch STRING, _ib INT")
+            .parquet(owners)
+            .where(F.col("_ib").isin(id_buckets))
+        )
         # Ids held by several accounts, kept by id bucket; only touched buckets change.
         shared_now = _shared_pairs(owners_now.drop("_batch")).withColumn("_marker", F.lit(False))
         shared_markers = touched_ids.select(
@@ -173,13 +181,17 @@ def start_banking_kpi_stream(
             (F.col("trans_id") == F.col("_t")) & F.col("bank").eqNullSafe(F.col("_b")),
             "left_semi",
         )
-        touched = (
-            cleaned.where(F.col("account_id").isNotNull()).select("_ab")
+        # At most ``buckets`` account buckets: listed and used as a static partition filter.
+        touched_buckets = sorted(
+            r[0]
+            for r in cleaned.where(F.col("account_id").isNotNull()).select("_ab")
             .unionByName(sharing.select(_bucket(F.col("account_id"), buckets).alias("_ab")))
             .distinct()
+            .collect()
         )
+        touched = spark.createDataFrame([(b,) for b in touched_buckets], "_ab INT")
         stored = spark.read.schema(f"{TXN_SCHEMA}, _batch STRING, _ab INT").parquet(postings)
-        own = stored.join(touched, "_ab", "left_semi").drop("_batch", "_ab")
+        own = stored.where(F.col("_ab").isin(touched_buckets)).drop("_batch", "_ab")
         contrib = _contributions(own, account, shared_anywhere).withColumn(
             "_ab", _bucket(F.col("account_id"), buckets)
         )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,20 @@ QUARANTINE = "_quarantine"
 
 
 def write_loaded(conformed: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
-    """Write the good rows of each table and the quarantined lines under ``out_dir``."""
-    for name, df in conformed.items():
-        good_rows(df, BASE_TABLES[name]).write.mode(mode).parquet(f"{out_dir}/{name}.parquet")
-    bad = reduce(DataFrame.unionByName, [bad_lines(df, name) for name, df in conformed.items()])
-    bad.write.mode(mode).partitionBy("table_name").parquet(f"{out_dir}/{QUARANTINE}")
+    """Write the good rows of each table and the quarantined lines under ``out_dir``.
+
+    Conformed lines feed two writes, so they are kept (memory, then disk) while
+    both run; a lost block is recomputed from the landed lines.
+    """
+    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in conformed.items()}
+    try:
+        for name, df in kept.items():
+            good_rows(df, BASE_TABLES[name]).write.mode(mode).parquet(f"{out_dir}/{name}.parquet")
+        bad = reduce(DataFrame.unionByName, [bad_lines(df, name) for name, df in kept.items()])
+        bad.write.mode(mode).partitionBy("table_name").parquet(f"{out_dir}/{QUARANTINE}")
+    finally:
+        for df in kept.values():
+            df.unpersist()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

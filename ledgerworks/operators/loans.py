@@ -1,10 +1,13 @@
-"""Loan portfolio per bank, loan month, account type and status."""
+"""Loans: the portfolio per bank, loan month, account type and status, and a
+per-status summary that counts each loan once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.exact import round_ratio
+from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.balances import _account_types
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
@@ -59,3 +62,42 @@ FROM l JOIN clean_txn t ON l.account_id = t.account_id
        JOIN bank_account a ON l.account_id = a.account_id
 GROUP BY ALL
 ORDER BY bank NULLS LAST, loan_year NULLS LAST, loan_month NULLS LAST, loan_aggregate NULLS LAST"""
+
+
+def loan_status_summary(loan: DataFrame) -> DataFrame:
+    """Loans per status and loan year, each loan counted once.
+
+    ``loans`` rows, ``total_amount``, ``avg_duration`` (months, unrounded),
+    ``avg_amount`` rounded to 2 places, and ``inconsistent_loans``: loans whose
+    amount differs from duration x monthly payment (NULLs never count as
+    different). Unlike the loan portfolio, no posting multiplies a loan.
+    """
+    consistent = F.col("amount") == F.col("duration") * F.col("payments")
+    return (
+        loan.groupBy(F.col("status").alias("loan_status"), F.year("date").cast("bigint").alias("loan_year"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("loans"),
+            F.sum("amount").cast("bigint").alias("total_amount"),
+            F.avg("duration").alias("avg_duration"),
+            F.sum("amount").cast("decimal(38,0)").alias("_amount_sum"),
+            F.count("amount").alias("_amount_n"),
+            F.count_if(~consistent).cast("bigint").alias("inconsistent_loans"),
+        )
+        .select(
+            "loan_status",
+            "loan_year",
+            "loans",
+            "total_amount",
+            "avg_duration",
+            round_ratio(F.col("_amount_sum"), F.col("_amount_n"), 2).alias("avg_amount"),
+            "inconsistent_loans",
+        )
+        .orderBy(F.col("loan_status").asc_nulls_last(), F.col("loan_year").asc_nulls_last())
+    )
+
+
+LOAN_STATUS_SUMMARY_SQL = f"""SELECT status AS loan_status, year(date) AS loan_year, count(*) AS loans,
+       CAST(sum(amount) AS BIGINT) AS total_amount, avg(duration) AS avg_duration,
+       {exact_ratio_sql('sum(amount)', 'count(amount)', 2)} AS avg_amount,
+       count(*) FILTER (WHERE amount <> duration * payments) AS inconsistent_loans
+FROM bank_loan GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""

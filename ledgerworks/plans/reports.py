@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, trends
+from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, payment_orders, trends
 from ledgerworks.plans.storage import marts_dir, materialize
 from ledgerworks.sources.tables import read_table
 
@@ -136,6 +136,19 @@ def loan_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def loan_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans per status and year, each counted once, with inconsistent amounts flagged."""
+    return loans.loan_status_summary(_t(spark, tables_dir, "bank_loan"))
+
+
+# Payment orders
+
+
+def payment_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing orders, paying accounts and amounts per payee bank."""
+    return payment_orders.payment_order_summary(_t(spark, tables_dir, "bank_payment_order"))
+
+
 # Cards
 
 

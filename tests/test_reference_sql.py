@@ -18,6 +18,7 @@ from ledgerworks.operators import (
     demographics,
     landing_audits,
     loans,
+    payment_orders,
     profiling,
     trends,
 )
@@ -61,6 +62,8 @@ CASES = {
     "processing_cost": (report_jobs.processing_cost, costs.PROCESSING_COST_SQL),
     "processing_cost_summary": (report_jobs.processing_cost_summary, costs.PROCESSING_COST_SUMMARY_SQL),
     "loan_portfolio": (report_jobs.loan_portfolio, loans.LOAN_PORTFOLIO_SQL),
+    "loan_status_summary": (report_jobs.loan_status_summary, loans.LOAN_STATUS_SUMMARY_SQL),
+    "payment_order_summary": (report_jobs.payment_order_summary, payment_orders.PAYMENT_ORDER_SUMMARY_SQL),
     "card_users": (report_jobs.card_users, cards.CARD_USERS_SQL),
     "card_client_activity": (report_jobs.card_client_activity, cards.CARD_CLIENT_ACTIVITY_SQL),
     "card_txn_counts": (report_jobs.card_txn_counts, cards.CARD_TXN_COUNTS_SQL),

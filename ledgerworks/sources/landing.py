@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.schemas import BASE_TABLES, LANDING_PREFIXES, Table
+from ledgerworks.schemas import LANDING_PREFIXES, Table
 
 LINE_COLUMNS = ["file_path", "arrived_at", "line_no", "line"]
 
@@ -36,11 +36,6 @@ _QUOTED_FIELD = r'"([^"]|"")*"'
 # Versions
 
 
-def versions(lines: DataFrame) -> DataFrame:
-    """One row per (file_path, arrived_at) with its number of lines."""
-    return lines.groupBy("file_path", "arrived_at").agg(F.count(F.lit(1)).alias("line_count"))
-
-
 def _pick_versions(lines: DataFrame, pick) -> DataFrame:
     chosen = lines.groupBy(F.col("file_path").alias("_p")).agg(pick("arrived_at").alias("_t"))
     return lines.join(
@@ -184,7 +179,7 @@ def conform(fields: DataFrame, table: Table, keep: list[str] | None = None) -> D
     for c in table.columns:
         text = F.col(c.name)
         value = typed_field(text, c.dtype, c.max_length)
-        typed.append(F.when(good_count, value).cast(_spark_type(c.dtype)).alias(c.name))
+        typed.append(F.when(good_count, value).cast(c.dtype).alias(c.name))
         failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(c.name)))
     errors = F.when(~good_count, F.lit("field_count")).otherwise(
         F.nullif(F.concat_ws(",", *failures), F.lit(""))
@@ -192,10 +187,6 @@ def conform(fields: DataFrame, table: Table, keep: list[str] | None = None) -> D
     return fields.select(*keep, *typed, errors.alias("error_fields"))
 
 
-def _spark_type(dtype: str) -> str:
-    return {"bigint": "bigint", "double": "double", "date": "date", "string": "string"}[dtype]
-
-
 def conform_lines(lines: DataFrame, table: Table, keep: list[str] | None = None) -> DataFrame:
     """Split and conform the data lines of ``table``'s files in one projection."""
     keep = ["file_path", "line_no"] if keep is None else keep
@@ -262,7 +253,3 @@ def write_landing_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def base_table(name: str) -> Table:
-    return BASE_TABLES[name]

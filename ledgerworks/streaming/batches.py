@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerworks.plans.storage import _normalize
 
 
 def batch_path(table_path: str, batch_key: str) -> str:
@@ -52,7 +51,3 @@ def run_until_caught_up(
     if name:
         writer = writer.queryName(name)
     return writer.trigger(availableNow=True).start()
-
-
-def same_path(a: str, b: str) -> bool:
-    return _normalize(a) == _normalize(b)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.exact import cents, round_ratio
 from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
-from ledgerworks.operators.balances import _account_types
+from ledgerworks.operators.balances import account_types
 
 # Salary-account bonus bands: (lower limit exclusive, rate), highest first. The
 # limit is compared with the yearly mean balance rounded to cents; an account
@@ -34,7 +34,7 @@ def account_usage(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
             F.sum("amount").cast("decimal(38,0)").alias("_v"),
         )
     )
-    joined = per_account.join(_account_types(account), F.col("account_id") == F.col("_acc"), "inner")
+    joined = per_account.join(account_types(account), F.col("account_id") == F.col("_acc"), "inner")
     r = F.col("_r").cast("decimal(38,0)")
     return (
         joined.groupBy("account_type")
@@ -64,7 +64,7 @@ def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
             F.count("balance").alias("_c"),
         )
     )
-    joined = per_year.join(_account_types(account), F.col("account_id") == F.col("_acc"), "inner")
+    joined = per_year.join(account_types(account), F.col("account_id") == F.col("_acc"), "inner")
     r = F.col("_r").cast("decimal(38,0)")
     avg_cents = round_ratio(F.col("_s"), F.col("_c"), 0)  # NULL when no balance
     sum_cents = F.col("_s") * r

@@ -68,7 +68,7 @@ def join_on_account_bank(left: DataFrame, right: DataFrame, how: str = "left") -
     return left.join(r, cond, how).drop("_ra", "_rb")
 
 
-def _account_types(account: DataFrame) -> DataFrame:
+def account_types(account: DataFrame) -> DataFrame:
     """(account_id, account_type, r): how many account rows carry each type."""
     return (
         account.where(F.col("account_id").isNotNull())
@@ -77,16 +77,17 @@ def _account_types(account: DataFrame) -> DataFrame:
     )
 
 
-def _with_account_type(df: DataFrame, account: DataFrame) -> DataFrame:
+def with_account_type(df: DataFrame, account: DataFrame) -> DataFrame:
     """Left-join account types by ``account_id``; a missing account gets type NULL and r = 1."""
     return (
-        df.join(_account_types(account), F.col("account_id") == F.col("_acc"), "left")
+        df.join(account_types(account), F.col("account_id") == F.col("_acc"), "left")
         .drop("_acc")
         .withColumn("_r", F.coalesce(F.col("_r"), F.lit(1)))
     )
 
 
-def _month_end_per_account(month_end: DataFrame) -> DataFrame:
+def month_end_per_account(month_end: DataFrame) -> DataFrame:
+    """Per (account, year, month): month-end rows ``_k`` and their balance in cents ``_b``."""
     return month_end.groupBy("account_id", "txn_year", "txn_month").agg(
         F.count(F.lit(1)).alias("_k"),
         F.sum(cents("balance")).cast("decimal(38,0)").alias("_b"),
@@ -111,8 +112,8 @@ def banking_kpi_exact(clean_txns: DataFrame, month_end: DataFrame, account: Data
     per_bank = join_on_account_bank(per_bank, single).withColumn(
         "single_ids", F.coalesce("single_ids", F.lit(0))
     )
-    months = _month_end_per_account(month_end)
-    combined = _with_account_type(per_bank.join(months, "account_id", "inner"), account)
+    months = month_end_per_account(month_end)
+    combined = with_account_type(per_bank.join(months, "account_id", "inner"), account)
     n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
     measures = combined.groupBy(*KPI_KEY).agg(
         F.count(F.lit(1)).alias("tot_account"),
@@ -124,7 +125,7 @@ def banking_kpi_exact(clean_txns: DataFrame, month_end: DataFrame, account: Data
     # Ids on several accounts: one row per (id, account), expanded to the
     # account's months and types, then counted distinctly per group.
     shared_counts = (
-        _with_account_type(shared.join(months.select("account_id", "txn_year", "txn_month"), "account_id"), account)
+        with_account_type(shared.join(months.select("account_id", "txn_year", "txn_month"), "account_id"), account)
         .select(*KPI_KEY, "trans_id")
         .distinct()
         .groupBy(*KPI_KEY)
@@ -185,7 +186,7 @@ def kpi_grain_check(kpi: DataFrame, clean_txns: DataFrame, month_end: DataFrame,
     """
     months = month_end.select("account_id", "txn_year", "txn_month").distinct()
     banks = clean_txns.where(F.col("account_id").isNotNull()).select("account_id", "bank").distinct()
-    groups = _with_account_type(months.join(banks, "account_id"), account).select(*KPI_KEY).distinct()
+    groups = with_account_type(months.join(banks, "account_id"), account).select(*KPI_KEY).distinct()
     return kpi.sparkSession.range(1).select(
         kpi.select(F.count(F.lit(1)).cast("bigint")).scalar().alias("kpi_rows"),
         groups.select(F.count(F.lit(1)).cast("bigint")).scalar().alias("grain_groups"),
@@ -213,8 +214,8 @@ def approx_banking_kpi(
             F.hll_sketch_agg("trans_id", lg_config_k).alias("_ids"),
         )
     )
-    months = _month_end_per_account(month_end)
-    combined = _with_account_type(per_bank.join(months, "account_id", "inner"), account)
+    months = month_end_per_account(month_end)
+    combined = with_account_type(per_bank.join(months, "account_id", "inner"), account)
     n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
     measures = combined.groupBy(*KPI_KEY).agg(
         F.count(F.lit(1)).alias("tot_account"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import round_ratio
 from ledgerworks.functions.sql_text import exact_ratio_sql
-from ledgerworks.operators.balances import _account_types
+from ledgerworks.operators.balances import account_types
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
 
@@ -30,7 +30,7 @@ def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     joined = loans.join(postings, F.col("account_id") == F.col("_ta"), "inner").join(
-        _account_types(account), F.col("account_id") == F.col("_acc"), "inner"
+        account_types(account), F.col("account_id") == F.col("_acc"), "inner"
     )
     weight = F.col("_n").cast("decimal(38,0)") * F.col("_r").cast("decimal(38,0)")
     return (

@@ -243,8 +243,8 @@ def _contributions(txns: DataFrame, account: DataFrame, shared: DataFrame) -> Da
     per_bank = balances.join_on_account_bank(per_bank, shared_per_bank).withColumn(
         "single_ids", F.col("_ids") - F.coalesce(F.col("_shared_ids"), F.lit(0))
     )
-    months = balances._month_end_per_account(month_end)
-    combined = balances._with_account_type(per_bank.join(months, "account_id", "inner"), account)
+    months = balances.month_end_per_account(month_end)
+    combined = balances.with_account_type(per_bank.join(months, "account_id", "inner"), account)
     n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
     return combined.select(
         "account_id",

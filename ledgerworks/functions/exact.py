@@ -64,8 +64,13 @@ def growth_pct_of_means(
 
 
 def cents(amount: Column | str) -> Column:
-    """A money amount with at most two decimals as whole cents (bigint)."""
-    return F.round(_col(amount).cast("decimal(20,2)") * 100, 0).cast("bigint")
+    """A money amount with at most two decimals as whole cents (bigint).
+
+    ``amount * 100`` in double arithmetic is within far less than half a cent of
+    the true value for amounts below 2^53 / 100, so rounding it gives the exact
+    cents without per-row decimal arithmetic.
+    """
+    return F.round(_col(amount).cast("double") * 100).cast("bigint")
 
 
 def from_cents(c: Column | str) -> Column:

@@ -25,9 +25,11 @@ BONUS_BANDS = [(80000, "0.05"), (60000, "0.04"), (40000, "0.03"), (20000, "0.02"
 
 def account_usage(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
     """Per account type: joined rows, summed balance and summed amount."""
+    # Partial sums per account-month stay well inside 64 bits even for an account
+    # holding a large share of all postings; sums across months are decimals.
     per_account = (
         clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
+        .groupBy("account_id", F.year("date").alias("_y"), F.month("date").alias("_m"))
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum(cents("balance")).cast("decimal(38,0)").alias("_b"),
@@ -56,13 +58,14 @@ def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
     ``avg_balance`` as the bonus. A repeated account row doubles the sum but not
     the mean.
     """
-    per_year = (
+    # Partial sums per account-month in 64 bits, then per year in decimals.
+    per_month = (
         clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", F.year("date").alias("year_x"))
-        .agg(
-            F.sum(cents("balance")).cast("decimal(38,0)").alias("_s"),
-            F.count("balance").alias("_c"),
-        )
+        .groupBy("account_id", F.year("date").alias("year_x"), F.month("date").alias("_m"))
+        .agg(F.sum(cents("balance")).cast("decimal(38,0)").alias("_s"), F.count("balance").alias("_c"))
+    )
+    per_year = per_month.groupBy("account_id", "year_x").agg(
+        F.sum("_s").cast("decimal(38,0)").alias("_s"), F.sum("_c").alias("_c")
     )
     joined = per_year.join(account_types(account), F.col("account_id") == F.col("_acc"), "inner")
     r = F.col("_r").cast("decimal(38,0)")

@@ -20,7 +20,7 @@ def payment_order_summary(payment_order: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("orders"),
             F.countDistinct("account_id").cast("bigint").alias("paying_accounts"),
-            F.sum(cents("amount")).cast("decimal(38,0)").alias("_cents"),
+            F.sum(cents("amount").cast("decimal(38,0)")).alias("_cents"),
             F.count("amount").alias("_n"),
         )
         .select(

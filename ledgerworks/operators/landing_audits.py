@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.landing import (
-    bad_lines,
-    conform_lines,
+    conform_split,
+    landing_errors,
     latest_versions,
+    split_landing,
     table_of_path,
     under_landing,
-    under_prefix,
 )
 
 
 def conformed_by_table(lines: DataFrame) -> dict[str, DataFrame]:
     """Each base table's landed data lines (latest version per path), conformed.
 
-    Every table reads only its own prefix (a filter Parquet can use to skip
-    data) and picks latest versions among its own files only.
+    The landed lines are scanned once: versions are picked and every line is
+    parsed into positional text fields in one pass, and each table's rows are a
+    projection of that. Callers that write several outputs keep the split
+    lines (see :mod:`ledgerworks.sources.loader`).
     """
-    return {
-        name: conform_lines(
-            latest_versions(under_prefix(lines, spec.landing_prefix)), spec, ["file_path", "line_no", "line"]
-        )
-        for name, spec in BASE_TABLES.items()
-    }
+    split = split_landing(latest_versions(under_landing(lines)))
+    return {name: conform_split(split, spec) for name, spec in BASE_TABLES.items()}
 
 
 def landing_quarantine_report(lines: DataFrame) -> DataFrame:
     """Failing data lines per target table and failed field (``field_count`` for a wrong
-    number of fields). A line failing two fields counts under both."""
-    bad = reduce(DataFrame.unionByName, [bad_lines(c, name) for name, c in conformed_by_table(lines).items()])
+    number of fields). A line failing two fields counts under both.
+
+    One scan and one parse of the landed lines; each line's errors come from a
+    single expression chosen by its target table.
+    """
+    split = split_landing(latest_versions(under_landing(lines)))
+    # A good line has NULL errors, and exploding NULL yields no row, so no filter
+    # is needed (a filter on this large expression also slows the optimizer).
+    errors = split.select("table_name", landing_errors(split).alias("error_fields"))
     return (
-        bad.select("table_name", F.explode(F.split("error_fields", ",")).alias("field"))
+        errors.select("table_name", F.explode(F.split("error_fields", ",")).alias("field"))
         .groupBy("table_name", "field")
         .agg(F.count(F.lit(1)).cast("bigint").alias("bad_lines"))
     )

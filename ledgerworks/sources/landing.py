@@ -14,10 +14,12 @@ send the others to a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.schemas import LANDING_PREFIXES, Table
+from ledgerworks.schemas import BASE_TABLES, LANDING_PREFIXES, Table
 
 LINE_COLUMNS = ["file_path", "arrived_at", "line_no", "line"]
 
@@ -163,6 +165,23 @@ def typed_field(text: Column, dtype: str, max_length: int | None) -> Column:
     return F.when(F.length(text) <= max_length, text)
 
 
+def error_fields(table: Table, field: Callable[[int, str], Column] | None = None) -> Column:
+    """``error_fields`` of a line of ``table``: failed column names in order,
+    ``field_count`` for a wrong number of fields, NULL for a good line.
+
+    ``field(i, name)`` gives the text of the i-th field (default: the column named
+    like the table's column).
+    """
+    field = field or (lambda i, name: F.col(name))
+    failures = []
+    for i, c in enumerate(table.columns):
+        text = field(i, c.name)
+        failures.append(F.when(text.isNotNull() & typed_field(text, c.dtype, c.max_length).isNull(), F.lit(c.name)))
+    return F.when(F.col("_fields") != len(table.columns), F.lit("field_count")).otherwise(
+        F.nullif(F.concat_ws(",", *failures), F.lit(""))
+    )
+
+
 def conform(fields: DataFrame, table: Table, keep: list[str] | None = None) -> DataFrame:
     """Type the text fields of ``table`` and flag every field that fails.
 
@@ -172,19 +191,49 @@ def conform(fields: DataFrame, table: Table, keep: list[str] | None = None) -> D
     NULL and ``error_fields = 'field_count'``.
     """
     keep = ["file_path", "line_no"] if keep is None else keep
-    n = len(table.columns)
-    good_count = F.col("_fields") == n
-    typed = []
-    failures = []
-    for c in table.columns:
-        text = F.col(c.name)
-        value = typed_field(text, c.dtype, c.max_length)
-        typed.append(F.when(good_count, value).cast(c.dtype).alias(c.name))
-        failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(c.name)))
-    errors = F.when(~good_count, F.lit("field_count")).otherwise(
-        F.nullif(F.concat_ws(",", *failures), F.lit(""))
+    good_count = F.col("_fields") == len(table.columns)
+    typed = [
+        F.when(good_count, typed_field(F.col(c.name), c.dtype, c.max_length)).cast(c.dtype).alias(c.name)
+        for c in table.columns
+    ]
+    return fields.select(*keep, *typed, error_fields(table).alias("error_fields"))
+
+
+# One pass over all landed files
+
+# Text fields kept per line when all tables are parsed together: the widest
+# landing table has 14 columns; more fields only matter as a count.
+GENERIC_WIDTH = max(len(t.columns) for t in BASE_TABLES.values())
+
+
+def generic_field(i: int) -> str:
+    return f"_f{i + 1}"
+
+
+def split_landing(lines: DataFrame) -> DataFrame:
+    """Data lines of all landing files with their target table and positional
+    text fields ``_f1`` .. ``_f14``, parsed once whatever the table."""
+    names = [generic_field(i) for i in range(GENERIC_WIDTH)]
+    return split_fields(under_landing(lines), names).withColumn("table_name", table_of_path(F.col("file_path")))
+
+
+def conform_split(split: DataFrame, table: Table, keep: list[str] | None = None) -> DataFrame:
+    """Conform the lines of one table from :func:`split_landing` output."""
+    keep = ["file_path", "line_no", "line"] if keep is None else keep
+    fields = split.where(F.col("table_name") == table.name).select(
+        *keep, "_fields", *[F.col(generic_field(i)).alias(c) for i, c in enumerate(table.column_names)]
     )
-    return fields.select(*keep, *typed, errors.alias("error_fields"))
+    return conform(fields, table, keep)
+
+
+def landing_errors(split: DataFrame) -> Column:
+    """``error_fields`` of any landed line, chosen by its target table, in one expression."""
+    expr = None
+    for name, table in BASE_TABLES.items():
+        errors = error_fields(table, lambda i, _name: F.col(generic_field(i)))
+        cond = F.col("table_name") == name
+        expr = F.when(cond, errors) if expr is None else expr.when(cond, errors)
+    return expr
 
 
 def conform_lines(lines: DataFrame, table: Table, keep: list[str] | None = None) -> DataFrame:

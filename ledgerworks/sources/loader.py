@@ -14,28 +14,39 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators.landing_audits import conformed_by_table
 from ledgerworks.schemas import BASE_TABLES
-from ledgerworks.sources.landing import bad_lines, good_rows
+from ledgerworks.sources.landing import (
+    bad_lines,
+    conform_split,
+    good_rows,
+    latest_versions,
+    split_landing,
+    under_landing,
+)
 
 QUARANTINE = "_quarantine"
 
 
 def write_loaded(conformed: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
-    """Write the good rows of each table and the quarantined lines under ``out_dir``.
+    """Write the good rows of each table and the quarantined lines under ``out_dir``."""
+    for name, df in conformed.items():
+        good_rows(df, BASE_TABLES[name]).write.mode(mode).parquet(f"{out_dir}/{name}.parquet")
+    bad = reduce(DataFrame.unionByName, [bad_lines(df, name) for name, df in conformed.items()])
+    bad.write.mode(mode).partitionBy("table_name").parquet(f"{out_dir}/{QUARANTINE}")
 
-    Conformed lines feed two writes, so they are kept (memory, then disk) while
-    both run; a lost block is recomputed from the landed lines.
+
+def load_lines(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+    """Load landed lines into the eight base tables and the quarantine.
+
+    The lines are scanned, version-picked and parsed once; the parsed lines
+    are kept (memory, then disk) while the nine outputs are written, and a lost
+    block is recomputed from the landed lines.
     """
-    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in conformed.items()}
+    split = split_landing(latest_versions(under_landing(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, df in kept.items():
-            good_rows(df, BASE_TABLES[name]).write.mode(mode).parquet(f"{out_dir}/{name}.parquet")
-        bad = reduce(DataFrame.unionByName, [bad_lines(df, name) for name, df in kept.items()])
-        bad.write.mode(mode).partitionBy("table_name").parquet(f"{out_dir}/{QUARANTINE}")
+        write_loaded({name: conform_split(split, spec) for name, spec in BASE_TABLES.items()}, out_dir, mode)
     finally:
-        for df in kept.values():
-            df.unpersist()
+        split.unpersist()
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -78,5 +89,5 @@ def load_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def batch_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Load the files now present (latest version of each path) into ``out_dir``
     and return per-table counts of loaded and quarantined lines."""
-    write_loaded(conformed_by_table(lines), out_dir)
+    load_lines(lines, out_dir)
     return load_counts(spark, out_dir)

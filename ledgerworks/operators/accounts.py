@@ -103,14 +103,14 @@ g AS (
     FROM clean_txn t JOIN bank_account a ON t.account_id = a.account_id
     GROUP BY 1, 2, 3),
 r AS (
-    SELECT account_id, year_x, account_type,
+    SELECT account_id, year_x, account_type, s,
            {exact_ratio_sql('s', 'c', 0)} / 100 AS avg_balance,
            CAST(s AS DOUBLE) / 100 AS year_blnc
     FROM g)
 SELECT account_id, year_x, avg_balance, year_blnc, account_type,
-       CASE WHEN account_type = 'Salary account' AND avg_balance > 80000 THEN year_blnc * 0.05
-            WHEN account_type = 'Salary account' AND avg_balance > 60000 THEN year_blnc * 0.04
-            WHEN account_type = 'Salary account' AND avg_balance > 40000 THEN year_blnc * 0.03
-            WHEN account_type = 'Salary account' AND avg_balance > 20000 THEN year_blnc * 0.02
+       CASE WHEN account_type = 'Salary account' AND avg_balance > 80000 THEN CAST(s * 5 AS DOUBLE) / 10000
+            WHEN account_type = 'Salary account' AND avg_balance > 60000 THEN CAST(s * 4 AS DOUBLE) / 10000
+            WHEN account_type = 'Salary account' AND avg_balance > 40000 THEN CAST(s * 3 AS DOUBLE) / 10000
+            WHEN account_type = 'Salary account' AND avg_balance > 20000 THEN CAST(s * 2 AS DOUBLE) / 10000
             ELSE avg_balance END AS bonus_salaried_account
 FROM r ORDER BY avg_balance DESC"""

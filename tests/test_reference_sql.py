@@ -25,6 +25,7 @@ from ledgerworks.operators import (
 from ledgerworks.plans import cleaning as cleaning_jobs
 from ledgerworks.plans import landing as landing_jobs
 from ledgerworks.plans import marts as mart_jobs
+from ledgerworks.plans import streams as stream_jobs
 from ledgerworks.plans import profiling as profiling_jobs
 from ledgerworks.plans import reports as report_jobs
 from tests.compare import diff, duck
@@ -72,6 +73,9 @@ CASES = {
     "landing_manifest": (landing_jobs.landing_manifest, landing_audits.LANDING_MANIFEST_SQL),
     "redelivered_files_audit": (landing_jobs.redelivered_files_audit, landing_audits.REDELIVERED_FILES_AUDIT_SQL),
     "kpi_marts_build": (mart_jobs.kpi_marts_build, mart_jobs.KPI_MARTS_BUILD_SQL),
+    "stream_clean_transactions": (stream_jobs.stream_clean_transactions, cleaning.IMPUTE_MISSING_BANK_SQL),
+    "stream_month_end_balances": (stream_jobs.stream_month_end_balances, balances.MONTH_END_BALANCES_SQL),
+    "stream_banking_kpi": (stream_jobs.stream_banking_kpi, balances.BANKING_KPI_SQL),
 }
 
 

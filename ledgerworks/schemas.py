@@ -1,7 +1,7 @@
 """Declared schemas of the eight base tables, their keys and landing prefixes.
 
 Columns are listed in load order: landed CSV files are read by position, so
-the order here is the contract with the files, whatever their header says.
+the order here is the order of fields in the files, whatever their header says.
 Keys are declared but not enforced; the audits in
 :mod:`ledgerworks.operators.audits` report how far the data strays from them.
 """

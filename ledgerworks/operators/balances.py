@@ -112,7 +112,18 @@ def banking_kpi_exact(clean_txns: DataFrame, month_end: DataFrame, account: Data
     per_bank = join_on_account_bank(per_bank, single).withColumn(
         "single_ids", F.coalesce("single_ids", F.lit(0))
     )
-    months = month_end_per_account(month_end)
+    return kpi_from_account_parts(per_bank, month_end_per_account(month_end), shared, account)
+
+
+def kpi_from_account_parts(per_bank: DataFrame, months: DataFrame, shared: DataFrame, account: DataFrame) -> DataFrame:
+    """Assemble the banking KPI from per-account parts.
+
+    * ``per_bank``: account_id, bank, ``_n``, ``_c``, ``_w`` (rows, credits,
+      withdrawals) and ``single_ids`` (ids under the bank held by no other account);
+    * ``months``: account_id, txn_year, txn_month, ``_k`` (month-end rows) and
+      ``_b`` (their balance in cents);
+    * ``shared``: trans_id, bank, account_id of ids held by several accounts.
+    """
     combined = with_account_type(per_bank.join(months, "account_id", "inner"), account)
     n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
     measures = combined.groupBy(*KPI_KEY).agg(

@@ -50,7 +50,7 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/ledgerworks/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _normalize(path: str) -> str:
+def normalize_path(path: str) -> str:
     """Compare local paths with and without a ``file:`` scheme alike."""
     p = path.rstrip("/")
     if p.startswith("file:"):
@@ -64,9 +64,9 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Refuses when ``df`` reads the target itself: overwriting deletes the input
     files before the plan has read them.
     """
-    target = _normalize(path)
+    target = normalize_path(path)
     for f in df.inputFiles():
-        source = _normalize(f)
+        source = normalize_path(f)
         if source == target or source.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")
     df.write.mode("overwrite").parquet(target)

@@ -16,7 +16,7 @@ from ledgerworks.plans.storage import new_run_dir
 from ledgerworks.schemas import TRANSACTIONS
 from ledgerworks.sources.loader import load_counts
 from ledgerworks.sources.tables import read_table, read_table_stream
-from ledgerworks.streaming import ingest, marts
+from ledgerworks.streaming import ingest, kpi_state, marts
 
 KPI_COLUMNS = [
     "txn_year", "txn_month", "bank", "account_type", "tot_account", "tot_txns", "deposit_count",
@@ -83,7 +83,7 @@ def stream_banking_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "kpi-stream")
     kpi = f"{run}/banking_kpi"
     _await(
-        marts.start_banking_kpi_stream(
+        kpi_state.start_banking_kpi_stream(
             read_table_stream(spark, tables_dir, "bank_txn"),
             read_table(spark, tables_dir, "bank_account"),
             f"{run}/state",

@@ -4,19 +4,13 @@
 * Month-end balances: a posting can only change its own account-month, so a
   batch recomputes the months it touches from the stored cleaned postings of
   those months and replaces exactly those months of the mart.
-* Banking KPI: a posting changes every month of its account, because months
-  join the account's whole history. The stream keeps per-account contributions
-  (one row per account, month, bank and type) and replaces the contributions
-  of the account buckets a batch touches; the KPI is re-aggregated from the
-  contributions, which grow with accounts and months, not with postings.
+* Banking KPI: see :mod:`ledgerworks.streaming.kpi_state`.
 * Landed transaction costs: landed files are conformed, cleaned and priced
   line by line as they arrive.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,189 +99,6 @@ def read_month_end_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(mart_path).where(~F.col("_marker")).drop("_marker", "_ym")
 
 
-# Banking KPI
-
-
-def _bucket(col: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def start_banking_kpi_stream(
-    txn_stream: DataFrame, account: DataFrame, state_dir: str, kpi_path: str, checkpoint: str, buckets: int = 64
-):
-    """Maintain the banking KPI as postings arrive.
-
-    State, under ``state_dir``:
-
-    * cleaned postings stored by account bucket (``_ab``);
-    * id owners: distinct (trans_id, bank, account) by id bucket (``_ib``), and
-      the ids among them held by several accounts, rebuilt only for the id
-      buckets a batch touches;
-    * per-account contributions by account bucket: for each account, month-end
-      month, bank and type, its rows weighted as in :func:`banking_kpi_exact`.
-
-    A batch touches the account buckets of its postings and of every account
-    that shares an id with them. Those buckets' contributions are recomputed
-    from their stored postings and replace the old ones; the KPI is then summed
-    from all contributions plus the ids shared between accounts.
-    """
-    root = state_dir.rstrip("/")
-    postings = f"{root}/postings"
-    owners = f"{root}/id_owners"
-    shared = f"{root}/shared_ids"
-    contributions = f"{root}/contributions"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = stream_batch_key(batch_id)
-        cleaned = cleaning.clean_transactions(batch).withColumn("_ab", _bucket(F.col("account_id"), buckets))
-        cleaned.write.mode("overwrite").partitionBy("_ab").parquet(f"{postings}/_batch={key}")
-        ids = (
-            cleaned.where(F.col("trans_id").isNotNull() & F.col("account_id").isNotNull())
-            .select("trans_id", "bank", "account_id")
-            .distinct()
-            .withColumn("_ib", _bucket(F.col("trans_id"), buckets))
-        )
-        ids.write.mode("overwrite").partitionBy("_ib").parquet(f"{owners}/_batch={key}")
-
-        id_buckets = sorted(r[0] for r in ids.select("_ib").distinct().collect())
-        touched_ids = spark.createDataFrame([(b,) for b in id_buckets], "_ib INT")
-        owners_now = (
-            spark.read.schema("trans_id BIGINT, bank STRING, account_id BIGINT, _batch STRING, _ib INT")
-            .parquet(owners)
-            .where(F.col("_ib").isin(id_buckets))
-        )
-        # Ids held by several accounts, kept by id bucket; only touched buckets change.
-        shared_now = _shared_pairs(owners_now.drop("_batch")).withColumn("_marker", F.lit(False))
-        shared_markers = touched_ids.select(
-            F.lit(None).cast("bigint").alias("trans_id"), F.lit(None).cast("string").alias("bank"),
-            F.lit(None).cast("bigint").alias("account_id"), "_ib", F.lit(True).alias("_marker"),
-        )
-        (
-            shared_now.unionByName(shared_markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_ib")
-            .parquet(shared)
-        )
-        shared_anywhere = (
-            spark.read.schema("trans_id BIGINT, bank STRING, account_id BIGINT, _marker BOOLEAN, _ib INT")
-            .parquet(shared)
-            .where(~F.col("_marker"))
-            .drop("_marker", "_ib")
-        )
-        sharing = owners_now.join(
-            ids.select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b")).distinct(),
-            (F.col("trans_id") == F.col("_t")) & F.col("bank").eqNullSafe(F.col("_b")),
-            "left_semi",
-        )
-        # At most ``buckets`` account buckets: listed and used as a static partition filter.
-        touched_buckets = sorted(
-            r[0]
-            for r in cleaned.where(F.col("account_id").isNotNull()).select("_ab")
-            .unionByName(sharing.select(_bucket(F.col("account_id"), buckets).alias("_ab")))
-            .distinct()
-            .collect()
-        )
-        touched = spark.createDataFrame([(b,) for b in touched_buckets], "_ab INT")
-        stored = spark.read.schema(f"{TXN_SCHEMA}, _batch STRING, _ab INT").parquet(postings)
-        own = stored.where(F.col("_ab").isin(touched_buckets)).drop("_batch", "_ab")
-        contrib = _contributions(own, account, shared_anywhere).withColumn(
-            "_ab", _bucket(F.col("account_id"), buckets)
-        )
-        markers = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in contrib.schema.fields if f.name != "_ab"], "_ab"
-        ).withColumn("_marker", F.lit(True))
-        (
-            contrib.withColumn("_marker", F.lit(False))
-            .unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_ab")
-            .parquet(contributions)
-        )
-        all_contrib = spark.read.parquet(contributions).where(~F.col("_marker")).drop("_marker", "_ab")
-        kpi = _kpi_from_contributions(all_contrib, shared_anywhere)
-        kpi.write.mode("overwrite").parquet(kpi_path)
-
-    return run_until_caught_up(txn_stream, checkpoint, handle)
-
-
-def _shared_pairs(owners: DataFrame) -> DataFrame:
-    """(trans_id, bank, account_id) of ids found on two or more accounts."""
-    per_id = owners.groupBy("trans_id", "bank").agg(F.countDistinct("account_id").alias("_accounts"))
-    multi = per_id.where(F.col("_accounts") >= 2).select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b"))
-    return owners.join(
-        multi, (F.col("trans_id") == F.col("_t")) & F.col("bank").eqNullSafe(F.col("_b")), "left_semi"
-    ).distinct()
-
-
-def _contributions(txns: DataFrame, account: DataFrame, shared: DataFrame) -> DataFrame:
-    """Per (account, month-end month, bank, type) weighted measures of some accounts.
-
-    ``single_ids`` counts the account's ids under the bank that no other account
-    holds; ids held by several accounts are counted from ``shared`` instead.
-    """
-    month_end = balances.month_end_balances(txns)
-    per_bank = (
-        txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "bank")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("type") == "Credit").alias("_c"),
-            F.count_if(F.col("type") == "Withdrawal").alias("_w"),
-            F.countDistinct("trans_id").alias("_ids"),
-        )
-    )
-    shared_per_bank = shared.groupBy("account_id", "bank").agg(F.count(F.lit(1)).alias("_shared_ids"))
-    per_bank = balances.join_on_account_bank(per_bank, shared_per_bank).withColumn(
-        "single_ids", F.col("_ids") - F.coalesce(F.col("_shared_ids"), F.lit(0))
-    )
-    months = balances.month_end_per_account(month_end)
-    combined = balances.with_account_type(per_bank.join(months, "account_id", "inner"), account)
-    n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
-    return combined.select(
-        "account_id",
-        *balances.KPI_KEY,
-        F.col("single_ids").cast("bigint").alias("single_ids"),
-        (c * k * r).alias("deposit_count"),
-        (w * k * r).alias("withdrawal_count"),
-        (n * r * b).alias("tot_balance_cents"),
-    )
-
-
-def _kpi_from_contributions(contrib: DataFrame, shared: DataFrame) -> DataFrame:
-    key = balances.KPI_KEY
-    measures = contrib.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("tot_account"),
-        F.sum("single_ids").alias("_single"),
-        F.sum("deposit_count").alias("deposit_count"),
-        F.sum("withdrawal_count").alias("withdrawal_count"),
-        F.sum("tot_balance_cents").alias("tot_balance_cents"),
-    )
-    months = contrib.select("account_id", "txn_year", "txn_month").distinct()
-    types = contrib.select("account_id", "account_type").distinct()
-    shared_counts = (
-        shared.join(months, "account_id")
-        .join(types, "account_id")
-        .select(*key, "trans_id")
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_shared"))
-        .select(*[F.col(x).alias(f"_s_{x}") for x in key], "_shared")
-    )
-    cond = reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(f"_s_{x}")) for x in key])
-    full = measures.join(shared_counts, cond, "left").select(
-        *key,
-        "tot_account",
-        (F.col("_single") + F.coalesce(F.col("_shared"), F.lit(0))).alias("tot_txns"),
-        "deposit_count",
-        "withdrawal_count",
-        "tot_balance_cents",
-    )
-    return balances.kpi_columns(full).drop("tot_balance_cents")
-
-
 # Landed transaction costs
 
 

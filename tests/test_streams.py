@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerworks.operators import balances, cleaning
 from ledgerworks.schemas import ACCOUNT, TRANSACTIONS
 from ledgerworks.sources.loader import load_counts
-from ledgerworks.streaming import ingest, marts
+from ledgerworks.streaming import ingest, kpi_state, marts
 from tests.compare import normalize
 
 LINES_SCHEMA = "file_path STRING, arrived_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
@@ -157,7 +157,7 @@ def test_kpi_stream_equals_full_rebuild_after_each_batch(spark):
     for name, rows in [("one", _txn_rows()), ("two", _late_rows())]:
         seen += rows
         _write_txn(spark, src, name, rows)
-        marts.start_banking_kpi_stream(_txn_stream(spark, src), account, state, kpi, ck, buckets=4).awaitTermination()
+        kpi_state.start_banking_kpi_stream(_txn_stream(spark, src), account, state, kpi, ck, buckets=4).awaitTermination()
         txns = cleaning.clean_transactions(spark.createDataFrame(seen, TRANSACTIONS.struct))
         want = balances.banking_kpi(txns, balances.month_end_balances(txns), account)
         got = spark.read.parquet(kpi).select(*want.columns)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerworks.plans.storage import normalize_path
+
 
 
 def batch_path(table_path: str, batch_key: str) -> str:
@@ -51,3 +54,76 @@ def run_until_caught_up(
     if name:
         writer = writer.queryName(name)
     return writer.trigger(availableNow=True).start()
+
+
+def bucket(col: Column, buckets: int) -> Column:
+    """Stable hash bucket of a key, 0 .. buckets - 1."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+class BucketVersions:
+    """State kept by key bucket, one new version of the touched buckets per batch.
+
+    Layout: ``root/_v=<batch key>/_ab=<bucket>/``. A batch reads, for each bucket
+    it touches, the latest version written by an earlier batch, merges its own
+    rows in, and writes the result as its own version, so a replayed batch
+    rewrites the same version from the same inputs. Versions written by this
+    object and then replaced are removed once the next batch starts (the batch
+    that replaced them has been committed by then); versions from earlier runs
+    are left in place.
+    """
+
+    def __init__(self, root: str, schema: str):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._created: set[str] = set()
+        self._superseded: list[str] = []
+
+    def latest(self, spark: SparkSession, before: str = "~") -> dict[int, str]:
+        """Bucket -> folder of its latest version with a batch key below ``before``."""
+        if not exists(spark, self.root):
+            return {}
+        fs, hroot = _fs(spark, self.root)
+        found: dict[int, tuple[str, str]] = {}
+        for v in fs.listStatus(hroot):
+            name = v.getPath().getName()
+            if not (v.isDirectory() and name.startswith("_v=")) or name[3:] >= before:
+                continue
+            for b in fs.listStatus(v.getPath()):
+                bname = b.getPath().getName()
+                if b.isDirectory() and bname.startswith("_ab="):
+                    k = int(bname[4:])
+                    if k not in found or found[k][0] < name[3:]:
+                        found[k] = (name[3:], b.getPath().toString())
+        return {k: path for k, (_, path) in found.items()}
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def read_current(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, list(self.latest(spark).values()))
+
+    def update(self, spark, key: str, touched: list[int], merge, key_column: str, buckets: int) -> None:
+        """Write version ``key`` of the ``touched`` buckets as ``merge(previous rows)``."""
+        before = self.latest(spark, key)
+        previous = self._read(spark, [before[b] for b in touched if b in before])
+        merged = merge(previous).withColumn("_ab", bucket(F.col(key_column), buckets))
+        merged.write.mode("overwrite").partitionBy("_ab").parquet(f"{self.root}/_v={key}")
+        self._created.update(normalize_path(f"{self.root}/_v={key}/_ab={b}") for b in touched)
+        self._superseded.extend(
+            before[b] for b in touched if b in before and normalize_path(before[b]) in self._created
+        )
+
+    def drop_superseded(self, spark: SparkSession) -> None:
+        for path in self._superseded:
+            fs, hpath = _fs(spark, path)
+            fs.delete(hpath, True)
+        self._superseded.clear()

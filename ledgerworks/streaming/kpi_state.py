@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.operators import balances, cleaning
-from ledgerworks.plans.storage import normalize_path
 from ledgerworks.schemas import TRANSACTIONS
-from ledgerworks.streaming.batches import exists, read_batches, stream_batch_key, write_batch
+from ledgerworks.streaming.batches import BucketVersions, bucket, read_batches, stream_batch_key, write_batch
 
 BANKS_SCHEMA = "account_id BIGINT, bank STRING, _n BIGINT, _c BIGINT, _w BIGINT, _ids BIGINT"
 MONTHS_SCHEMA = (
@@ -37,41 +36,6 @@ MONTHS_SCHEMA = (
 PAIRS_SCHEMA = "trans_id BIGINT, bank STRING, account_id BIGINT"
 
 
-def _bucket(col: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _latest_versions(spark: SparkSession, root: str, before: str) -> dict[int, str]:
-    """Bucket -> folder of its latest version written by a batch with key < ``before``."""
-    if not exists(spark, root):
-        return {}
-    fs, hroot = _fs(spark, root)
-    latest: dict[int, tuple[str, str]] = {}
-    for v in fs.listStatus(hroot):
-        name = v.getPath().getName()
-        if not (v.isDirectory() and name.startswith("_v=")) or name[3:] >= before:
-            continue
-        for b in fs.listStatus(v.getPath()):
-            bname = b.getPath().getName()
-            if b.isDirectory() and bname.startswith("_ab="):
-                bucket = int(bname[4:])
-                if bucket not in latest or latest[bucket][0] < name[3:]:
-                    latest[bucket] = (name[3:], b.getPath().toString())
-    return {k: p for k, (_, p) in latest.items()}
-
-
-def _read_versions(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def _merge_banks(previous: DataFrame, delta: DataFrame) -> DataFrame:
     """Per (account, bank) counts are additive."""
     return previous.unionByName(delta).groupBy("account_id", "bank").agg(
@@ -146,16 +110,14 @@ def start_banking_kpi_stream(
     root = state_dir.rstrip("/")
     banks_root, months_root = f"{root}/banks", f"{root}/months"
     owners_root, shared_root = f"{root}/id_owners", f"{root}/shared_ids"
-    created: set[str] = set()  # version folders written by this run of the stream
-    superseded: list[str] = []  # of those, the ones replaced; removed after the next commit
+    banks_state = BucketVersions(banks_root, BANKS_SCHEMA)
+    months_state = BucketVersions(months_root, MONTHS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = stream_batch_key(batch_id)
-        for path in superseded:
-            fs, hpath = _fs(spark, path)
-            fs.delete(hpath, True)
-        superseded.clear()
+        banks_state.drop_superseded(spark)
+        months_state.drop_superseded(spark)
 
         rows = batch.where(F.col("_kind") == "row").drop("_kind")
         new_ids = batch.where(F.col("_kind") == "new_id").select("trans_id", "bank", "account_id")
@@ -171,7 +133,7 @@ def start_banking_kpi_stream(
             new_ids.groupBy("trans_id", "bank").agg(F.count(F.lit(1)).alias("_owners")).where("_owners >= 2")
             .select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b"))
         )
-        id_buckets = sorted(r[0] for r in old_pair.select(_bucket(F.col("trans_id"), buckets)).distinct().collect())
+        id_buckets = sorted(r[0] for r in old_pair.select(bucket(F.col("trans_id"), buckets)).distinct().collect())
         earlier_owners = read_batches(spark, owners_root, f"{PAIRS_SCHEMA}, _ib INT", exclude=key)
         earlier_owners = earlier_owners.where(F.col("_ib").isin(id_buckets)).drop("_ib").join(
             old_pair.select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b")).distinct(), pair_cond, "left_semi"
@@ -184,7 +146,7 @@ def start_banking_kpi_stream(
             .join(known_shared, ["trans_id", "account_id"], "left_anti")
         )
         write_batch(newly_shared, shared_root, key)
-        write_batch(new_ids.withColumn("_ib", _bucket(F.col("trans_id"), buckets)), owners_root, key)
+        write_batch(new_ids.withColumn("_ib", bucket(F.col("trans_id"), buckets)), owners_root, key)
 
         # Per-account state of the touched buckets: latest earlier version merged with the batch.
         bank_delta = (
@@ -206,21 +168,13 @@ def start_banking_kpi_stream(
         month_delta = _month_delta(rows)
         touched = sorted(
             r[0] for r in rows.where(F.col("account_id").isNotNull())
-            .select(_bucket(F.col("account_id"), buckets)).distinct().collect()
+            .select(bucket(F.col("account_id"), buckets)).distinct().collect()
         )
-        for state_root, delta, schema, merge in (
-            (banks_root, bank_delta, BANKS_SCHEMA, _merge_banks),
-            (months_root, month_delta, MONTHS_SCHEMA, _merge_months),
-        ):
-            before = _latest_versions(spark, state_root, key)
-            previous = _read_versions(spark, [before[b] for b in touched if b in before], schema)
-            merged = merge(previous, delta).withColumn("_ab", _bucket(F.col("account_id"), buckets))
-            merged.write.mode("overwrite").partitionBy("_ab").parquet(f"{state_root}/_v={key}")
-            created.update(normalize_path(f"{state_root}/_v={key}/_ab={b}") for b in touched)
-            superseded.extend(before[b] for b in touched if b in before and normalize_path(before[b]) in created)
-
-        banks_now = _read_versions(spark, list(_latest_versions(spark, banks_root, "~").values()), BANKS_SCHEMA)
-        months_now = _read_versions(spark, list(_latest_versions(spark, months_root, "~").values()), MONTHS_SCHEMA)
+        banks_state.update(spark, key, touched, lambda prev: _merge_banks(prev, bank_delta), "account_id", buckets)
+        months_state.update(spark, key, touched, lambda prev: _merge_months(prev, month_delta), "account_id", buckets)
+
+        banks_now = banks_state.read_current(spark)
+        months_now = months_state.read_current(spark)
         shared_now = read_batches(spark, shared_root, PAIRS_SCHEMA)
         shared_per_bank = shared_now.groupBy("account_id", "bank").agg(F.count(F.lit(1)).alias("_shared_ids"))
         per_bank = balances.join_on_account_bank(banks_now, shared_per_bank).withColumn(

@@ -1,9 +1,9 @@
 """Marts kept current by streams of transactions.
 
 * Cleaned transactions: each posting is cleaned on its own and appended.
-* Month-end balances: a posting can only change its own account-month, so a
-  batch recomputes the months it touches from the stored cleaned postings of
-  those months and replaces exactly those months of the mart.
+* Month-end balances: a posting can only change its own account-month, so the
+  mart is kept as per-account state and a batch merges its own month-end rows
+  into the account buckets it touches.
 * Banking KPI: see :mod:`ledgerworks.streaming.kpi_state`.
 * Landed transaction costs: landed files are conformed, cleaned and priced
   line by line as they arrive.
@@ -19,10 +19,16 @@ from ledgerworks.operators import balances, cleaning
 from ledgerworks.schemas import TRANSACTIONS
 from ledgerworks.sources.landing import bad_lines, conform_lines, under_prefix
 from ledgerworks.sources.loader import QUARANTINE
-from ledgerworks.streaming.batches import read_batches, run_until_caught_up, stream_batch_key, write_batch
+from ledgerworks.streaming.batches import (
+    BucketVersions,
+    bucket,
+    read_batches,
+    run_until_caught_up,
+    stream_batch_key,
+    write_batch,
+)
 from ledgerworks.streaming.ingest import REGISTRY_SCHEMA
 
-TXN_SCHEMA = ", ".join(f"{c.name} {c.dtype.upper()}" for c in TRANSACTIONS.columns)
 
 
 # Cleaned transactions
@@ -46,57 +52,73 @@ def start_clean_stream(txn_stream: DataFrame, out_path: str, checkpoint: str):
 
 # Month-end balances
 
+# State per account-month: its month-end rows (credits on the latest day) and one
+# marker row holding the latest day, so a later day without a credit clears it.
+MONTH_END_STATE_SCHEMA = (
+    "account_id BIGINT, txn_year BIGINT, txn_month BIGINT, latest_txn_date DATE, balance DOUBLE, _credit BOOLEAN"
+)
+_ACCOUNT_MONTH = ["account_id", "txn_year", "txn_month"]
+
+
+def _month_end_delta(rows: DataFrame) -> DataFrame:
+    """A batch's month-end rows and latest-day markers, per account-month it touches."""
+    credits = balances.month_end_balances(rows).withColumn("_credit", F.lit(True))
+    markers = (
+        rows.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy(
+            "account_id",
+            F.year("date").cast("bigint").alias("txn_year"),
+            F.month("date").cast("bigint").alias("txn_month"),
+        )
+        .agg(F.max("date").alias("latest_txn_date"))
+        .select(*_ACCOUNT_MONTH, "latest_txn_date", F.lit(None).cast("double").alias("balance"),
+                F.lit(False).alias("_credit"))
+    )
+    return credits.unionByName(markers)
+
 
-def _month_key(date: F.Column) -> F.Column:
-    return (F.year(date) * 100 + F.month(date)).cast("int")
+def _merge_month_end(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """Keep each account-month's rows of its latest day; rows of an equal day add up."""
+    both = previous.unionByName(delta)
+    top = both.groupBy(*_ACCOUNT_MONTH).agg(F.max("latest_txn_date").alias("_top"))
+    kept = both.join(top, _ACCOUNT_MONTH).where(F.col("latest_txn_date") == F.col("_top")).drop("_top")
+    return kept.where(F.col("_credit")).unionByName(kept.where(~F.col("_credit")).distinct())
 
 
-def start_month_end_stream(txn_stream: DataFrame, state_dir: str, mart_path: str, checkpoint: str):
+def start_month_end_stream(txn_stream: DataFrame, state_dir: str, mart_path: str, checkpoint: str, buckets: int = 64):
     """Keep month-end credit balances current as postings arrive in any order.
 
-    Cleaned postings are stored by month (``_ym``). A batch's months are
-    recomputed from all stored postings of those months and written over the
-    same month folders of the mart, so a late posting replaces the month's
-    earlier rows. Each month folder also gets one marker row, so a month whose
-    rows all disappear is still replaced.
+    The mart is kept as per-account state by account bucket (see
+    :class:`BucketVersions`): a batch merges its own month-end rows into the
+    buckets of the accounts it touches, so a late posting replaces or extends
+    its account-month's rows and no earlier posting is read again.
+    ``state_dir`` is not needed by this layout and is kept for callers.
     """
-    store = f"{state_dir.rstrip('/')}/clean_by_month"
+    state = BucketVersions(mart_path, MONTH_END_STATE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        key = stream_batch_key(batch_id)
-        cleaned = cleaning.clean_transactions(batch).withColumn("_ym", _month_key(F.col("date")))
-        cleaned.write.mode("overwrite").partitionBy("_ym").parquet(f"{store}/_batch={key}")
-        # The months a batch touches form a small set bounded by the calendar, so
-        # they are listed and used as a static partition filter on the store.
-        touched_months = sorted(r[0] for r in cleaned.where(F.col("_ym").isNotNull()).select("_ym").distinct().collect())
-        if not touched_months:
-            return
-        touched = spark.createDataFrame([(m,) for m in touched_months], "_ym INT")
-        stored = spark.read.schema(f"{TXN_SCHEMA}, _batch STRING, _ym INT").parquet(store)
-        months = stored.where(F.col("_ym").isin(touched_months))
-        rows = balances.month_end_balances(months.drop("_batch", "_ym")).select(
-            "*", _month_key(F.col("latest_txn_date")).alias("_ym"), F.lit(False).alias("_marker")
-        )
-        markers = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name not in ("_ym", "_marker")],
-            "_ym",
-            F.lit(True).alias("_marker"),
-        )
-        (
-            rows.unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_ym")
-            .parquet(mart_path)
+        state.drop_superseded(spark)
+        rows = cleaning.clean_transactions(batch)
+        touched = sorted(
+            r[0]
+            for r in rows.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
+            .select(bucket(F.col("account_id"), buckets))
+            .distinct()
+            .collect()
         )
+        if touched:
+            delta = _month_end_delta(rows)
+            state.update(spark, stream_batch_key(batch_id), touched, lambda prev: _merge_month_end(prev, delta),
+                         "account_id", buckets)
 
     return run_until_caught_up(txn_stream, checkpoint, handle)
 
 
 def read_month_end_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    schema = "account_id BIGINT, txn_year BIGINT, txn_month BIGINT, latest_txn_date DATE, balance DOUBLE, _marker BOOLEAN, _ym INT"
-    return spark.read.schema(schema).parquet(mart_path).where(~F.col("_marker")).drop("_marker", "_ym")
+    """The current month-end balances kept by :func:`start_month_end_stream`."""
+    current = BucketVersions(mart_path, MONTH_END_STATE_SCHEMA).read_current(spark)
+    return current.where(F.col("_credit")).drop("_credit")
 
 
 # Landed transaction costs

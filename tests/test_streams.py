@@ -109,6 +109,14 @@ def _late_rows():
     ]
 
 
+def _third_rows():
+    # Only account 3, so other accounts' state must come from earlier versions.
+    return [
+        (20, 3, D(2021, 5, 3), "Credit", None, 5, 70.0, None, "Bank C", None),
+        (21, 3, D(2021, 5, 3), "Credit", None, 5, 80.0, None, "Bank C", None),
+    ]
+
+
 def _write_txn(spark, folder, name, rows):
     spark.createDataFrame(rows, TRANSACTIONS.struct).coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
 
@@ -135,11 +143,15 @@ def test_month_end_stream_replaces_months_touched_by_late_postings(spark):
     root = tempfile.mkdtemp(prefix="month-end-stream-")
     src, state, mart, ck = f"{root}/src", f"{root}/state", f"{root}/mart", f"{root}/ck"
     _write_txn(spark, src, "one", _txn_rows())
-    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck).awaitTermination()
+    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
     _write_txn(spark, src, "two", _late_rows())
-    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck).awaitTermination()
+    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
+    _write_txn(spark, src, "three", _third_rows())
+    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
     got = normalize(tuple(r) for r in marts.read_month_end_mart(spark, mart).collect())
-    all_rows = cleaning.clean_transactions(spark.createDataFrame(_txn_rows() + _late_rows(), TRANSACTIONS.struct))
+    all_rows = cleaning.clean_transactions(
+        spark.createDataFrame(_txn_rows() + _late_rows() + _third_rows(), TRANSACTIONS.struct)
+    )
     want = normalize(tuple(r) for r in balances.month_end_balances(all_rows).collect())
     assert got == want
 
@@ -154,7 +166,7 @@ def test_kpi_stream_equals_full_rebuild_after_each_batch(spark):
         ACCOUNT.struct,
     )
     seen = []
-    for name, rows in [("one", _txn_rows()), ("two", _late_rows())]:
+    for name, rows in [("one", _txn_rows()), ("two", _late_rows()), ("three", _third_rows())]:
         seen += rows
         _write_txn(spark, src, name, rows)
         kpi_state.start_banking_kpi_stream(_txn_stream(spark, src), account, state, kpi, ck, buckets=4).awaitTermination()

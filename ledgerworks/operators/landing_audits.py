@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.sql_text import conformed_lines_sql, latest_lines_sql
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.landing import (
     conform_split,
@@ -236,3 +237,14 @@ resent AS (
     FROM v a JOIN v b ON a.content = b.content AND b.file_path <> a.file_path AND b.arrived_at < a.arrived_at
     GROUP BY a.file_path, a.arrived_at)
 SELECT * FROM rewritten UNION ALL SELECT * FROM resent"""
+
+LANDING_QUARANTINE_REPORT_SQL = (
+    "SELECT table_name, field, count(*) AS bad_lines FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{t.name}' AS table_name, unnest(string_split(error_fields, ',')) AS field "
+        f"FROM ({conformed_lines_sql(t, latest_lines_sql(t.landing_prefix))}) WHERE error_fields IS NOT NULL"
+        for t in BASE_TABLES.values()
+    )
+    + ") GROUP BY 1, 2"
+)
+

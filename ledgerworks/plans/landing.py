@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.operators import landing_audits
+from ledgerworks.functions.sql_text import conformed_lines_sql, csv_field_sql, csv_fields_sql, latest_lines_sql
 from ledgerworks.plans.storage import new_run_dir, tables_out_dir
 from ledgerworks.schemas import CARD, DISTRICT, LOAN, TRANSACTIONS
 from ledgerworks.sources import landing, loader, raw_exports
@@ -104,3 +105,15 @@ def raw_export_conversion(spark: SparkSession, tables_dir: str, target_root: str
             .select(F.lit(name).alias("table_name"), "rows_written")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, over landing_lines as a view).
+READ_LANDING_CSV_TEXT_SQL = (
+    "SELECT file_path, line_no, "
+    + ", ".join(f"{csv_field_sql('_f', i)} AS {c}" for i, c in enumerate(TRANSACTIONS.column_names))
+    + f" FROM (SELECT file_path, line_no, {csv_fields_sql('line')} AS _f"
+    + f" FROM {latest_lines_sql(TRANSACTIONS.landing_prefix)})"
+)
+
+CONFORM_TRANSACTION_LINES_SQL = conformed_lines_sql(TRANSACTIONS, latest_lines_sql(TRANSACTIONS.landing_prefix))
+

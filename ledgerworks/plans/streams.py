@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerworks.functions.sql_text import conformed_lines_sql, first_lines_sql, latest_lines_sql, load_counts_sql
 from ledgerworks.plans.storage import new_run_dir
-from ledgerworks.schemas import TRANSACTIONS
+from ledgerworks.schemas import BASE_TABLES, TRANSACTIONS
 from ledgerworks.sources.loader import load_counts
 from ledgerworks.sources.tables import read_table, read_table_stream
 from ledgerworks.streaming import ingest, kpi_state, marts
@@ -104,3 +105,32 @@ def stream_landed_txn_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path STRING, line_no BIGINT, trans_id BIGINT, type STRING, operation STRING, amount BIGINT, "
         "processing_cost DOUBLE"
     ).parquet(out).select(*columns)
+
+
+# Reference SQL (DuckDB, over landing_lines as a view).
+_CUTOFF = DEFAULT_BACKFILL_CUTOFF.isoformat(sep=" ")
+
+LANDING_STREAM_INGEST_SQL = load_counts_sql(BASE_TABLES.values(), first_lines_sql)
+
+
+def _backfilled_lines_sql(prefix: str) -> str:
+    late_latest = latest_lines_sql(prefix)
+    return (
+        f"(SELECT * FROM {first_lines_sql(prefix, _CUTOFF)} UNION ALL "
+        f"SELECT * FROM {late_latest} WHERE file_path NOT IN "
+        f"(SELECT file_path FROM landing_lines WHERE arrived_at < TIMESTAMP '{_CUTOFF}'))"
+    )
+
+
+LANDING_BACKFILL_SQL = load_counts_sql(BASE_TABLES.values(), _backfilled_lines_sql)
+
+STREAM_LANDED_TXN_COSTS_SQL = f"""SELECT file_path, line_no, trans_id, type, operation, amount,
+       CAST(CASE WHEN type = 'Withdrawal' THEN 3 ELSE 2 END
+            + CASE WHEN amount <= 1000 THEN 0.5 WHEN amount <= 10000 THEN 1 WHEN amount <= 50000 THEN 2 ELSE 3 END
+            + CASE operation WHEN 'Withdrawal in cash' THEN 1 WHEN 'Remittance to Another Bank' THEN 2
+                             WHEN 'Interest Credit' THEN -1 WHEN 'Electronic funds transfer (EFT)' THEN 0.5
+                             WHEN 'Credit in cash' THEN 1 WHEN 'Credit card withdrawal' THEN 2 ELSE 0 END
+            AS DOUBLE) AS processing_cost
+FROM ({conformed_lines_sql(TRANSACTIONS, first_lines_sql(TRANSACTIONS.landing_prefix))})
+WHERE error_fields IS NULL"""
+

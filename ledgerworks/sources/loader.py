@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.sql_text import latest_lines_sql, load_counts_sql
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.landing import (
     bad_lines,
@@ -91,3 +92,8 @@ def batch_load(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
     and return per-table counts of loaded and quarantined lines."""
     load_lines(lines, out_dir)
     return load_counts(spark, out_dir)
+
+
+# Reference SQL (DuckDB, over landing_lines as a view): lines loaded and quarantined per table.
+LANDING_BATCH_LOAD_SQL = load_counts_sql(BASE_TABLES.values(), latest_lines_sql)
+

@@ -28,6 +28,7 @@ from ledgerworks.plans import marts as mart_jobs
 from ledgerworks.plans import streams as stream_jobs
 from ledgerworks.plans import profiling as profiling_jobs
 from ledgerworks.plans import reports as report_jobs
+from ledgerworks.sources import loader
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -76,6 +77,13 @@ CASES = {
     "stream_clean_transactions": (stream_jobs.stream_clean_transactions, cleaning.IMPUTE_MISSING_BANK_SQL),
     "stream_month_end_balances": (stream_jobs.stream_month_end_balances, balances.MONTH_END_BALANCES_SQL),
     "stream_banking_kpi": (stream_jobs.stream_banking_kpi, balances.BANKING_KPI_SQL),
+    "read_landing_csv_text": (landing_jobs.read_landing_csv_text, landing_jobs.READ_LANDING_CSV_TEXT_SQL),
+    "conform_transaction_lines": (landing_jobs.conform_transaction_lines, landing_jobs.CONFORM_TRANSACTION_LINES_SQL),
+    "landing_quarantine_report": (landing_jobs.landing_quarantine_report, landing_audits.LANDING_QUARANTINE_REPORT_SQL),
+    "landing_batch_load": (landing_jobs.landing_batch_load, loader.LANDING_BATCH_LOAD_SQL),
+    "landing_stream_ingest": (stream_jobs.landing_stream_ingest, stream_jobs.LANDING_STREAM_INGEST_SQL),
+    "landing_backfill": (stream_jobs.landing_backfill, stream_jobs.LANDING_BACKFILL_SQL),
+    "stream_landed_txn_costs": (stream_jobs.stream_landed_txn_costs, stream_jobs.STREAM_LANDED_TXN_COSTS_SQL),
 }
 
 

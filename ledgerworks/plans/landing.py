@@ -117,3 +117,12 @@ READ_LANDING_CSV_TEXT_SQL = (
 
 CONFORM_TRANSACTION_LINES_SQL = conformed_lines_sql(TRANSACTIONS, latest_lines_sql(TRANSACTIONS.landing_prefix))
 
+RAW_EXPORT_CONVERSION_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql})"
+    for name, sql in [
+        ("bank_card", raw_exports.PREPARE_CARD_SQL),
+        ("bank_loan", raw_exports.PREPARE_LOAN_SQL),
+        ("bank_district", raw_exports.PREPARE_DISTRICT_SQL),
+    ]
+)
+

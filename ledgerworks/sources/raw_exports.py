@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.sql_text import (
+    csv_field_sql,
+    csv_fields_sql,
+    latest_lines_sql,
+    typed_sql,
+    whole_number_sql,
+)
 from ledgerworks.schemas import CARD, DISTRICT, LOAN
 from ledgerworks.sources.landing import decimal_number, latest_versions, split_fields, under_prefix, whole_number
 
@@ -107,3 +114,45 @@ def prepare_loan(lines: DataFrame, prefix: str = "raw/loan/") -> DataFrame:
         whole_number(F.col("payments")).alias("payments"),
         F.col("status"),
     )
+
+
+# Reference SQL (DuckDB, over landing_lines as a view).
+def _raw_fields_sql(prefix: str, sep: str) -> str:
+    return f"(SELECT {csv_fields_sql('line', sep)} AS _f FROM {latest_lines_sql(prefix)})"
+
+
+def _compact_date_sql(text: str, years: int = 0) -> str:
+    day = f"CAST(try_strptime('19' || substr({text}, 1, 6), '%Y%m%d') AS DATE)"
+    return f"CAST({day} + INTERVAL {years} YEAR AS DATE)" if years else day
+
+
+_CARD_TYPE = csv_field_sql("_f", 2)
+
+PREPARE_CARD_SQL = f"""SELECT {whole_number_sql(csv_field_sql('_f', 0))} AS card_id,
+       {whole_number_sql(csv_field_sql('_f', 1))} AS disp_id,
+       CASE {_CARD_TYPE} WHEN 'classic' THEN 'Gold' WHEN 'junior' THEN 'Silver' WHEN 'gold' THEN 'Diamond'
+            ELSE {_CARD_TYPE} END AS type,
+       {_compact_date_sql(csv_field_sql('_f', 3), CARD_YEARS_SHIFT)} AS issued
+FROM {_raw_fields_sql('raw/card/', ';')}"""
+
+PREPARE_LOAN_SQL = f"""SELECT {whole_number_sql(csv_field_sql('_f', 0))} AS loan_id,
+       {whole_number_sql(csv_field_sql('_f', 1))} AS account_id,
+       {_compact_date_sql(csv_field_sql('_f', 2))} AS date,
+       {whole_number_sql(csv_field_sql('_f', 3))} AS amount,
+       {whole_number_sql(csv_field_sql('_f', 4))} AS duration,
+       {whole_number_sql(csv_field_sql('_f', 5))} AS payments,
+       {csv_field_sql('_f', 6)} AS status
+FROM {_raw_fields_sql('raw/loan/', ';')}"""
+
+_DISTRICT_TYPES = {c.name: c.dtype for c in DISTRICT.columns}
+
+PREPARE_DISTRICT_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"{typed_sql(csv_field_sql('_f', i), _DISTRICT_TYPES[name], None)} AS {name}"
+        for i, name in enumerate(DISTRICT_EXPORT_COLUMNS.values())
+        if name is not None
+    )
+    + f" FROM {_raw_fields_sql('raw/district/', ',')}"
+)
+

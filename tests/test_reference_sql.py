@@ -28,7 +28,7 @@ from ledgerworks.plans import marts as mart_jobs
 from ledgerworks.plans import streams as stream_jobs
 from ledgerworks.plans import profiling as profiling_jobs
 from ledgerworks.plans import reports as report_jobs
-from ledgerworks.sources import loader
+from ledgerworks.sources import loader, raw_exports
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -84,6 +84,11 @@ CASES = {
     "landing_stream_ingest": (stream_jobs.landing_stream_ingest, stream_jobs.LANDING_STREAM_INGEST_SQL),
     "landing_backfill": (stream_jobs.landing_backfill, stream_jobs.LANDING_BACKFILL_SQL),
     "stream_landed_txn_costs": (stream_jobs.stream_landed_txn_costs, stream_jobs.STREAM_LANDED_TXN_COSTS_SQL),
+    "prepare_card": (landing_jobs.prepare_card, raw_exports.PREPARE_CARD_SQL),
+    "prepare_loan": (landing_jobs.prepare_loan, raw_exports.PREPARE_LOAN_SQL),
+    "prepare_district": (landing_jobs.prepare_district, raw_exports.PREPARE_DISTRICT_SQL),
+    "landing_csv_round_trip": (landing_jobs.landing_csv_round_trip, raw_exports.PREPARE_CARD_SQL),
+    "raw_export_conversion": (landing_jobs.raw_export_conversion, landing_jobs.RAW_EXPORT_CONVERSION_SQL),
 }
 
 

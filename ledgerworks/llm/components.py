@@ -1,0 +1,37 @@
+"""Connected components of an undirected graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerworks.llm.scratch import checkpointed
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links`` (columns a and b); the component is its smallest id.
+
+    Each round every vertex moves to its smallest neighbour and the links follow,
+    which at least halves a component that is not yet one vertex, so the rounds
+    grow with the logarithm of the largest component. Only links are shuffled.
+    """
+    links = checkpointed(links.select("a", "b").where("a <> b").distinct())
+    place = None
+    while not links.isEmpty():
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = checkpointed(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")))
+        links = checkpointed(
+            links.join(moves, "a")
+            .select("b", F.col("to").alias("from"))
+            .join(moves.withColumnRenamed("a", "b"), "b")
+            .select(F.col("from").alias("a"), F.col("to").alias("b"))
+            .where("a <> b")
+            .distinct()
+        )
+        if place is None:
+            place = moves.select(F.col("a").alias("id"), F.col("to").alias("component"))
+        else:
+            later = moves.select(F.col("a").alias("component"), "to")
+            place = place.join(later, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+        place = checkpointed(place)
+    return place if place is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Texts are hashed in runs of about this many bytes, which bounds the temporary arrays.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.components import connected_components
@@ -103,6 +103,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
+def _is_pair() -> Column:
+    return (F.least("id", "centre.id") == F.col("a")) & (F.greatest("id", "centre.id") == F.col("b"))
+
+
+def _stars(
+    members: DataFrame, centres: DataFrame, found: DataFrame | None, sets: DataFrame, similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """Members with the centres of their buckets, and the new links between them."""
+    stars = members.join(centres, "bucket").where("id <> centre.id")
+    stars = checkpointed(stars.select("bucket", "id", "rank", "n_shingles", "centre"))
+    near = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
+    pairs = stars.where(near).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+    pairs = pairs.distinct()
+    if found is not None:
+        pairs = pairs.join(found, ["a", "b"], "left_anti")
+    return stars, checkpointed(_confirmed(pairs, sets, similarity))
+
+
 def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> DataFrame:
     """Confirmed links (a, b) between representatives (id, n_shingles, bands), enough to connect what is similar."""
     placed = representatives.select("id", F.explode("bands").alias("bucket"))
@@ -113,23 +131,29 @@ def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> Dat
     members = checkpointed(met.join(rank.join(sizes, "id"), "id").select("bucket", "id", "rank", "n_shingles"))
     texts = docs.join(rank.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = checkpointed(texts.select("doc_id", "text").mapInArrow(_sets, "id long, members array<long>"))
-    found = None
+    found, left = None, members
     while True:
-        centres = members.groupBy("bucket").agg(
-            F.max(F.struct("rank", "id", "n_shingles")).alias("centre"), F.count("*").alias("n")
-        )
-        stars = members.join(centres.where("n > 1"), "bucket").where("id <> centre.id")
-        stars = checkpointed(stars.select("bucket", "id", "rank", "n_shingles", "centre"))
-        near = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
-        pairs = stars.where(near).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        pairs = pairs.distinct()
-        new = checkpointed(_confirmed(pairs if found is None else pairs.join(found, ["a", "b"], "left_anti"), sets, similarity))
+        centres = left.groupBy("bucket").agg(F.max(F.struct("rank", "id", "n_shingles")).alias("centre"))
+        stars, new = _stars(left, centres, found, sets, similarity)
         if new.isEmpty():
-            return new if found is None else found
+            break
         found = new if found is None else checkpointed(found.union(new))
         linked = found.select("a", "b", F.lit(True).alias("linked"))
-        ends = [F.least("id", "centre.id") == F.col("a"), F.greatest("id", "centre.id") == F.col("b")]
-        members = checkpointed(stars.join(linked, ends, "left_anti").select("bucket", "id", "rank", "n_shingles"))
+        left = checkpointed(stars.join(linked, _is_pair(), "left_anti").select("bucket", "id", "rank", "n_shingles"))
+    if found is None:
+        return new
+    # A member may resemble only some that have left the bucket with its centre, so those without
+    # a link try others of about the same rank, drawn anew in each bucket and round.
+    turn = 0
+    while not new.isEmpty() or turn < 2:
+        turn += 1
+        either = found.select(F.explode(F.array("a", "b")).alias("id"))
+        alone = members.join(either, "id", "left_anti")
+        drawn = F.struct(F.floor(F.log2("rank")).alias("high"), F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "n_shingles")
+        centres = members.groupBy("bucket").agg(F.max(drawn).alias("centre"))
+        _, new = _stars(alone, centres, found, sets, similarity)
+        found = checkpointed(found.union(new))
+    return found
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.llm import decontamination, mixing, quality, sharding, token_files, warc
+from ledgerworks.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_dedup,
+    passage_dedup,
+    personal_data,
+    quality,
+    sharding,
+    token_files,
+    warc,
+)
 from ledgerworks.llm.scratch import new_dir
 from ledgerworks.sources.tables import read_table
 
@@ -66,3 +77,48 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     archives = warc.write_monolithic(pages, new_dir(spark, "warc"))
     return warc.read_pages(warc.normalise(archives, new_dir(spark, "warc-normal")))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the patterns find, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        order = F.array(*(F.lit(k) for k in personal_data.KINDS))
+        keyed = F.transform(
+            spans, lambda s: F.struct(F.array_position(order, s["kind"]).alias("rank"), s["start"], s["end"], s["kind"])
+        )
+        return F.array_join(
+            F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_pattern", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal_data.KINDS),
+        F.sha2(listed(F.col("by_pattern")), 256).alias("base_sha256"),
+        listed(F.concat("by_pattern", "by_tagger")).alias("spans"),
+        F.size("by_tagger").cast("long").alias("n_by_tagger"),
+    )
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's shingle set and its component of near-duplicates."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeated passages cover, and a digest of what is left."""
+    cut = passage_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    predicted = language.identify(docs, language.fit(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))

@@ -12,6 +12,7 @@ are neither judged nor counted, and stay. Repeated rows are judged one by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -117,14 +118,21 @@ def _repeated_words(all_words: Column) -> Column:
     return let(grams(all_words, 3), count)
 
 
-def judge(docs: DataFrame, rules: LineRules = LineRules(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def judge(
+    docs: DataFrame,
+    rules: LineRules = LineRules(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """One row per document with its measures, its verdict and its cleaned text.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, lost_share (of the characters in words),
-    clean_text.
+    clean_text, and with ``carry`` a struct ``source`` of these columns as they were.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    carried = [F.struct(*(F.col(c) for c in carry)).alias("source")] if carry else []
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *carried)
     lines = F.filter(F.split("text", "\n"), _has_word)
 
     def of_words(w: Column) -> Column:
@@ -144,6 +152,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), doc_id: str = "doc_id
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         let(clean_text(F.col("text"), rules), of_cleaned).alias("clean"),
+        *(["source"] if carry else []),
     )
     n, repeated, chars = F.col("all.n_words"), F.col("all.n_repeat_words"), F.col("all.word_chars")
     lost = F.when(chars == 0, 1.0).otherwise(1 - F.coalesce(F.col("clean.word_chars"), chars) / chars)
@@ -157,4 +166,5 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), doc_id: str = "doc_id
         ((n < rules.min_words) | (repeated > rules.max_repeated_share * n)).alias("base_failed"),
         lost.alias("lost_share"),
         F.col("clean.text").alias("clean_text"),
+        *(["source"] if carry else []),
     ).withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))

@@ -180,7 +180,7 @@ def _documents(stored: pa.ipc.RecordBatchFileReader, start: int) -> Iterator[pa.
         if open_doc:
             head = wide[: at[0]] if len(at) else wide
             open_doc = [*open_doc[:2], open_doc[2] + len(head), zlib.crc32(head.tobytes(), open_doc[3])]
-        for key, a, b in zip(batch.column(3).flatten().to_pylist(), at, [*at[1:], len(wide)], strict=True):
+        for key, a, b in zip(batch.column(3).flatten().to_pylist(), at, [*at, len(wide)][1:], strict=True):
             if open_doc:
                 done.append(open_doc)
             open_doc = [key, start + int(a), int(b - a), zlib.crc32(wide[a:b].tobytes())]

@@ -16,7 +16,9 @@ first; repeated rows are repeated in the stream; an empty table gives no files.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,14 +27,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerworks.llm import files
 from ledgerworks.llm.scratch import checkpointed
 
 SEQUENCES_PER_BATCH = 256
 #: Words whose ids a task remembers; further words are encoded anew for each batch.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+#: Closing marks that are cut off a word before it is looked up. Apostrophes stay, as some bind to letters.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _id_type(vocabulary: int) -> np.dtype:
@@ -49,12 +53,35 @@ def _encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[list[str]], list
     if b"".join(encode(probe)) != encode([" ".join(probe)])[0]:
         return encode  # white space matters to this tokenizer
 
+    letters = _letter_encoder(tokenizer, kind)
+    if any(letters(w) != encode([w])[0] for w in ("one", "two", "été", "ёлка", "...")):
+        letters = None
     known: dict[bytes, bytes] = {}
+    parts: dict[str, bytes] = {}
+
+    def ids_of(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        rest = []
+        for w in words:
+            text = w.decode()
+            stem = text.rstrip(MARKS)
+            low = stem.lower()
+            if letters and low.isalpha() and "\u03a3" not in stem and unicodedata.is_normalized("NFC", low):
+                found = b""
+                for part in (low, text[len(stem) :]):
+                    ids = parts.get(part)
+                    if ids is None:
+                        ids = letters(part) if part else b""
+                        if len(parts) < REMEMBERED_WORDS:
+                            parts[part] = ids
+                    found += ids
+                yield w, found
+            else:
+                rest.append(w)
+        yield from zip(rest, encode([w.decode() for w in rest]), strict=True)
 
     def encode_by_word(texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
-        fresh = list({w for words in split for w in words if w not in known})
-        ids = dict(zip(fresh, encode([w.decode() for w in fresh]), strict=True))
+        ids = dict(ids_of(list({w for words in split for w in words if w not in known})))
         if len(known) + len(ids) <= REMEMBERED_WORDS:
             known.update(ids)
             return [b"".join(map(known.__getitem__, words)) for words in split]
@@ -63,6 +90,25 @@ def _encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[list[str]], list
     return encode_by_word
 
 
+def _letter_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[str], bytes]:
+    """Ids of a run of lower-case letters or of marks, from the vocabulary's merges alone.
+
+    Such a run is one piece to the tokenizer, so normalising and splitting it would change nothing.
+    """
+    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    symbols = {}
+    for point in (*range(1, 0x800), *range(0x800, 0xD800, 0x400), *range(0xE000, 0x110000, 0x1000)):
+        shown = spell(chr(point))[0][0]
+        symbols.update(zip(chr(point).encode(), shown, strict=True))
+    model, code = tokenizer.model, "H" if kind.itemsize == 2 else "I"
+
+    def encode(part: str) -> bytes:
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(symbols)
+        return array(code, [token.id for token in model.tokenize(spelled)]).tobytes()
+
+    return encode
+
+
 def _schema(kind: np.dtype, length: int) -> pa.Schema:
     return pa.schema(
         [

@@ -92,15 +92,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["id", "members"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) with whether their full sets are similar enough, and whether at least half as far from it.
+
+    One minus the similarity is a distance. So whoever is more than twice the allowed distance away
+    from a centre resembles none of those that are linked with this centre.
+    """
     one = sets.select(F.col("id").alias("a"), F.col("members").alias("of_a"))
     other = sets.select(F.col("id").alias("b"), F.col("members").alias("of_b"))
     percent = round(100 * similarity)
-    compared = pairs.join(one, "a").join(other, "b").select(
-        "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    compared = pairs.join(one, "a").join(other, "b")
+    compared = compared.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("all"))
+    return compared.select(
+        "a",
+        "b",
+        (100 * F.col("shared") >= percent * F.col("all")).alias("similar"),
+        (100 * F.col("shared") >= (2 * percent - 100) * F.col("all")).alias("close"),
     )
-    return compared.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
 def _is_pair() -> Column:
@@ -108,17 +117,17 @@ def _is_pair() -> Column:
 
 
 def _stars(
-    members: DataFrame, centres: DataFrame, found: DataFrame | None, sets: DataFrame, similarity: float
+    members: DataFrame, centres: DataFrame, tried: DataFrame | None, sets: DataFrame, similarity: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Members with the centres of their buckets, and the new links between them."""
+    """Members with the centres of their buckets, and all pairs tried so far with those that are new."""
     stars = members.join(centres, "bucket").where("id <> centre.id")
-    stars = checkpointed(stars.select("bucket", "id", "rank", "n_shingles", "centre"))
+    stars = checkpointed(stars.select("bucket", "id", "rank", "n_shingles", F.struct("centre.id", "centre.n_shingles").alias("centre")))
     near = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
     pairs = stars.where(near).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
     pairs = pairs.distinct()
-    if found is not None:
-        pairs = pairs.join(found, ["a", "b"], "left_anti")
-    return stars, checkpointed(_confirmed(pairs, sets, similarity))
+    if tried is not None:
+        pairs = pairs.join(tried, ["a", "b"], "left_anti")
+    return stars, checkpointed(_compared(pairs, sets, similarity))
 
 
 def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> DataFrame:
@@ -131,29 +140,29 @@ def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> Dat
     members = checkpointed(met.join(rank.join(sizes, "id"), "id").select("bucket", "id", "rank", "n_shingles"))
     texts = docs.join(rank.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = checkpointed(texts.select("doc_id", "text").mapInArrow(_sets, "id long, members array<long>"))
-    found, left = None, members
+    tried, left = None, members
     while True:
         centres = left.groupBy("bucket").agg(F.max(F.struct("rank", "id", "n_shingles")).alias("centre"))
-        stars, new = _stars(left, centres, found, sets, similarity)
-        if new.isEmpty():
+        stars, new = _stars(left, centres, tried, sets, similarity)
+        tried = new if tried is None else checkpointed(tried.union(new))
+        if new.where("similar").isEmpty():
             break
-        found = new if found is None else checkpointed(found.union(new))
-        linked = found.select("a", "b", F.lit(True).alias("linked"))
+        linked = tried.where("similar").select("a", "b")
         left = checkpointed(stars.join(linked, _is_pair(), "left_anti").select("bucket", "id", "rank", "n_shingles"))
-    if found is None:
-        return new
-    # A member may resemble only some that have left the bucket with its centre, so those without
-    # a link try others of about the same rank, drawn anew in each bucket and round.
+    # A member may resemble only some that have left the bucket with its centre. So those without a link
+    # that are not too far from a centre try others of about its rank, drawn anew in each bucket and round.
     turn = 0
-    while not new.isEmpty() or turn < 2:
+    while turn < 2 or not new.where("similar").isEmpty():
         turn += 1
-        either = found.select(F.explode(F.array("a", "b")).alias("id"))
-        alone = members.join(either, "id", "left_anti")
-        drawn = F.struct(F.floor(F.log2("rank")).alias("high"), F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "n_shingles")
+        ends = F.explode(F.array("a", "b")).alias("id")
+        alone = tried.where("close").select(ends).join(tried.where("similar").select(ends), "id", "left_anti").distinct()
+        drawn = F.struct(
+            F.floor(F.log2("rank")).alias("high"), F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "n_shingles"
+        )
         centres = members.groupBy("bucket").agg(F.max(drawn).alias("centre"))
-        _, new = _stars(alone, centres, found, sets, similarity)
-        found = checkpointed(found.union(new))
-    return found
+        _, new = _stars(members.join(alone, "id", "left_semi"), centres, tried, sets, similarity)
+        tried = checkpointed(tried.union(new))
+    return tried.where("similar").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

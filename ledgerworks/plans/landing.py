@@ -79,7 +79,15 @@ def landing_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'round-trip')}/landing/card"
     landing.write_landing_csv(raw_exports.prepare_card(_lines(spark, tables_dir)), path)
     back = landing.read_csv_files(spark, path, CARD)
-    return back.where(F.col("error_fields").isNull()).select(*CARD.column_names)
+    return _all_accepted(back, CARD.name).select(*CARD.column_names)
+
+
+def _all_accepted(rows: DataFrame, table: str) -> DataFrame:
+    """The rows as they are, or an error that names some of those that the table's schema rejects."""
+    rejected = rows.where(F.col("error_fields").isNotNull()).take(5)
+    if rejected:
+        raise ValueError(f"{table} rows that cannot be loaded again: {[r.asDict() for r in rejected]}")
+    return rows
 
 
 def raw_export_conversion(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
@@ -100,7 +108,7 @@ def raw_export_conversion(spark: SparkSession, tables_dir: str, target_root: str
         landing.write_landing_csv(rows, path)
         back = landing.read_csv_files(spark, path, spec)
         parts.append(
-            back.where(F.col("error_fields").isNull())
+            _all_accepted(back, name)
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
             .select(F.lit(name).alias("table_name"), "rows_written")
         )

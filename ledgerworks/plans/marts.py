@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, profiling
 from ledgerworks.plans.storage import materialize, tables_out_dir
 from ledgerworks.schemas import BASE_TABLES
-from ledgerworks.sources.tables import read_table, read_table_stream
+from ledgerworks.sources.tables import read_table
 from ledgerworks.streaming import ingest
 
-LINES_SCHEMA = "file_path STRING, arrived_at TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 
 # The marts, in build order.
 MART_NAMES = [
@@ -84,16 +83,15 @@ def kpi_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catch up landed files, rebuild base tables, clean, and rebuild every mart.
 
-    The landing streams keep their state under the refresh folder, so a second
-    refresh with no new files loads nothing more and rebuilds the same marts.
+    The registry of loaded files is kept under the refresh folder and compared with
+    all landed lines, so a second refresh loads only files that are new.
     Base tables are the given tables plus every good landed row, appended and
     never merged. The per-table row counts after the catch-up are stored as a
     load report beside the marts.
     """
     root = tables_out_dir(spark, tables_dir, "refresh")
     landed, state = f"{root}/landed", f"{root}/landing_state"
-    lines = read_table_stream(spark, tables_dir, "landing_lines", LINES_SCHEMA)
-    ingest.ingest_streams(spark, lines, landed, state)
+    ingest.backfill(spark, read_table(spark, tables_dir, "landing_lines"), landed, state, pick="first")
     extended = {}
     for name in BASE_TABLES:
         given = read_table(spark, tables_dir, name)

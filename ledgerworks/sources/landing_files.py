@@ -21,13 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerworks.schemas import BASE_TABLES, Table
 from ledgerworks.sources.landing import bad_lines, conform, good_rows, null_if_spelled_null
 from ledgerworks.sources.loader import QUARANTINE
-from ledgerworks.sources.tables import is_directory
+from ledgerworks.sources.tables import MAX_FILE_AGE, is_directory
 from ledgerworks.streaming.batches import stream_batch_key, write_batch
 
-# Files older than this, relative to the newest file, are still picked up by a
-# stream starting late (the file source ignores older files by default after a week).
-MAX_FILE_AGE = "36500d"
-
 
 def prefix_path(root: str, table: Table) -> str:
     """Folder of a table's files: ``root/landing/<prefix>``, or ``root/<prefix>``

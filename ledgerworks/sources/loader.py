@@ -75,8 +75,7 @@ def load_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
     quarantine_path = f"{out_dir}/{QUARANTINE}"
     quarantined = (
-        (spark.read.parquet(quarantine_path) if _exists(spark, quarantine_path)
-         else spark.createDataFrame([], "table_name STRING"))
+        _read_or_empty(spark, quarantine_path, "line STRING, table_name STRING")
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("quarantined_rows"))
     )

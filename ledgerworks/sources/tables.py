@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerworks.schemas import BASE_TABLES
 
 
+# Files older than this, relative to the newest file, are still picked up by a
+# stream starting late (the file source ignores older files by default after a week).
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -41,7 +46,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, schema=None, ma
     path = table_path(root, name)
     if schema is None:
         schema = BASE_TABLES[name].struct if name in BASE_TABLES else spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):

@@ -16,9 +16,12 @@ def batch_path(table_path: str, batch_key: str) -> str:
     return f"{table_path.rstrip('/')}/_batch={batch_key}"
 
 
+STREAM_PREFIX = "s"
+
+
 def stream_batch_key(batch_id: int) -> str:
     """Folder key of a stream's micro-batch (zero-padded so keys sort like ids)."""
-    return f"s{batch_id:012d}"
+    return f"{STREAM_PREFIX}{batch_id:012d}"
 
 
 def write_batch(df: DataFrame, table_path: str, batch_key: str, partition_by: list[str] | None = None) -> None:
@@ -35,14 +38,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_batches(spark: SparkSession, table_path: str, schema: str, exclude: str | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, table_path: str, schema: str, exclude: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Rows written by all batches but ``exclude`` (the batch now running, which
-    may be a replay and must not see its own earlier output)."""
+    may be a replay and must not see its own earlier output), or by those whose
+    keys start with ``prefix``."""
     if not exists(spark, table_path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(f"{schema}, _batch STRING").parquet(table_path)
     if exclude is not None:
         df = df.where(df["_batch"] != exclude)
+    if prefix:
+        df = df.where(df["_batch"].startswith(prefix))
     return df.drop("_batch")
 
 

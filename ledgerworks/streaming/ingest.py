@@ -14,7 +14,6 @@ second run finds nothing left to load.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerworks.schemas import BASE_TABLES, Table
 from ledgerworks.sources.landing import bad_lines, conform_lines, good_rows, under_prefix
 from ledgerworks.sources.loader import QUARANTINE
-from ledgerworks.streaming.batches import read_batches, run_until_caught_up, stream_batch_key, write_batch
+from ledgerworks.streaming.batches import STREAM_PREFIX, read_batches, run_until_caught_up, stream_batch_key, write_batch
 
 REGISTRY_SCHEMA = "file_path STRING, arrived_at TIMESTAMP_NTZ"
 
@@ -35,25 +34,35 @@ def checkpoint_path(state_dir: str, table: str) -> str:
     return f"{state_dir.rstrip('/')}/{table}/checkpoint"
 
 
+def new_versions(lines: DataFrame, registry: str, batch_key: str, pick: str = "first") -> DataFrame:
+    """The file versions (file_path, arrived_at) in ``lines`` that this batch should load.
+
+    These are one version of each path that the registry does not hold yet, and
+    for a stream also versions that its earlier batches began: a file's lines
+    may reach it in several batches. The batch's own entries are ignored, so
+    replaying a batch gives the same result.
+    """
+    spark = lines.sparkSession
+    loaded = read_batches(spark, registry, REGISTRY_SCHEMA, exclude=batch_key).select("file_path").distinct()
+    versions = lines.select("file_path", "arrived_at").distinct()
+    chooser = F.min if pick == "first" else F.max
+    chosen = versions.join(loaded, "file_path", "left_anti").groupBy("file_path").agg(chooser("arrived_at").alias("arrived_at"))
+    if not batch_key.startswith(STREAM_PREFIX):
+        return chosen
+    begun = read_batches(spark, registry, REGISTRY_SCHEMA, exclude=batch_key, prefix=STREAM_PREFIX)
+    return chosen.unionByName(versions.join(begun, ["file_path", "arrived_at"], "left_semi"))
+
+
 def load_new_paths(
     lines: DataFrame, table: Table, out_dir: str, state_dir: str, batch_key: str, pick: str = "first"
 ) -> None:
-    """Load the paths in ``lines`` that the registry does not hold yet.
+    """Load the paths in ``lines`` that are new to the registry.
 
     ``pick`` chooses which version of a new path loads: ``first`` (a stream
     sees versions in arrival order) or ``latest`` (a backfill loads the files as
-    they are now). The batch's own registry entries are ignored, so replaying
-    a batch gives the same result.
+    they are now).
     """
-    spark = lines.sparkSession
-    loaded = read_batches(spark, registry_path(state_dir, table.name), REGISTRY_SCHEMA, exclude=batch_key).select(
-        "file_path"
-    )
-    candidates = (
-        lines.select("file_path", "arrived_at").distinct().join(loaded.distinct(), "file_path", "left_anti")
-    )
-    chooser = F.min if pick == "first" else F.max
-    chosen = candidates.groupBy("file_path").agg(chooser("arrived_at").alias("arrived_at"))
+    chosen = new_versions(lines, registry_path(state_dir, table.name), batch_key, pick)
     accepted = lines.join(chosen, ["file_path", "arrived_at"], "left_semi")
     conformed = conform_lines(accepted, table, ["file_path", "line_no", "line"])
     write_batch(good_rows(conformed, table), f"{out_dir}/{table.name}.parquet", batch_key)
@@ -62,7 +71,8 @@ def load_new_paths(
         f"{out_dir}/{QUARANTINE}/table_name={table.name}",
         batch_key,
     )
-    write_batch(chosen, registry_path(state_dir, table.name), batch_key)
+    run = F.lit(batch_key.rpartition("-")[2])
+    write_batch(chosen.withColumn("run", run), registry_path(state_dir, table.name), batch_key)
 
 
 def start_table_stream(
@@ -75,7 +85,7 @@ def start_table_stream(
     """Start the ingestion stream of one table over a stream of landing lines."""
     own = under_prefix(lines_stream, table.landing_prefix)
     if until is not None:
-        own = own.where(F.col("arrived_at") < F.lit(until))
+        own = own.where(F.col("arrived_at") < F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_new_paths(batch, table, out_dir, state_dir, stream_batch_key(batch_id), pick="first")
@@ -98,13 +108,16 @@ def ingest_streams(
             raise RuntimeError(f"stream failed: {q.exception()}")
 
 
-def backfill(spark: SparkSession, lines: DataFrame, out_dir: str, state_dir: str) -> None:
-    """Load every landed path that no stream has loaded yet, in its latest version.
+def backfill(spark: SparkSession, lines: DataFrame, out_dir: str, state_dir: str, pick: str = "latest") -> None:
+    """Load every landed path that is not loaded yet, by default in its latest version.
 
-    Runs one batch per table against the streams' registries and stops. Its
-    batch key is new on every run, and a rerun finds every path registered.
+    Runs one batch per table against the streams' registries and stops. Runs are
+    numbered by the registry, so one that died before it registered its files is
+    replaced by the next, and a rerun finds every path registered.
     """
-    key = f"backfill-{uuid.uuid4().hex[:12]}"
     for table in BASE_TABLES.values():
         own = under_prefix(lines, table.landing_prefix)
-        load_new_paths(own, table, out_dir, state_dir, key, pick="latest")
+        registry = registry_path(state_dir, table.name)
+        done = read_batches(spark, registry, f"{REGISTRY_SCHEMA}, run STRING", prefix="backfill-")
+        number = done.agg(F.coalesce(F.max("run"), F.lit("0"))).first()[0]
+        load_new_paths(own, table, out_dir, state_dir, f"backfill-{int(number) + 1:06d}", pick)

@@ -138,15 +138,18 @@ def start_banking_kpi_stream(
         earlier_owners = earlier_owners.where(F.col("_ib").isin(id_buckets)).drop("_ib").join(
             old_pair.select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b")).distinct(), pair_cond, "left_semi"
         )
-        known_shared = read_batches(spark, shared_root, PAIRS_SCHEMA, exclude=key)
+        known_shared = read_batches(spark, shared_root, PAIRS_SCHEMA, exclude=key).select(
+            F.col("trans_id").alias("_t"), F.col("bank").alias("_b"), F.col("account_id").alias("_a")
+        )
+        same_owner = pair_cond & (F.col("account_id") == F.col("_a"))
         newly_shared = (
             old_pair.unionByName(earlier_owners)
             .unionByName(new_ids.join(many_at_once, pair_cond, "left_semi"))
             .distinct()
-            .join(known_shared, ["trans_id", "account_id"], "left_anti")
+            .join(known_shared, same_owner, "left_anti")
         )
         write_batch(newly_shared, shared_root, key)
-        write_batch(new_ids.withColumn("_ib", bucket(F.col("trans_id"), buckets)), owners_root, key)
+        write_batch(new_ids.withColumn("_ib", bucket(F.col("trans_id"), buckets)), owners_root, key, partition_by=["_ib"])
 
         # Per-account state of the touched buckets: latest earlier version merged with the batch.
         bank_delta = (

@@ -22,12 +22,11 @@ from ledgerworks.sources.loader import QUARANTINE
 from ledgerworks.streaming.batches import (
     BucketVersions,
     bucket,
-    read_batches,
     run_until_caught_up,
     stream_batch_key,
     write_batch,
 )
-from ledgerworks.streaming.ingest import REGISTRY_SCHEMA
+from ledgerworks.streaming.ingest import new_versions
 
 
 
@@ -135,12 +134,7 @@ def start_landed_cost_stream(lines_stream: DataFrame, state_dir: str, out_path:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = stream_batch_key(batch_id)
-        spark = batch.sparkSession
-        loaded = read_batches(spark, registry, REGISTRY_SCHEMA, exclude=key).select("file_path").distinct()
-        chosen = (
-            batch.select("file_path", "arrived_at").distinct().join(loaded, "file_path", "left_anti")
-            .groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
-        )
+        chosen = new_versions(batch, registry, key)
         accepted = batch.join(chosen, ["file_path", "arrived_at"], "left_semi")
         conformed = conform_lines(accepted, TRANSACTIONS, ["file_path", "line_no", "line"])
         good = cleaning.clean_transactions(conformed.where(F.col("error_fields").isNull()))

@@ -1,26 +1,23 @@
 """Intermediate results in storage that all executors share.
 
-The folder is the one the cluster names in ``spark.checkpoint.dir``. Only where
-that is unset, as on a single machine, is a new temporary folder used.
+The folder is the one the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerworks.plans.storage import checkpoint_dir
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder, also set as the place of ``checkpoint()``."""
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="ledgerworks-llm-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
 
 
 def new_dir(spark: SparkSession, purpose: str) -> str:

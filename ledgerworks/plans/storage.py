@@ -13,6 +13,8 @@ over different inputs never overwrite each other's marts.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on a single machine gets a new temporary folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="ledgerworks-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -32,6 +32,8 @@ from ledgerworks.llm.wordhash import mix, sequence, windows, word_runs
 SHINGLE = 5
 BANDS, ROWS = 42, 3
 BINS = BANDS * ROWS
+#: Centres that members without a link try in each bucket and round.
+DRAWS = 4
 
 _seeded = np.random.default_rng(20)
 #: For each bin, all bins in an order of its own.
@@ -116,22 +118,25 @@ def _is_pair() -> Column:
     return (F.least("id", "centre.id") == F.col("a")) & (F.greatest("id", "centre.id") == F.col("b"))
 
 
-def _stars(
-    members: DataFrame, centres: DataFrame, tried: DataFrame | None, sets: DataFrame, similarity: float
-) -> tuple[DataFrame, DataFrame]:
-    """Members with the centres of their buckets, and all pairs tried so far with those that are new."""
+def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Members with the centres of their buckets."""
     stars = members.join(centres, "bucket").where("id <> centre.id")
-    stars = checkpointed(stars.select("bucket", "id", "rank", "n_shingles", F.struct("centre.id", "centre.n_shingles").alias("centre")))
+    return stars.select("bucket", "id", "rank", "n_shingles", F.struct("centre.id", "centre.n_shingles").alias("centre"))
+
+
+def _try(stars: DataFrame, tried: DataFrame | None, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of members and centres that are new, compared."""
     near = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
     pairs = stars.where(near).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
     pairs = pairs.distinct()
     if tried is not None:
         pairs = pairs.join(tried, ["a", "b"], "left_anti")
-    return stars, checkpointed(_compared(pairs, sets, similarity))
+    return checkpointed(_compared(pairs, sets, similarity))
 
 
 def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> DataFrame:
     """Confirmed links (a, b) between representatives (id, n_shingles, bands), enough to connect what is similar."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = representatives.select("id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").count().where("count > 1")
     met = checkpointed(placed.join(shared, "bucket"))
@@ -139,12 +144,15 @@ def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> Dat
     sizes = representatives.select("id", "n_shingles")
     members = checkpointed(met.join(rank.join(sizes, "id"), "id").select("bucket", "id", "rank", "n_shingles"))
     texts = docs.join(rank.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = checkpointed(texts.select("doc_id", "text").mapInArrow(_sets, "id long, members array<long>"))
+    sets = texts.select("doc_id", "text").mapInArrow(_sets, "id long, members array<long>")
+    # Stored by id, so that rounds move the pairs to the sets and not the sets to the pairs.
+    sets = checkpointed(sets.repartition(partitions, "id"))
     tried, left = None, members
     while True:
         centres = left.groupBy("bucket").agg(F.max(F.struct("rank", "id", "n_shingles")).alias("centre"))
-        stars, new = _stars(left, centres, tried, sets, similarity)
-        tried = new if tried is None else checkpointed(tried.union(new))
+        stars = checkpointed(_stars(left, centres))
+        new = _try(stars, tried, sets, similarity)
+        tried = new if tried is None else checkpointed(tried.union(new).coalesce(partitions))
         if new.where("similar").isEmpty():
             break
         linked = tried.where("similar").select("a", "b")
@@ -152,16 +160,17 @@ def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> Dat
     # A member may resemble only some that have left the bucket with its centre. So those without a link
     # that are not too far from a centre try others of about its rank, drawn anew in each bucket and round.
     turn = 0
-    while turn < 2 or not new.where("similar").isEmpty():
-        turn += 1
+    while turn == 0 or not new.where("similar").isEmpty():
         ends = F.explode(F.array("a", "b")).alias("id")
         alone = tried.where("close").select(ends).join(tried.where("similar").select(ends), "id", "left_anti").distinct()
-        drawn = F.struct(
-            F.floor(F.log2("rank")).alias("high"), F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "n_shingles"
-        )
-        centres = members.groupBy("bucket").agg(F.max(drawn).alias("centre"))
-        _, new = _stars(members.join(alone, "id", "left_semi"), centres, tried, sets, similarity)
-        tried = checkpointed(tried.union(new))
+        alike = F.floor(F.log2("rank")).alias("high")
+        draws = [F.xxhash64("id", "bucket", F.lit(n)).alias("draw") for n in range(turn * DRAWS, (turn + 1) * DRAWS)]
+        drawn = [F.max(F.struct(alike, draw, "id", "n_shingles")) for draw in draws]
+        centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
+        centres = centres.select("bucket", F.explode("centres").alias("centre"))
+        new = _try(_stars(members.join(alone, "id", "left_semi"), centres), tried, sets, similarity)
+        tried = checkpointed(tried.union(new).coalesce(partitions))
+        turn += 1
     return tried.where("similar").select("a", "b")
 
 

@@ -114,6 +114,13 @@ def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     )
 
 
+def _with_links(known: DataFrame | None, new: DataFrame) -> DataFrame:
+    """One row (id, linked) for each member that some tried centre was close to; ``new`` pairs update ``known`` rows."""
+    ends = new.where("close").select(F.explode(F.array("a", "b")).alias("id"), F.col("similar").alias("linked"))
+    ends = ends if known is None else known.union(ends)
+    return checkpointed(ends.groupBy("id").agg(F.max("linked").alias("linked")))
+
+
 def _is_pair() -> Column:
     return (F.least("id", "centre.id") == F.col("a")) & (F.greatest("id", "centre.id") == F.col("b"))
 
@@ -159,16 +166,16 @@ def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> Dat
         left = checkpointed(stars.join(linked, _is_pair(), "left_anti").select("bucket", "id", "rank", "n_shingles"))
     # A member may resemble only some that have left the bucket with its centre. So those without a link
     # that are not too far from a centre try others of about its rank, drawn anew in each bucket and round.
-    turn = 0
+    turn, met_close = 0, _with_links(None, tried)
     while turn == 0 or not new.where("similar").isEmpty():
-        ends = F.explode(F.array("a", "b")).alias("id")
-        alone = tried.where("close").select(ends).join(tried.where("similar").select(ends), "id", "left_anti").distinct()
         alike = F.floor(F.log2("rank")).alias("high")
         draws = [F.xxhash64("id", "bucket", F.lit(n)).alias("draw") for n in range(turn * DRAWS, (turn + 1) * DRAWS)]
         drawn = [F.max(F.struct(alike, draw, "id", "n_shingles")) for draw in draws]
         centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
         centres = centres.select("bucket", F.explode("centres").alias("centre"))
-        new = _try(_stars(members.join(alone, "id", "left_semi"), centres), tried, sets, similarity)
+        alone = members.join(met_close.where("not linked"), "id", "left_semi")
+        new = _try(_stars(alone, centres), tried, sets, similarity)
+        met_close = _with_links(met_close, new)
         tried = checkpointed(tried.union(new).coalesce(partitions))
         turn += 1
     return tried.where("similar").select("a", "b")

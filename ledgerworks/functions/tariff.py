@@ -1,10 +1,13 @@
 """The three-part processing tariff that prices each transaction.
 
-cost = base (by type) + amount band + operation surcharge; it lies in [1.5, 8].
+cost = base (by type) + amount band + operation surcharge; with the standard fees it lies in [1.5, 8].
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,25 +30,27 @@ OPERATION_FEES = {
 }
 
 
-def base_fee(type_col: Column) -> Column:
-    return F.when(type_col == "Withdrawal", F.lit(WITHDRAWAL_BASE)).otherwise(F.lit(OTHER_BASE))
+@dataclass(frozen=True)
+class Tariff:
+    """The fees of one tariff; ``amount_bands`` rise, and amounts above the last pay ``amount_top``."""
+
+    withdrawal: float = WITHDRAWAL_BASE
+    other: float = OTHER_BASE
+    amount_bands: Sequence[tuple[int, float]] = tuple(AMOUNT_BANDS)
+    amount_top: float = AMOUNT_TOP_FEE
+    operations: Mapping[str, float] = field(default_factory=lambda: dict(OPERATION_FEES))
 
 
-def amount_fee(amount_col: Column) -> Column:
-    expr = None
-    for limit, fee in AMOUNT_BANDS:
-        expr = F.when(amount_col <= limit, F.lit(fee)) if expr is None else expr.when(amount_col <= limit, F.lit(fee))
-    return expr.otherwise(F.lit(AMOUNT_TOP_FEE))
+STANDARD = Tariff()
 
 
-def operation_fee(operation_col: Column) -> Column:
-    expr = None
-    for label, fee in OPERATION_FEES.items():
-        cond = operation_col == label
-        expr = F.when(cond, F.lit(fee)) if expr is None else expr.when(cond, F.lit(fee))
-    return expr.otherwise(F.lit(0.0))
+def _first(fees: Iterable[tuple[Column, float]], otherwise: float) -> Column:
+    """The fee of the first condition that holds."""
+    return F.coalesce(*(F.when(holds, F.lit(float(fee))) for holds, fee in fees), F.lit(float(otherwise)))
 
 
-def processing_cost(type_col: Column, amount_col: Column, operation_col: Column) -> Column:
-    """Total cost; all parts are multiples of 0.5, so the double sum is exact."""
-    return base_fee(type_col) + amount_fee(amount_col) + operation_fee(operation_col)
+def processing_cost(type_col: Column, amount_col: Column, operation_col: Column, rates: Tariff = STANDARD) -> Column:
+    """Total cost; all parts of the standard tariff are multiples of 0.5, so its double sum is exact."""
+    base = _first([(type_col == "Withdrawal", rates.withdrawal)], rates.other)
+    band = _first(((amount_col <= limit, fee) for limit, fee in rates.amount_bands), rates.amount_top)
+    return base + band + _first(((operation_col == label, fee) for label, fee in rates.operations.items()), 0)

@@ -8,6 +8,9 @@ the sums exactly as repeated rows in a plain join would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,18 +48,19 @@ def account_usage(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
             (F.sum(F.col("_b") * r) / F.lit(100)).cast("double").alias("total_balance_by_acc"),
             F.sum(F.col("_v") * r).cast("bigint").alias("trxn_volume_by_acc"),
         )
-        .orderBy(F.col("account_type").asc_nulls_last())
     )
 
 
-def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
+def salary_bonus(
+    clean_txns: DataFrame, account: DataFrame, tiers: Sequence[tuple[int, str]] = BONUS_BANDS
+) -> DataFrame:
     """Yearly bonus per salary account from its transaction balances.
 
     ``avg_balance`` and ``year_blnc`` are the mean and sum of the balances of the
     account's postings in the year, rounded to cents. Salary accounts earn a
     share of ``year_blnc`` by band of ``avg_balance``; every other row gets its
     ``avg_balance`` as the bonus. A repeated account row doubles the sum but not
-    the mean.
+    the mean. ``tiers`` are (lower limit exclusive, rate as text), highest first.
     """
     # Partial sums per account-month in 64 bits, then per year in decimals.
     per_month = (
@@ -73,12 +77,10 @@ def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
     sum_cents = F.col("_s") * r
     avg_dec = (avg_cents.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
     sum_dec = (sum_cents / F.lit(100)).cast("decimal(38,2)")
-    bonus = None
-    for limit, rate in BONUS_BANDS:
+    bonus = avg_dec.cast("double")
+    for limit, rate in reversed(tiers):
         cond = (F.col("account_type") == SALARY_ACCOUNT) & (avg_dec > F.lit(limit))
-        value = (sum_dec * F.lit(rate).cast("decimal(4,2)")).cast("double")
-        bonus = F.when(cond, value) if bonus is None else bonus.when(cond, value)
-    bonus = bonus.otherwise(avg_dec.cast("double"))
+        bonus = F.when(cond, (sum_dec * F.lit(Decimal(rate))).cast("double")).otherwise(bonus)
     return joined.select(
         F.col("account_id").cast("bigint"),
         F.col("year_x").cast("bigint"),
@@ -86,7 +88,7 @@ def salary_bonus(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
         sum_dec.cast("double").alias("year_blnc"),
         "account_type",
         bonus.alias("bonus_salaried_account"),
-    ).orderBy(F.col("avg_balance").desc_nulls_last())
+    )
 
 # Reference SQL (DuckDB, over the base tables as views), in the plain join form.
 ACCOUNT_USAGE_SQL = f"""WITH {CLEAN_TXN_CTE}

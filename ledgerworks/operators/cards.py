@@ -186,24 +186,23 @@ def card_txns_per_client(
             ),
             round_ratio(F.col("_rows"), clients, 2).alias("avg_transactions_per_client"),
         )
-        .orderBy(F.col("transaction_count").desc_nulls_last())
     )
 
 
-def card_activity_summary(
-    users: DataFrame, txn_counts: DataFrame, per_client: DataFrame
-) -> DataFrame:
-    """One line per (card_type, bank) of the pair counts or the per-client report."""
-    return _fold(
-        users.select(*CARD_KEY, "card_user"),
-        txn_counts.select(*CARD_KEY, F.col("transaction_count").alias("card_txn_pairs")),
-        per_client.select(
-            *CARD_KEY,
-            "unique_clients",
-            F.col("transaction_count").alias("distinct_transactions"),
-            "avg_transactions_per_client",
-        ),
-    ).where(F.col("card_txn_pairs").isNotNull() | F.col("unique_clients").isNotNull())
+def card_activity_summary(txn_counts: DataFrame, per_client: DataFrame) -> DataFrame:
+    """One line per (card_type, bank) of the pair counts or the per-client report.
+
+    The cardholders of the user report are the unique clients of the per-client report.
+    """
+    folded = _fold(txn_counts.select(*CARD_KEY, F.col("transaction_count").alias("card_txn_pairs")), per_client)
+    return folded.where(F.col("card_txn_pairs").isNotNull() | F.col("unique_clients").isNotNull()).select(
+        *CARD_KEY,
+        F.col("unique_clients").alias("card_user"),
+        "card_txn_pairs",
+        "unique_clients",
+        F.col("transaction_count").alias("distinct_transactions"),
+        "avg_transactions_per_client",
+    )
 
 
 def approx_card_users(

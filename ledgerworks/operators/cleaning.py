@@ -9,10 +9,12 @@ rebuilding from the base tables is always safe to repeat.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.dates import shift_years
+from ledgerworks.functions.dates import SHIFT_FIRST_YEAR, SHIFT_LAST_YEAR, shift_years
 
 # Bank assigned to a posting with no bank, by the year of its shifted date.
 # 2016 and 2020 have no rule and stay NULL.
@@ -49,23 +51,21 @@ def client_age(client: DataFrame, txns: DataFrame) -> DataFrame:
     return client.withColumn("age", age)
 
 
-def shift_txn_years(txns: DataFrame) -> DataFrame:
-    """Move posting dates in 2016-2021 one year forward, once (29 Feb becomes 28 Feb)."""
-    return txns.withColumn("date", shift_years(F.col("date")))
+def shift_txn_years(
+    txns: DataFrame, first: int = SHIFT_FIRST_YEAR, last: int = SHIFT_LAST_YEAR, by: int = 1
+) -> DataFrame:
+    """Move posting dates in ``first``..``last`` forward ``by`` years, once (29 Feb becomes 28 Feb)."""
+    return txns.withColumn("date", shift_years(F.col("date"), first, last, by))
 
 
-def imputed_bank(bank: F.Column, date: F.Column) -> F.Column:
-    """``bank``, or when NULL the fixed bank of the year of ``date``."""
-    year = F.year(date)
-    fill = None
-    for y, name in BANK_BY_YEAR.items():
-        fill = F.when(year == y, F.lit(name)) if fill is None else fill.when(year == y, F.lit(name))
-    return F.coalesce(bank, fill)
+def imputed_bank(bank: F.Column, date: F.Column, by_year: Mapping[int, str] = BANK_BY_YEAR) -> F.Column:
+    """``bank``, or when NULL the bank that ``by_year`` names for the year of ``date``."""
+    return F.coalesce(bank, *(F.when(F.year(date) == year, F.lit(name)) for year, name in by_year.items()))
 
 
-def impute_missing_bank(shifted_txns: DataFrame) -> DataFrame:
+def impute_missing_bank(shifted_txns: DataFrame, by_year: Mapping[int, str] = BANK_BY_YEAR) -> DataFrame:
     """Fill NULL banks by the year of the (already shifted) date; other banks stay exactly."""
-    return shifted_txns.withColumn("bank", imputed_bank(F.col("bank"), F.col("date")))
+    return shifted_txns.withColumn("bank", imputed_bank(F.col("bank"), F.col("date"), by_year))
 
 
 def clean_transactions(txns: DataFrame) -> DataFrame:

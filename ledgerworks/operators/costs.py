@@ -9,24 +9,24 @@ from ledgerworks.functions import tariff
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 
 
-def processing_cost(clean_txns: DataFrame) -> DataFrame:
+def processing_cost(clean_txns: DataFrame, rates: tariff.Tariff = tariff.STANDARD) -> DataFrame:
     """Price every posting with the three-part tariff; one row per posting, no shuffle."""
     return clean_txns.select(
         "trans_id",
         "type",
         "operation",
         "amount",
-        tariff.processing_cost(F.col("type"), F.col("amount"), F.col("operation")).alias("processing_cost"),
+        tariff.processing_cost(F.col("type"), F.col("amount"), F.col("operation"), rates).alias("processing_cost"),
     )
 
 
-def processing_cost_summary(clean_txns: DataFrame) -> DataFrame:
+def processing_cost_summary(clean_txns: DataFrame, rates: tariff.Tariff = tariff.STANDARD) -> DataFrame:
     """Postings, total and mean cost per (bank, operation), NULL being a value.
 
-    Costs are multiples of 0.5, so their double sums are exact and independent
+    Standard costs are multiples of 0.5, so their double sums are exact and independent
     of the order of addition.
     """
-    cost = tariff.processing_cost(F.col("type"), F.col("amount"), F.col("operation"))
+    cost = tariff.processing_cost(F.col("type"), F.col("amount"), F.col("operation"), rates)
     return (
         clean_txns.groupBy("bank", "operation")
         .agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum(cost).alias("total_cost"))

@@ -54,7 +54,7 @@ def district_demographics(client_with_age: DataFrame, district: DataFrame) -> Da
         female.alias("female_client"),
         round_ratio(female * 100, male, 2).alias("female_to_male_ratio"),
         F.col("_rows").cast("bigint").alias("total_client"),
-    ).orderBy(F.col("district_id").asc_nulls_last())
+    )
 
 # Reference SQL (DuckDB, over the base tables as views).
 GENDER_DISTRIBUTION_SQL = """SELECT sum(CASE WHEN sex = 'Male' THEN 1 END) AS male_client,

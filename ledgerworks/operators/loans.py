@@ -44,12 +44,6 @@ def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -
             "loan_status",
             "loan_aggregate",
         )
-        .orderBy(
-            F.col("bank").asc_nulls_last(),
-            F.col("loan_year").asc_nulls_last(),
-            F.col("loan_month").asc_nulls_last(),
-            F.col("loan_aggregate").asc_nulls_last(),
-        )
     )
 
 # Reference SQL (DuckDB, over the base tables as views), in the plain join form.

@@ -7,7 +7,7 @@ the per-bank windows here shuffle only that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.exact import growth_pct, growth_pct_of_means, round_ratio
@@ -54,39 +54,36 @@ def mom_txn_growth(kpi: DataFrame) -> DataFrame:
     ).withColumn("mom_growth_pct", growth_pct("tot_txns", "prev_month_txn"))
 
 
-def yoy_txn_growth(kpi: DataFrame) -> DataFrame:
-    """Yearly transactions per bank and growth over the bank's previous year present."""
-    yearly = kpi.groupBy("txn_year", "bank").agg(F.sum("tot_txns").cast("bigint").alias("yearly_trxn"))
-    w = Window.partitionBy("bank").orderBy(F.col("txn_year").asc_nulls_last())
-    return (
-        yearly.withColumn("prev_year_txn", F.lag("yearly_trxn").over(w))
-        .withColumn("yoy_growth_pct", growth_pct("yearly_trxn", "prev_year_txn"))
-        .orderBy(F.col("bank").asc_nulls_last(), F.col("txn_year").asc_nulls_last())
-    )
+def _yearly(kpi: DataFrame) -> DataFrame:
+    """Per (year, bank): transactions, balances, and their growth over the bank's previous year present.
 
-
-def yoy_balance_growth(kpi: DataFrame) -> DataFrame:
-    """Yearly mean of the KPI's total balance per bank, and its growth.
-
-    The mean is of ``tot_balance`` (not ``avg_balance``), NULLs ignored. Growth is
-    computed from the exact sums (in cents) and counts, not from rounded means.
+    The mean balance is of ``tot_balance`` (not ``avg_balance``), NULLs ignored. Its
+    growth is computed from the exact sums (in cents) and counts, not from rounded means.
     """
     yearly = kpi.groupBy("txn_year", "bank").agg(
+        F.sum("tot_txns").cast("bigint").alias("yearly_trxn"),
         F.sum("tot_balance_cents").cast("decimal(38,0)").alias("_s"),
         F.count("tot_balance_cents").alias("_n"),
     )
     w = Window.partitionBy("bank").orderBy(F.col("txn_year").asc_nulls_last())
-    mean = F.col("_s").cast("double") / (F.nullif(F.col("_n"), F.lit(0)) * 100).cast("double")
+
+    def mean(total: str, count: str) -> Column:
+        return F.col(total).cast("double") / (F.nullif(F.col(count), F.lit(0)) * 100).cast("double")
+
     return (
-        yearly.withColumn("_ps", F.lag("_s").over(w))
-        .withColumn("_pn", F.lag("_n").over(w))
+        yearly.withColumns({
+            "prev_year_txn": F.lag("yearly_trxn").over(w),
+            "_ps": F.lag("_s").over(w),
+            "_pn": F.lag("_n").over(w),
+        })
         .select(
             "txn_year",
             "bank",
-            mean.alias("yearly_balance"),
-            (F.col("_ps").cast("double") / (F.nullif(F.col("_pn"), F.lit(0)) * 100).cast("double")).alias(
-                "prev_year_avg_balance"
-            ),
+            "yearly_trxn",
+            "prev_year_txn",
+            growth_pct("yearly_trxn", "prev_year_txn").alias("yoy_growth_pct"),
+            mean("_s", "_n").alias("yearly_balance"),
+            mean("_ps", "_pn").alias("prev_year_avg_balance"),
             growth_pct_of_means(F.col("_s"), F.col("_n"), F.col("_ps"), F.col("_pn")).alias(
                 "yoy_avg_balance_growth_pct"
             ),
@@ -95,40 +92,25 @@ def yoy_balance_growth(kpi: DataFrame) -> DataFrame:
     )
 
 
-def bank_yearly_trends(txn_growth: DataFrame, balance_growth: DataFrame) -> DataFrame:
-    """One yearly line per bank with transaction and balance growth side by side.
+def yoy_txn_growth(kpi: DataFrame) -> DataFrame:
+    """Yearly transactions per bank and growth over the bank's previous year present."""
+    return _yearly(kpi).select("txn_year", "bank", "yearly_trxn", "prev_year_txn", "yoy_growth_pct")
 
-    Both inputs have one row per (year, bank), NULL bank included. They are
-    stacked and folded by key instead of joined, so a NULL bank matches itself.
-    """
-    left = txn_growth.select(
-        "txn_year", "bank", "yearly_trxn", "yoy_growth_pct",
-        F.lit(None).cast("double").alias("yearly_balance"),
-        F.lit(None).cast("double").alias("yoy_avg_balance_growth_pct"),
-        F.lit(True).alias("_in_txn"),
-    )
-    right = balance_growth.select(
-        "txn_year", "bank",
-        F.lit(None).cast("bigint").alias("yearly_trxn"),
-        F.lit(None).cast("double").alias("yoy_growth_pct"),
-        "yearly_balance", "yoy_avg_balance_growth_pct",
-        F.lit(False).alias("_in_txn"),
+
+def yoy_balance_growth(kpi: DataFrame) -> DataFrame:
+    """Yearly mean of the KPI's total balance per bank, and its growth."""
+    return _yearly(kpi).select(
+        "txn_year", "bank", "yearly_balance", "prev_year_avg_balance", "yoy_avg_balance_growth_pct"
     )
-    return (
-        left.unionByName(right)
-        .groupBy("txn_year", "bank")
-        .agg(
-            F.max("yearly_trxn").alias("yearly_trxn"),
-            F.max("yoy_growth_pct").alias("yoy_growth_pct"),
-            F.max("yearly_balance").alias("yearly_balance"),
-            F.max("yoy_avg_balance_growth_pct").alias("yoy_avg_balance_growth_pct"),
-            F.bool_or("_in_txn").alias("_in_txn"),
-        )
-        .where(F.col("_in_txn"))
-        .drop("_in_txn")
-        .orderBy(F.col("bank").asc_nulls_last(), F.col("txn_year").asc_nulls_last())
+
+
+def bank_yearly_trends(kpi: DataFrame) -> DataFrame:
+    """One yearly line per bank with transaction and balance growth side by side."""
+    return _yearly(kpi).select(
+        "txn_year", "bank", "yearly_trxn", "yoy_growth_pct", "yearly_balance", "yoy_avg_balance_growth_pct"
     )
 
+
 # Reference SQL (DuckDB, over the base tables as views).
 _KPI = f"WITH {CLEAN_TXN_CTE}, {BANKING_KPI_CTE}"
 

@@ -88,8 +88,7 @@ def yoy_balance_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bank_yearly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction and balance growth per bank and year, side by side."""
-    kpi = _kpi_exact(spark, tables_dir)
-    return trends.bank_yearly_trends(trends.yoy_txn_growth(kpi), trends.yoy_balance_growth(kpi))
+    return trends.bank_yearly_trends(_kpi_exact(spark, tables_dir))
 
 
 # Accounts
@@ -187,7 +186,6 @@ def card_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One card report line per card type and bank."""
     txns, disposition, card, client = _card_inputs(spark, tables_dir)
     return cards.card_activity_summary(
-        cards.card_users(txns, disposition, card, client),
         cards.card_txn_counts(txns, disposition, card),
         cards.card_txns_per_client(txns, disposition, card, client),
     )

@@ -9,6 +9,8 @@ the matching base table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,9 @@ def prepare_district(lines: DataFrame, prefix: str = "raw/district/") -> DataFra
     )
 
 
-def recode_card_tier(raw_type: Column) -> Column:
-    """One case-sensitive recoding step; unknown values pass unchanged."""
-    expr = None
-    for raw, name in CARD_TIERS.items():
-        expr = F.when(raw_type == raw, F.lit(name)) if expr is None else expr.when(raw_type == raw, F.lit(name))
-    return expr.otherwise(raw_type)
+def recode(value: Column, names: Mapping[str, str]) -> Column:
+    """One case-sensitive recoding step; values without a new name pass unchanged."""
+    return F.coalesce(*(F.when(value == raw, F.lit(name)) for raw, name in names.items()), value)
 
 
 def prepare_card(lines: DataFrame, prefix: str = "raw/card/", years: int = CARD_YEARS_SHIFT) -> DataFrame:
@@ -94,25 +93,27 @@ def prepare_card(lines: DataFrame, prefix: str = "raw/card/", years: int = CARD_
     return fields.select(
         whole_number(F.col("card_id")).alias("card_id"),
         whole_number(F.col("disp_id")).alias("disp_id"),
-        recode_card_tier(F.col("type")).alias("type"),
+        recode(F.col("type"), CARD_TIERS).alias("type"),
         F.add_months(compact_date_19xx(F.col("issued")), 12 * years).alias("issued"),
     )
 
 
-def prepare_loan(lines: DataFrame, prefix: str = "raw/loan/") -> DataFrame:
-    """Raw loan export to the loan schema; dates are not shifted, statuses not recoded.
+def prepare_loan(
+    lines: DataFrame, prefix: str = "raw/loan/", years: int = 0, status_map: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Raw loan export to the loan schema: dates moved ``years`` on, statuses renamed by ``status_map``.
 
-    Payments written as ``8033.00`` are rounded half away from zero.
+    By default both stay as they are. Payments written as ``8033.00`` are rounded half away from zero.
     """
     fields = split_fields(latest_versions(under_prefix(lines, prefix)), LOAN.column_names, sep=";")
     return fields.select(
         whole_number(F.col("loan_id")).alias("loan_id"),
         whole_number(F.col("account_id")).alias("account_id"),
-        compact_date_19xx(F.col("date")).alias("date"),
+        F.add_months(compact_date_19xx(F.col("date")), 12 * years).alias("date"),
         whole_number(F.col("amount")).alias("amount"),
         whole_number(F.col("duration")).alias("duration"),
         whole_number(F.col("payments")).alias("payments"),
-        F.col("status"),
+        recode(F.col("status"), status_map or {}).alias("status"),
     )
 
 

@@ -6,11 +6,12 @@ its range is cut into bins and each bin keeps its smallest hash. An empty bin
 copies the first filled bin in a random order of its own (optimal
 densification). Documents that agree in all bins of a band meet in a bucket.
 
-Documents with equal sets are represented by one. In a bucket only star-shaped
-candidate pairs are made, from each member to the member that meets most others,
-so their number grows with the members and not with the pairs. They are
-confirmed on the full sets. Members that are not similar to the centre form a
-new star around another centre, until a round finds no further link.
+Documents with equal sets are represented by one. All pairs that meet in a small
+bucket are compared on their full sets. Larger buckets with common members are
+joined into groups, and in a group everyone is compared with everyone: it is cut
+into blocks, and each task compares the sets of two blocks by matrix products. So
+no similar pair that shares a bucket is missed, and a large group is spread over
+many tasks. The work in a group grows with the square of its size.
 
 Defined results: texts that are null or have no words have an empty set and are
 linked with nothing. Repeated rows share a component.
@@ -18,11 +19,12 @@ linked with nothing. Repeated rows share a component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.components import connected_components
@@ -32,8 +34,12 @@ from ledgerworks.llm.wordhash import mix, sequence, windows, word_runs
 SHINGLE = 5
 BANDS, ROWS = 42, 3
 BINS = BANDS * ROWS
-#: Centres that members without a link try in each bucket and round.
-DRAWS = 4
+#: Pairs are listed one by one in buckets of at most so many members.
+SMALL = 8
+#: A block of a group holds about so many sets and so many shingles at most.
+BLOCK_SETS, BLOCK_SHINGLES = 400, 1_000_000
+#: Shingles in one matrix product.
+WIDTH = 4096
 
 _seeded = np.random.default_rng(20)
 #: For each bin, all bins in an order of its own.
@@ -94,91 +100,90 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["id", "members"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) with whether their full sets are similar enough, and whether at least half as far from it.
-
-    One minus the similarity is a distance. So whoever is more than twice the allowed distance away
-    from a centre resembles none of those that are linked with this centre.
-    """
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("members").alias("of_a"))
     other = sets.select(F.col("id").alias("b"), F.col("members").alias("of_b"))
-    percent = round(100 * similarity)
     shared = F.size(F.array_intersect("of_a", "of_b"))
     compared = pairs.join(one, "a").join(other, "b")
     compared = compared.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("all"))
-    return compared.select(
-        "a",
-        "b",
-        (100 * F.col("shared") >= percent * F.col("all")).alias("similar"),
-        (100 * F.col("shared") >= (2 * percent - 100) * F.col("all")).alias("close"),
-    )
-
-
-def _with_links(known: DataFrame | None, new: DataFrame) -> DataFrame:
-    """One row (id, linked) for each member that some tried centre was close to; ``new`` pairs update ``known`` rows."""
-    ends = new.where("close").select(F.explode(F.array("a", "b")).alias("id"), F.col("similar").alias("linked"))
-    ends = ends if known is None else known.union(ends)
-    return checkpointed(ends.groupBy("id").agg(F.max("linked").alias("linked")))
-
-
-def _is_pair() -> Column:
-    return (F.least("id", "centre.id") == F.col("a")) & (F.greatest("id", "centre.id") == F.col("b"))
-
-
-def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Members with the centres of their buckets."""
-    stars = members.join(centres, "bucket").where("id <> centre.id")
-    return stars.select("bucket", "id", "rank", "n_shingles", F.struct("centre.id", "centre.n_shingles").alias("centre"))
-
+    return compared.where(100 * F.col("shared") >= round(100 * similarity) * F.col("all")).select("a", "b")
+
+
+def shared_counts(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many members each two sets share, but 0 for a set with itself; ``members`` holds the sets one after another."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(members, kind="stable")
+    ordered = members[order]
+    again = ordered[1:] == ordered[:-1]
+    common = np.concatenate((again, [False])) | np.concatenate(([False], again))
+    owner, ordered = owner[order][common], ordered[common]
+    column = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])))[: len(ordered)]
+    counts = np.zeros((len(sizes), len(sizes)), np.float32)  # exact up to 2 ** 24
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
+        a, b = np.searchsorted(column, (first, first + WIDTH))
+        held = np.zeros((len(sizes), int(column[b - 1]) - first + 1), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        counts += held @ held.T
+    np.fill_diagonal(counts, 0)
+    return counts.astype(np.int64)
+
+
+def _linked(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares all sets of a table; links (a, b) join each set to the first one that it is connected with."""
+    percent = round(100 * similarity)
 
-def _try(stars: DataFrame, tried: DataFrame | None, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of members and centres that are new, compared."""
-    near = F.least("n_shingles", "centre.n_shingles") >= similarity * F.greatest("n_shingles", "centre.n_shingles")
-    pairs = stars.where(near).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-    pairs = pairs.distinct()
-    if tried is not None:
-        pairs = pairs.join(tried, ["a", "b"], "left_anti")
-    return checkpointed(_compared(pairs, sets, similarity))
+    def link(table: pa.Table) -> pa.Table:
+        ids, members = table["id"].to_numpy(), table["members"].combine_chunks()
+        sizes = pc.list_value_length(members).to_numpy()
+        shared = shared_counts(members.flatten().to_numpy(), sizes)
+        similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        first, before = np.arange(len(ids)), None
+        while before is None or (first != before).any():
+            before = first
+            first = np.minimum(first, np.where(similar, first, len(ids)).min(axis=1))
+            first = first[first]
+        moved = first != np.arange(len(ids))
+        return pa.table({"a": ids[first[moved]], "b": ids[moved]})
+
+    return link
+
+
+def _links_in_groups(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links within groups (id, n_shingles, group). Every two blocks of a group meet in one table."""
+    n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    sized = groups.join(groups.groupBy("group").agg(n_blocks.cast("int").alias("blocks")), "group")
+    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("block")) | (F.col("blocks") == 1))
+    placed = sized.withColumn("block", block).select("id", "group", "block", F.explode(others).alias("other"))
+    placed = placed.select("id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tables = placed.join(sets, "id").groupBy("group", "low", "high")
+    return tables.applyInArrow(_linked(similarity), "a long, b long")
 
 
 def links(docs: DataFrame, representatives: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed links (a, b) between representatives (id, n_shingles, bands), enough to connect what is similar."""
+    """Links (a, b) between representatives (id, n_shingles, bands) that connect all similar ones that share a bucket."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = representatives.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").count().where("count > 1")
+    placed = representatives.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("count"), F.min("id").alias("first")).where("count > 1")
     met = checkpointed(placed.join(shared, "bucket"))
-    rank = met.groupBy("id").agg(F.sum("count").alias("rank"))
-    sizes = representatives.select("id", "n_shingles")
-    members = checkpointed(met.join(rank.join(sizes, "id"), "id").select("bucket", "id", "rank", "n_shingles"))
-    texts = docs.join(rank.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    large = met.where(F.col("count") > SMALL)
+    joined = connected_components(large.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    joined = joined.select("id", F.col("component").alias("group"))
+    groups = checkpointed(large.select("id", "n_shingles").distinct().join(joined, "id"))
+
+    small = met.where(F.col("count") <= SMALL).join(joined, "id", "left").select("bucket", "id", "n_shingles", "group")
+    one, other = small.alias("one"), small.alias("other")
+    near = F.least("one.n_shingles", "other.n_shingles") >= similarity * F.greatest("one.n_shingles", "other.n_shingles")
+    apart = F.coalesce(F.col("one.group") != F.col("other.group"), F.lit(True))
+    same = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.id") < F.col("other.id"))
+    pairs = one.join(other, same & near & apart).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
+
+    texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = texts.select("doc_id", "text").mapInArrow(_sets, "id long, members array<long>")
-    # Stored by id, so that rounds move the pairs to the sets and not the sets to the pairs.
+    # Stored by id, so that the pairs move to the sets and not the sets to the pairs.
     sets = checkpointed(sets.repartition(partitions, "id"))
-    tried, left = None, members
-    while True:
-        centres = left.groupBy("bucket").agg(F.max(F.struct("rank", "id", "n_shingles")).alias("centre"))
-        stars = checkpointed(_stars(left, centres))
-        new = _try(stars, tried, sets, similarity)
-        tried = new if tried is None else checkpointed(tried.union(new).coalesce(partitions))
-        if new.where("similar").isEmpty():
-            break
-        linked = tried.where("similar").select("a", "b")
-        left = checkpointed(stars.join(linked, _is_pair(), "left_anti").select("bucket", "id", "rank", "n_shingles"))
-    # A member may resemble only some that have left the bucket with its centre. So those without a link
-    # that are not too far from a centre try others of about its rank, drawn anew in each bucket and round.
-    turn, met_close = 0, _with_links(None, tried)
-    while turn == 0 or not new.where("similar").isEmpty():
-        alike = F.floor(F.log2("rank")).alias("high")
-        draws = [F.xxhash64("id", "bucket", F.lit(n)).alias("draw") for n in range(turn * DRAWS, (turn + 1) * DRAWS)]
-        drawn = [F.max(F.struct(alike, draw, "id", "n_shingles")) for draw in draws]
-        centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("centres"))
-        centres = centres.select("bucket", F.explode("centres").alias("centre"))
-        alone = members.join(met_close.where("not linked"), "id", "left_semi")
-        new = _try(_stars(alone, centres), tried, sets, similarity)
-        met_close = _with_links(met_close, new)
-        tried = checkpointed(tried.union(new).coalesce(partitions))
-        turn += 1
-    return tried.where("similar").select("a", "b")
+    return _similar_pairs(pairs, sets, similarity).union(_links_in_groups(groups, sets, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import tempfile
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -73,6 +74,34 @@ def test_near_duplicates_equal_exact_components(docs):
     assert component[2] == component[3] == 1
 
 
+def _edited_pages(chains: int, length: int) -> dict[int, str]:
+    """Pages on one template, most of them just too different; each page of a chain keeps five of the 16 edits before it."""
+    rng, template, pages = random.Random(7), _prose(11, 800).split(), []
+    for chain in range(chains):
+        edits = {}
+        for step in range(length):
+            edits = dict(rng.sample(sorted(edits.items()), 5)) if edits else {}
+            free = [place for place in range(5, 800, 10) if place not in edits]
+            edits |= {place: f"edit{chain}x{step}x{place}" for place in rng.sample(free, 16 - len(edits))}
+            pages.append(" ".join(edits.get(place, word) for place, word in enumerate(template)))
+    rng.shuffle(pages)
+    return dict(enumerate(pages, 1))
+
+
+@pytest.mark.parametrize(("chains", "length"), [(300, 2)])
+def test_links_in_a_large_group_equal_exact_components(spark, chains, length):
+    pages = _edited_pages(chains, length)
+    sets = {i: {hash(tuple(w[a : a + 5])) for a in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in pages.items())}
+    component = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if 100 * (n := len(sets[a] & sets[b])) >= 75 * (len(sets[a]) + len(sets[b]) - n) and component[a] != component[b]:
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = {i: new if c == old else c for i, c in component.items()}
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(pages.items()), "doc_id LONG, text STRING"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+    assert chains / 2 < len(set(component.values())) < len(pages)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     words = {i: re.findall(WORD, t or "") for i, t in _texts().items()}
     count = Counter(tuple(w[a : a + 35]) for w in words.values() for a in range(len(w) - 34))

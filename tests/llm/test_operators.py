@@ -88,7 +88,7 @@ def _edited_pages(chains: int, length: int) -> dict[int, str]:
     return dict(enumerate(pages, 1))
 
 
-@pytest.mark.parametrize(("chains", "length"), [(300, 2)])
+@pytest.mark.parametrize(("chains", "length"), [(300, 2), (150, 4)])
 def test_links_in_a_large_group_equal_exact_components(spark, chains, length):
     pages = _edited_pages(chains, length)
     sets = {i: {hash(tuple(w[a : a + 5])) for a in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in pages.items())}

@@ -1,7 +1,7 @@
 """Line-first cleaning: drop the lines that are not prose, then the documents that lose too much.
 
 Every line is judged on its own, by its punctuation, by marks of navigation and
-by boilerplate phrases. Lines that fail are removed. A document is rejected if
+by boilerplate phrases that make up much of it. Lines that fail are removed. A document is rejected if
 too little of its text is left, or if it is very short or mostly repeats itself.
 All of it is built-in column expressions, so a document is cleaned where it is
 read and nothing is shuffled.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ class LineRules:
     max_separators_per_word: float = 0.25
     max_symbols_per_word: float = 0.5
     max_exclamations_per_word: float = 0.5
+    max_boilerplate_share: float = 0.1
     max_lost_share: float = 0.5
     min_words: int = 50
     max_repeated_share: float = 0.5
@@ -66,7 +67,9 @@ def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
         | (per_word(SEPARATORS) > rules.max_separators_per_word)
         | (per_word(SYMBOLS) > rules.max_symbols_per_word)
     )
-    return (line.endswith(".") | line.rlike(SENTENCE_MARKS)) & ~(line.rlike(COUNTED_MARKS) & overloaded) & ~_has_boilerplate(line)
+    return (line.endswith(".") | line.rlike(SENTENCE_MARKS)) & ~(line.rlike(COUNTED_MARKS) & overloaded) & ~(
+        _has_boilerplate(line) & (_boilerplate_words(line) > rules.max_boilerplate_share * n)
+    )
 
 
 def _has_boilerplate(text: Column) -> Column:
@@ -74,6 +77,11 @@ def _has_boilerplate(text: Column) -> Column:
     return reduce(or_, (folded.contains(phrase) for phrase in BOILERPLATE))
 
 
+def _boilerplate_words(text: Column) -> Column:
+    folded = F.lower(text)
+    return reduce(add, (F.regexp_count(folded, F.lit(phrase)) * len(phrase.split()) for phrase in BOILERPLATE))
+
+
 def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 

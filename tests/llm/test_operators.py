@@ -136,6 +136,13 @@ def test_quality_measures_and_verdict(docs):
     assert got[15].n_dup_lines == 19
 
 
+def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
+    long_line, footer = f"{_prose(21, 300)} See the privacy policy or click here. {_prose(22, 300)}", "Privacy policy and terms of use."
+    docs = spark.createDataFrame([(1, long_line), (2, f"{long_line}\n{footer}")], "doc_id LONG, text STRING")
+    got = {r.doc_id: r for r in quality.judge(docs).collect()}
+    assert got[1].kept and got[2].kept and got[1].clean_text == got[2].clean_text == long_line
+
+
 def test_personal_data_patterns_and_respelled_data(spark):
     text = "é a.b@x.org, 1.2.3.4 256.1.1.1 or 4111 1111 1111 1111 and +1 (202) 555-0143."
     assert [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)] == [

@@ -4,9 +4,9 @@ Fixed patterns with checks (address parts, Luhn digits, length) find what is
 written in the usual form. A character tagger, trained on spans that the patterns
 label in a bounded sample of documents and on respelled copies of them, adds what
 is written otherwise, such as phone numbers without a plus sign. It reads
-overlapping windows around digits and at signs; the label scores of all windows
-over a character are averaged and each stretch is decoded as a whole. Text
-without such characters cannot hold a span of these kinds and is not tagged.
+overlapping windows around digits and at signs, also those spelled "[at]", "(at)"
+or "at" before a dotted name; the label scores of all windows over a character are
+averaged and each stretch is decoded as a whole. Text without these is not tagged.
 
 Defined results: null and empty texts have no spans. If the sample has no
 personal data, only the patterns are used. Repeated rows have equal results.
@@ -35,6 +35,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _TRIGGER = re.compile(r"[0-9@]")
+#: At signs in words, with the domain after them.
+_SPELLED_AT = r"(?:[\[(]at[\])]\s?|\sat\s(?=[A-Za-z0-9-]+\.[A-Za-z0-9]))[A-Za-z0-9.-]*"
+_TAGGER_TRIGGER = re.compile(rf"[0-9@]|{_SPELLED_AT}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,6 +78,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 WINDOW, STEP, MARGIN = 64, 32, 24
+#: The longest local part of an e-mail address.
+LOCAL_PART = 64
 #: Character classes: each of these has its own; then lower and upper case letters, digits, and the rest.
 _OWN = "@.-_+()[] \n:/,adot"
 _N_CLASSES = len(_OWN) + 5
@@ -101,7 +106,7 @@ def _respelled(kind: str, found: str, rng: random.Random) -> str:
 
 
 def _training_windows(texts: list[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around digits and at signs with a label per character: 0, or 1 + the kind."""
+    """Windows around digits and at signs, also spelled ones, with a label per character: 0, or 1 + the kind."""
     rng, chars, labels = random.Random(seed), [], []
     for text in texts:
         spans = sorted(pattern_spans(text), key=lambda s: s[1:])
@@ -117,7 +122,7 @@ def _training_windows(texts: list[str], seed: int) -> tuple[np.ndarray, np.ndarr
             whole = "".join(pieces) + text[upto:]
             truth += [0] * (len(whole) - len(truth))
             classes, last = _classes(whole), -WINDOW
-            for m in _TRIGGER.finditer(whole):
+            for m in _TAGGER_TRIGGER.finditer(whole):
                 start = min(max(0, m.start() - rng.randrange(8, WINDOW - 8)), len(whole) - WINDOW)
                 if start >= 0 and m.start() >= last + STEP // 2:
                     chars.append(classes[start : start + WINDOW])
@@ -143,10 +148,11 @@ def fit(docs: DataFrame, sample: int = 400, seed: int = 0, doc_id: str = "doc_id
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Stretches of text within reach of a digit or at sign."""
+    """Stretches of text within reach of a digit or at sign, also a spelled one."""
     joined: list[list[int]] = []
-    for m in _TRIGGER.finditer(text):
-        start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+    for m in _TAGGER_TRIGGER.finditer(text):
+        before = MARGIN if len(m[0]) == 1 else LOCAL_PART
+        start, end = max(0, m.start() - before), min(len(text), m.end() + MARGIN)
         if joined and start <= joined[-1][1]:
             joined[-1][1] = end
         else:

@@ -158,6 +158,19 @@ def test_personal_data_patterns_and_respelled_data(spark):
     assert not found[2].by_pattern and not found[3].by_tagger
 
 
+def test_addresses_with_spelled_at_signs_are_found(spark):
+    """All names and addresses are made up."""
+    rng = random.Random(1)
+    name = lambda: "".join(rng.choices("abcdefghijklmnoprstuvwyz", k=rng.randrange(4, 9)))
+    rows = [(i, f"{_prose(i, 20)} {name()}.{name()}@{name()}.{rng.choice(['com', 'org'])} {_prose(i + 500, 20)}") for i in range(200)]
+    learned = personal_data.fit(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    shown = ["jane.miller [at] example.com", "jane.miller(at)example.org", "jane.miller at example.com"]
+    odd = [(i, f"{_prose(901, 20)} {address} {_prose(902, 20)}") for i, address in enumerate(shown)]
+    found = personal_data.find_personal_data(spark.createDataFrame(odd, "doc_id LONG, text STRING"), learned).collect()
+    got = {r.doc_id: [(s.kind, odd[r.doc_id][1][s.start : s.end]) for s in r.by_tagger] for r in found}
+    assert got == {i: [("email", address)] for i, address in enumerate(shown)}
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(3)
     make = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))

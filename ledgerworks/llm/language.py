@@ -130,8 +130,10 @@ def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
     best = int(scores.sum(axis=0).argmax())
     gain = np.zeros((len(scores) + 1, scores.shape[1]))
     np.cumsum(scores - scores[:, best : best + 1], axis=0, out=gain[1:])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
-        return np.full(len(scores), best)  # no stretch in another language would make up for a change
+    ends = gain.max() + (gain[-1] - gain).max()
+    if ends <= penalty and (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
+        # No stretch in another language makes up for a change, nor do the first and the last together.
+        return np.full(len(scores), best)
     value, came = scores[0].tolist(), []
     for row in scores[1:].tolist():
         top = max(value)

@@ -184,6 +184,11 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert got[5].lang_pred in model.languages and all(0 <= r.score <= 1 for r in got)
 
 
+def test_two_languages_that_pay_for_one_change_together():
+    first, second = [0.0, -10.0, -1.6], [-10.0, 0.0, -1.6]
+    assert language.label_words(np.array([first] * 5 + [second] * 5), penalty=12).tolist() == [0] * 5 + [1] * 5
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     placed = spark.range(4000).select(
         F.col("id"), sharding.place(F.col("id"), sharding.layout(40)).alias("shard"),

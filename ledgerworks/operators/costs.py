@@ -35,7 +35,7 @@ def processing_cost_summary(clean_txns: DataFrame, rates: tariff.Tariff = tariff
 
 # Reference SQL (DuckDB, over the base tables as views).
 PROCESSING_COST_CTE = """priced AS (
-    SELECT trans_id, type, operation, amount, bank,
+    SELECT trans_id, type, operation, amount, bank, account_id, date,
            CASE WHEN type = 'Withdrawal' THEN 3 ELSE 2 END
            + CASE WHEN amount <= 1000 THEN 0.5 WHEN amount <= 10000 THEN 1
                   WHEN amount <= 50000 THEN 2 ELSE 3 END

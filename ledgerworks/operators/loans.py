@@ -1,5 +1,5 @@
-"""Loans: the portfolio per bank, loan month, account type and status, and a
-per-status summary that counts each loan once."""
+"""Loans: the portfolio per bank, loan month, account type and status, a summary per
+status, and the portfolio per segment of the clients who own the accounts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.exact import round_ratio
 from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.balances import account_types
-from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
+from ledgerworks.operators.cleaning import CLEAN_TXN_CTE, CLIENT_AGE_CTE
 
 
 def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -> DataFrame:
@@ -95,3 +95,50 @@ LOAN_STATUS_SUMMARY_SQL = f"""SELECT status AS loan_status, year(date) AS loan_y
        {exact_ratio_sql('sum(amount)', 'count(amount)', 2)} AS avg_amount,
        count(*) FILTER (WHERE amount <> duration * payments) AS inconsistent_loans
 FROM bank_loan GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+
+# Segments of the clients who own the loan's account.
+
+SEGMENT = ["region", "sex", "age_group"]
+
+
+def client_segments(client: DataFrame, district: DataFrame) -> DataFrame:
+    """(client_id, region, sex, age_group) of clients with ``age``; differing rows of a client give several."""
+    regions = district.select(F.col("district_code").alias("district_id"), "region").distinct()
+    return (
+        client.join(regions, "district_id", "left")
+        .select("client_id", "region", "sex", (F.col("age") - F.pmod("age", F.lit(10))).alias("age_group"))
+        .distinct()
+    )
+
+
+def loan_client_segments(loan: DataFrame, disposition: DataFrame, client: DataFrame, district: DataFrame) -> DataFrame:
+    """Loans and their amount per region, sex and ten-year age group of their owners, and loan status.
+
+    A loan counts once in each different segment among its owners, and once in the
+    segment that is NULL throughout if it has no owner. Repeated loan rows count
+    once. ``client`` must have the column ``age``.
+
+    Loans are added up per account and status before they meet the segments.
+    """
+    owners = disposition.where(F.col("type") == "Owner").select("client_id", "account_id").distinct()
+    segments = owners.join(client_segments(client, district), "client_id").select("account_id", *SEGMENT).distinct()
+    per_account = loan.distinct().groupBy("account_id", F.col("status").alias("loan_status")).agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("total_amount")
+    )
+    return (
+        per_account.join(segments, "account_id", "left")
+        .groupBy(*SEGMENT, "loan_status")
+        .agg(F.sum("loans").cast("bigint").alias("loans"), F.sum("total_amount").cast("bigint").alias("total_amount"))
+    )
+
+
+LOAN_CLIENT_SEGMENTS_SQL = f"""WITH {CLIENT_AGE_CTE},
+l AS (SELECT row_number() OVER () AS loan_row, * FROM (SELECT DISTINCT * FROM bank_loan)),
+owned AS (
+    SELECT DISTINCT l.loan_row, r.region, c.sex, CAST(floor(c.age / 10) * 10 AS BIGINT) AS age_group
+    FROM l JOIN bank_disposition d ON d.account_id = l.account_id AND d.type = 'Owner'
+    JOIN client_aged c ON c.client_id = d.client_id
+    LEFT JOIN bank_district r ON r.district_code = c.district_id)
+SELECT region, sex, age_group, status AS loan_status, count(*) AS loans, CAST(sum(amount) AS BIGINT) AS total_amount
+FROM l LEFT JOIN owned USING (loan_row) GROUP BY 1, 2, 3, 4"""

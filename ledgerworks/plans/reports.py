@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, payment_orders, trends
+from ledgerworks.operators import (
+    accounts,
+    balances,
+    cards,
+    cleaning,
+    clients,
+    costs,
+    demographics,
+    loans,
+    payment_orders,
+    rule_changes,
+    trends,
+)
 from ledgerworks.plans.storage import marts_dir, materialize
 from ledgerworks.sources.tables import read_table
 
@@ -31,6 +43,10 @@ def _kpi_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.banking_kpi_exact(txns, balances.month_end_balances(txns), _t(spark, tables_dir, "bank_account"))
 
 
+def _aged_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.client_age(_t(spark, tables_dir, "bank_client"), _t(spark, tables_dir, "bank_txn"))
+
+
 # Demographics
 
 
@@ -41,8 +57,7 @@ def gender_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-district age, sex split and client totals; stored as a mart."""
-    clients = cleaning.client_age(_t(spark, tables_dir, "bank_client"), _t(spark, tables_dir, "bank_txn"))
-    df = demographics.district_demographics(clients, _t(spark, tables_dir, "bank_district"))
+    df = demographics.district_demographics(_aged_clients(spark, tables_dir), _t(spark, tables_dir, "bank_district"))
     return _store(spark, tables_dir, "district_demographics", df).orderBy(F.col("district_id").asc_nulls_last())
 
 
@@ -106,6 +121,39 @@ def salary_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, tables_dir, "salary_bonus", df).orderBy(F.col("avg_balance").desc_nulls_last())
 
 
+def account_activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts per year, district, type and activity segment, from the stored lines of each account."""
+    activity = accounts.account_activity(_clean_txns(spark, tables_dir), _t(spark, tables_dir, "bank_account"))
+    return accounts.account_activity_segments(_store(spark, tables_dir, "account_activity", activity))
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    tables_dir: str,
+    current: rule_changes.Rules = rule_changes.CURRENT,
+    proposed: rule_changes.Rules = rule_changes.PROPOSED,
+) -> DataFrame:
+    """Yearly processing cost and salary bonus under today's rules and under proposed ones."""
+    account = _t(spark, tables_dir, "bank_account")
+    return rule_changes.rule_change_impact(_clean_txns(spark, tables_dir), account, current, proposed)
+
+
+# Clients
+
+
+def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per client across accounts, cards, loans, standing orders and postings."""
+    others = ("bank_disposition", "bank_card", "bank_loan", "bank_payment_order")
+    return clients.client_profile(
+        _aged_clients(spark, tables_dir), *(_t(spark, tables_dir, n) for n in others), _clean_txns(spark, tables_dir)
+    )
+
+
+def high_cost_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients with many high-cost postings in a year, and what electronic transfers would save."""
+    return clients.high_cost_clients(_clean_txns(spark, tables_dir), _t(spark, tables_dir, "bank_disposition"))
+
+
 # Costs
 
 
@@ -140,6 +188,16 @@ def loan_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loans.loan_status_summary(_t(spark, tables_dir, "bank_loan"))
 
 
+def loan_client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and amounts per region, sex and age group of the owners, each loan once per segment."""
+    return loans.loan_client_segments(
+        _t(spark, tables_dir, "bank_loan"),
+        _t(spark, tables_dir, "bank_disposition"),
+        _aged_clients(spark, tables_dir),
+        _t(spark, tables_dir, "bank_district"),
+    )
+
+
 # Payment orders
 
 

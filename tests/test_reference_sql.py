@@ -14,12 +14,14 @@ from ledgerworks.operators import (
     balances,
     cards,
     cleaning,
+    clients,
     costs,
     demographics,
     landing_audits,
     loans,
     payment_orders,
     profiling,
+    rule_changes,
     trends,
 )
 from ledgerworks.plans import cleaning as cleaning_jobs
@@ -66,6 +68,11 @@ CASES = {
     "loan_portfolio": (report_jobs.loan_portfolio, loans.LOAN_PORTFOLIO_SQL),
     "loan_status_summary": (report_jobs.loan_status_summary, loans.LOAN_STATUS_SUMMARY_SQL),
     "payment_order_summary": (report_jobs.payment_order_summary, payment_orders.PAYMENT_ORDER_SUMMARY_SQL),
+    "loan_client_segments": (report_jobs.loan_client_segments, loans.LOAN_CLIENT_SEGMENTS_SQL),
+    "account_activity_segments": (report_jobs.account_activity_segments, accounts.ACCOUNT_ACTIVITY_SEGMENTS_SQL),
+    "client_profile": (report_jobs.client_profile, clients.CLIENT_PROFILE_SQL),
+    "high_cost_clients": (report_jobs.high_cost_clients, clients.HIGH_COST_CLIENTS_SQL),
+    "rule_change_impact": (report_jobs.rule_change_impact, rule_changes.RULE_CHANGE_IMPACT_SQL),
     "card_users": (report_jobs.card_users, cards.CARD_USERS_SQL),
     "card_client_activity": (report_jobs.card_client_activity, cards.CARD_CLIENT_ACTIVITY_SQL),
     "card_txn_counts": (report_jobs.card_txn_counts, cards.CARD_TXN_COUNTS_SQL),

@@ -15,6 +15,7 @@ from ledgerworks.operators import (
     cards,
     cleaning,
     clients,
+    consistency,
     costs,
     demographics,
     landing_audits,
@@ -25,6 +26,7 @@ from ledgerworks.operators import (
     trends,
 )
 from ledgerworks.plans import cleaning as cleaning_jobs
+from ledgerworks.plans import consistency as consistency_jobs
 from ledgerworks.plans import landing as landing_jobs
 from ledgerworks.plans import marts as mart_jobs
 from ledgerworks.plans import streams as stream_jobs
@@ -51,6 +53,7 @@ CASES = {
     "primary_key_audit": (profiling_jobs.primary_key_audit, audits.PRIMARY_KEY_AUDIT_SQL),
     "foreign_key_audit": (profiling_jobs.foreign_key_audit, audits.FOREIGN_KEY_AUDIT_SQL),
     "data_quality_summary": (profiling_jobs.data_quality_summary, audits.DATA_QUALITY_SUMMARY_SQL),
+    "consistent_base_tables": (consistency_jobs.consistent_base_tables, consistency.CONSISTENT_BASE_TABLES_SQL),
     "kpi_grain_check": (profiling_jobs.kpi_grain_check, balances.KPI_GRAIN_CHECK_SQL),
     "gender_distribution": (report_jobs.gender_distribution, demographics.GENDER_DISTRIBUTION_SQL),
     "district_demographics": (report_jobs.district_demographics, demographics.DISTRICT_DEMOGRAPHICS_SQL),

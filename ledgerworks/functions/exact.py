@@ -71,8 +71,3 @@ def cents(amount: Column | str) -> Column:
     cents without per-row decimal arithmetic.
     """
     return F.round(_col(amount).cast("double") * 100).cast("bigint")
-
-
-def from_cents(c: Column | str) -> Column:
-    """Whole cents back to a double amount (exact for sums below 2^53 cents)."""
-    return (_col(c).cast("decimal(38,0)") / F.lit(100)).cast("double")

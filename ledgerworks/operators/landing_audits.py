@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.sql_text import conformed_lines_sql, latest_lines_sql
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.landing import (
-    conform_split,
     landing_errors,
     latest_versions,
     split_landing,
@@ -17,18 +16,6 @@ from ledgerworks.sources.landing import (
 )
 
 
-def conformed_by_table(lines: DataFrame) -> dict[str, DataFrame]:
-    """Each base table's landed data lines (latest version per path), conformed.
-
-    The landed lines are scanned once: versions are picked and every line is
-    parsed into positional text fields in one pass, and each table's rows are a
-    projection of that. Callers that write several outputs keep the split
-    lines (see :mod:`ledgerworks.sources.loader`).
-    """
-    split = split_landing(latest_versions(under_landing(lines)))
-    return {name: conform_split(split, spec) for name, spec in BASE_TABLES.items()}
-
-
 def landing_quarantine_report(lines: DataFrame) -> DataFrame:
     """Failing data lines per target table and failed field (``field_count`` for a wrong
     number of fields). A line failing two fields counts under both.
@@ -47,6 +34,17 @@ def landing_quarantine_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_rejects(lines: DataFrame) -> DataFrame:
+    """Every failing data line as delivered, with its target table, file, number and failed fields.
+
+    ``error_fields`` lists the failed columns in column order, or is ``field_count``.
+    """
+    split = split_landing(latest_versions(under_landing(lines)))
+    # Exploding a list without NULLs keeps the failing lines; a filter would copy the large expression.
+    errors = F.explode(F.array_compact(F.array(landing_errors(split))))
+    return split.select("table_name", "file_path", "line_no", "line", errors.alias("error_fields"))
+
+
 def landing_manifest(lines: DataFrame) -> DataFrame:
     """Every landed file as the store holds it now: table, arrival, data rows, bytes.
 
@@ -248,3 +246,9 @@ LANDING_QUARANTINE_REPORT_SQL = (
     + ") GROUP BY 1, 2"
 )
 
+LANDING_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, file_path, line_no, line, error_fields "
+    f"FROM ({conformed_lines_sql(t, latest_lines_sql(t.landing_prefix))}) "
+    f"JOIN {latest_lines_sql(t.landing_prefix)} USING (file_path, line_no) WHERE error_fields IS NOT NULL"
+    for t in BASE_TABLES.values()
+)

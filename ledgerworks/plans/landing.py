@@ -43,6 +43,11 @@ def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return landing_audits.landing_quarantine_report(_lines(spark, tables_dir))
 
 
+def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected landed line with its text and the reason."""
+    return landing_audits.landing_rejects(_lines(spark, tables_dir))
+
+
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file with its table, latest arrival, data rows and bytes."""
     return landing_audits.landing_manifest(_lines(spark, tables_dir))

@@ -17,7 +17,7 @@ from ledgerworks.plans.storage import new_run_dir
 from ledgerworks.schemas import BASE_TABLES, TRANSACTIONS
 from ledgerworks.sources.loader import load_counts
 from ledgerworks.sources.tables import read_table, read_table_stream
-from ledgerworks.streaming import ingest, kpi_state, marts
+from ledgerworks.streaming import corrections, ingest, kpi_state, marts
 
 KPI_COLUMNS = [
     "txn_year", "txn_month", "bank", "account_type", "tot_account", "tot_txns", "deposit_count",
@@ -59,6 +59,17 @@ def landing_backfill(
     return load_counts(spark, out)
 
 
+def landing_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed files by streams, then replace the rows of files that were delivered again.
+
+    One row per such file: rows removed, added and quarantined.
+    """
+    run = new_run_dir(spark, "landing-corrections")
+    out, state = f"{run}/tables", f"{run}/state"
+    ingest.ingest_streams(spark, _lines_stream(spark, tables_dir), out, state)
+    return corrections.apply_corrections(spark, read_table(spark, tables_dir, "landing_lines"), out, state)
+
+
 def stream_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings cleaned as they arrive and appended to the cleaned table."""
     run = new_run_dir(spark, "clean-stream")
@@ -113,6 +124,25 @@ _CUTOFF = DEFAULT_BACKFILL_CUTOFF.isoformat(sep=" ")
 LANDING_STREAM_INGEST_SQL = load_counts_sql(BASE_TABLES.values(), first_lines_sql)
 
 
+def _corrections_sql(table) -> str:
+    first, latest = (
+        f"(SELECT file_path, count(*) FILTER (WHERE error_fields IS NULL) AS good, "
+        f"count(*) FILTER (WHERE error_fields IS NOT NULL) AS bad "
+        f"FROM ({conformed_lines_sql(table, lines(table.landing_prefix))}) GROUP BY 1)"
+        for lines in (first_lines_sql, latest_lines_sql)
+    )
+    return (
+        f"SELECT v.file_path, '{table.name}' AS table_name, COALESCE(f.good, 0) AS removed_rows, "
+        f"COALESCE(l.good, 0) AS added_rows, COALESCE(l.bad, 0) AS quarantined_rows "
+        f"FROM (SELECT file_path FROM landing_lines WHERE starts_with(file_path, '{table.landing_prefix}') "
+        f"GROUP BY 1 HAVING count(DISTINCT arrived_at) > 1) v "
+        f"LEFT JOIN {first} f USING (file_path) LEFT JOIN {latest} l USING (file_path)"
+    )
+
+
+LANDING_CORRECTIONS_SQL = " UNION ALL ".join(map(_corrections_sql, BASE_TABLES.values()))
+
+
 def _backfilled_lines_sql(prefix: str) -> str:
     late_latest = latest_lines_sql(prefix)
     return (

@@ -208,9 +208,6 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 # Landing prefixes and the base table each one feeds.
 LANDING_PREFIXES: dict[str, str] = {t.landing_prefix: t.name for t in BASE_TABLES.values()}
 
-# Raw exports that need converting before they can land.
-RAW_PREFIXES = {"raw/card/": "bank_card", "raw/loan/": "bank_loan", "raw/district/": "bank_district"}
-
 
 def table(name: str) -> Table:
     return BASE_TABLES[name]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.schemas import BASE_TABLES, LANDING_PREFIXES, Table
+from ledgerworks.sources.text_files import read_lines
 
 LINE_COLUMNS = ["file_path", "arrived_at", "line_no", "line"]
 
@@ -31,28 +32,20 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"  # an optional fraction is rounded aw
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# A double-quoted CSV field, where a doubled quote stands for one quote.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# Quoted text. A field with doubled quotes is a row of these, so removing them all leaves what is not quoted.
+_QUOTED = r'"[^"]*"'
 
-
-# Versions
+# Most fields that Spark's CSV parser takes from a line.
+PARSER_FIELDS = 20480
 
 
-def _pick_versions(lines: DataFrame, pick) -> DataFrame:
-    chosen = lines.groupBy(F.col("file_path").alias("_p")).agg(pick("arrived_at").alias("_t"))
-    return lines.join(
-        chosen, (F.col("file_path") == F.col("_p")) & (F.col("arrived_at") == F.col("_t")), "left_semi"
-    )
+# Versions
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Lines of the latest arrival of each path: the files as the store holds them now."""
-    return _pick_versions(lines, F.max)
-
-
-def first_versions(lines: DataFrame) -> DataFrame:
-    """Lines of the first arrival of each path: what a path-keyed file stream loads."""
-    return _pick_versions(lines, F.min)
+    chosen = lines.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    return lines.join(chosen, ["file_path", "arrived_at"], "left_semi").select(*lines.columns)
 
 
 def under_prefix(lines: DataFrame, prefix: str) -> DataFrame:
@@ -87,10 +80,25 @@ def null_if_spelled_null(field: Column) -> Column:
 
 def field_count(line: Column, sep: str = ",") -> Column:
     """Number of CSV fields on a line: separators outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(line, _QUOTED, "")
     return F.size(F.split(unquoted, _regex_escape(sep), -1))
 
 
+def _first_fields(line: Column, n: int, sep: str) -> Column:
+    """The first ``n`` fields of a line that has more fields than the CSV parser takes; other lines as they are.
+
+    Quoted separators are blanked out to find where the n-th field ends. A malformed
+    line may still have too many after that, and is cut at the parser's limit.
+    """
+    pieces = F.transform(
+        F.split(line, '"', -1), lambda piece, i: F.when(i % 2 == 1, F.translate(piece, sep, " ")).otherwise(piece)
+    )
+    end = F.length(F.substring_index(F.array_join(pieces, '"'), sep, n))
+    cut = F.substring_index(F.substring(line, F.lit(1), end), sep, PARSER_FIELDS)
+    separators = F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))
+    return F.when((F.length(line) >= PARSER_FIELDS) & (separators >= PARSER_FIELDS), cut).otherwise(line)
+
+
 def _regex_escape(ch: str) -> str:
     return "\\" + ch if ch in r".^$|?*+()[]{}\\" else ch
 
@@ -110,7 +118,7 @@ def split_fields(lines: DataFrame, names: list[str], sep: str = ",") -> DataFram
         "arrived_at",
         F.col("line_no").cast("bigint").alias("line_no"),
         "line",
-        F.from_csv(F.col("line"), schema, options).alias("_r"),
+        F.from_csv(_first_fields(F.col("line"), len(names), sep), schema, options).alias("_r"),
         field_count(F.col("line"), sep).alias("_fields"),
     )
     return parsed.select(
@@ -242,8 +250,9 @@ def conform_lines(lines: DataFrame, table: Table, keep: list[str] | None = None)
     return conform(split_fields(lines, table.column_names), table, keep)
 
 
-def good_rows(conformed: DataFrame, table: Table) -> DataFrame:
-    return conformed.where(F.col("error_fields").isNull()).select(*table.column_names)
+def good_rows(conformed: DataFrame, table: Table, keep: list[str] | None = None) -> DataFrame:
+    """Typed rows without errors, with the ``keep`` columns (none by default) after them."""
+    return conformed.where(F.col("error_fields").isNull()).select(*table.column_names, *(keep or []))
 
 
 def bad_lines(conformed: DataFrame, table_name: str) -> DataFrame:
@@ -257,33 +266,11 @@ def bad_lines(conformed: DataFrame, table_name: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read landing-format CSV files with an explicit all-text schema and conform them.
+    """Read landing-format CSV files and conform them, as landed lines are.
 
-    Spark's CSV reader skips each file's header. A line with the wrong number of
-    fields lands in the corrupt-record column and is flagged ``field_count``.
-    Line numbers are not known to the file reader and are NULL.
+    Every data line keeps its file, line number and text, so a rejected one can be traced.
     """
-    text_schema = table.text_struct.add("_corrupt", "string")
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-    )
-    fields = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("_corrupt").alias("line"),
-        F.when(F.col("_corrupt").isNull(), F.lit(len(table.columns))).otherwise(F.lit(-1)).alias("_fields"),
-        *[null_if_spelled_null(F.col(c)).alias(c) for c in table.column_names],
-    )
-    return conform(fields, table, ["file_path", "line_no", "line"])
+    return conform_lines(read_lines(spark, path), table, ["file_path", "line_no", "line"])
 
 
 def write_landing_csv(df: DataFrame, path: str) -> None:

@@ -3,9 +3,8 @@ Hadoop-compatible folder), in batch or as file streams.
 
 ``root`` holds one folder per table prefix (``landing/trnx/`` and so on, or the
 prefixes without ``landing/`` when ``root`` is the landing folder itself).
-Files are read with an explicit all-text schema, the header of each file is
-skipped, fields are taken by position and conformed as the landed-lines path
-does. The file stream's checkpoint remembers loaded paths, so a rerun loads
+Files are read as lines with their numbers and conformed as landed lines are: the
+header of each file is skipped and fields are taken by position. The file stream's checkpoint remembers loaded paths, so a rerun loads
 nothing twice, a new file loads once and a file rewritten under a loaded path
 is ignored.
 """
@@ -19,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks.schemas import BASE_TABLES, Table
-from ledgerworks.sources.landing import bad_lines, conform, good_rows, null_if_spelled_null
-from ledgerworks.sources.loader import QUARANTINE
+from ledgerworks.sources.landing import bad_lines, conform_lines, read_csv_files, split_fields
 from ledgerworks.sources.tables import MAX_FILE_AGE, is_directory
-from ledgerworks.streaming.batches import stream_batch_key, write_batch
+from ledgerworks.sources.text_files import number_lines, raw_lines, read_lines
+from ledgerworks.streaming.batches import stream_batch_key
+from ledgerworks.streaming.ingest import write_loaded_batch
+
+REJECT_SCHEMA = "table_name STRING, file_path STRING, line_no BIGINT, line STRING, error_fields STRING"
 
 
 def prefix_path(root: str, table: Table) -> str:
@@ -35,51 +37,25 @@ def prefix_path(root: str, table: Table) -> str:
     return f"{base}/{prefix}"
 
 
-def _csv_options(reader, sep: str = ","):
-    return (
-        reader.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("columnNameOfCorruptRecord", "_corrupt")
-    )
-
-
 def read_raw_export(spark: SparkSession, path: str, names: list[str], sep: str = ";") -> DataFrame:
     """Read raw export files as text: header skipped, fields named by position.
 
     Card and loan exports use semicolons and double-quoted strings; the
     district export uses commas.
     """
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    return _csv_options(spark.read.schema(schema), sep).csv(path).select(
-        *[null_if_spelled_null(F.col(n)).alias(n) for n in names]
-    )
+    return split_fields(read_lines(spark, path), names, sep).select(*names)
 
 
-def _conform_file_rows(raw: DataFrame, table: Table) -> DataFrame:
-    fields = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("_corrupt").alias("line"),
-        F.when(F.col("_corrupt").isNull(), F.lit(len(table.columns))).otherwise(F.lit(-1)).alias("_fields"),
-        *[null_if_spelled_null(F.col(c)).alias(c) for c in table.column_names],
-    )
-    return conform(fields, table, ["file_path", "line_no", "line"])
+def load_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Conformed lines of every table whose landing folder exists under ``root``."""
+    paths = {name: prefix_path(root, spec) for name, spec in BASE_TABLES.items()}
+    return {n: read_csv_files(spark, path, BASE_TABLES[n]) for n, path in paths.items() if is_directory(spark, path)}
 
 
-def load_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Conformed rows of every table whose landing folder exists under ``root``."""
-    out = {}
-    for name, spec in BASE_TABLES.items():
-        path = prefix_path(root, spec)
-        if is_directory(spark, path):
-            raw = _csv_options(spark.read.schema(spec.text_struct.add("_corrupt", "string"))).csv(path)
-            out[name] = _conform_file_rows(raw, spec)
-    return out
+def landing_file_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Table, file, line number, text and failed fields of every rejected line of the files under ``root``."""
+    rejects = [bad_lines(lines, name) for name, lines in load_landing(spark, root).items()]
+    return reduce(DataFrame.unionByName, rejects, spark.createDataFrame([], REJECT_SCHEMA))
 
 
 def landing_file_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -120,21 +96,13 @@ def stream_landing_files(
     otherwise it keeps running on ``processing_time`` triggers. Both share the
     checkpoint, so they must not run at the same time.
     """
-    raw = (
-        _csv_options(spark.readStream.schema(table.text_struct.add("_corrupt", "string")))
-        .option("maxFileAge", MAX_FILE_AGE)
-        .csv(prefix_path(root, table))
-    )
-    conformed = _conform_file_rows(raw, table)
+    raw = raw_lines(spark.readStream.option("maxFileAge", MAX_FILE_AGE), prefix_path(root, table))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = stream_batch_key(batch_id)
-        write_batch(good_rows(batch, table), f"{out_dir}/{table.name}.parquet", key)
-        write_batch(
-            bad_lines(batch, table.name).drop("table_name"), f"{out_dir}/{QUARANTINE}/table_name={table.name}", key
-        )
+        lines = conform_lines(number_lines(batch), table, ["file_path", "line_no", "line"])
+        write_loaded_batch(lines, table, out_dir, stream_batch_key(batch_id))
 
-    writer = conformed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = raw.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerworks.schemas import BASE_TABLES, Table
 from ledgerworks.sources.landing import bad_lines, conform_lines, good_rows, under_prefix
 from ledgerworks.sources.loader import QUARANTINE
+from ledgerworks.sources.tables import table_path
 from ledgerworks.streaming.batches import STREAM_PREFIX, read_batches, run_until_caught_up, stream_batch_key, write_batch
 
 REGISTRY_SCHEMA = "file_path STRING, arrived_at TIMESTAMP_NTZ"
@@ -53,6 +54,19 @@ def new_versions(lines: DataFrame, registry: str, batch_key: str, pick: str = "f
     return chosen.unionByName(versions.join(begun, ["file_path", "arrived_at"], "left_semi"))
 
 
+def quarantine_path(out_dir: str, table: str) -> str:
+    return f"{out_dir}/{QUARANTINE}/table_name={table}"
+
+
+def write_loaded_batch(conformed: DataFrame, table: Table, out_dir: str, batch_key: str) -> None:
+    """Add good lines to the base table and the others to the quarantine, in a folder of this batch.
+
+    Rows keep the path of their file, so that a corrected file can replace them.
+    """
+    write_batch(good_rows(conformed, table, ["file_path"]), table_path(out_dir, table.name), batch_key)
+    write_batch(bad_lines(conformed, table.name).drop("table_name"), quarantine_path(out_dir, table.name), batch_key)
+
+
 def load_new_paths(
     lines: DataFrame, table: Table, out_dir: str, state_dir: str, batch_key: str, pick: str = "first"
 ) -> None:
@@ -64,13 +78,7 @@ def load_new_paths(
     """
     chosen = new_versions(lines, registry_path(state_dir, table.name), batch_key, pick)
     accepted = lines.join(chosen, ["file_path", "arrived_at"], "left_semi")
-    conformed = conform_lines(accepted, table, ["file_path", "line_no", "line"])
-    write_batch(good_rows(conformed, table), f"{out_dir}/{table.name}.parquet", batch_key)
-    write_batch(
-        bad_lines(conformed, table.name).drop("table_name"),
-        f"{out_dir}/{QUARANTINE}/table_name={table.name}",
-        batch_key,
-    )
+    write_loaded_batch(conform_lines(accepted, table, ["file_path", "line_no", "line"]), table, out_dir, batch_key)
     run = F.lit(batch_key.rpartition("-")[2])
     write_batch(chosen.withColumn("run", run), registry_path(state_dir, table.name), batch_key)
 

@@ -90,6 +90,8 @@ CASES = {
     "read_landing_csv_text": (landing_jobs.read_landing_csv_text, landing_jobs.READ_LANDING_CSV_TEXT_SQL),
     "conform_transaction_lines": (landing_jobs.conform_transaction_lines, landing_jobs.CONFORM_TRANSACTION_LINES_SQL),
     "landing_quarantine_report": (landing_jobs.landing_quarantine_report, landing_audits.LANDING_QUARANTINE_REPORT_SQL),
+    "landing_rejects": (landing_jobs.landing_rejects, landing_audits.LANDING_REJECTS_SQL),
+    "landing_corrections": (stream_jobs.landing_corrections, stream_jobs.LANDING_CORRECTIONS_SQL),
     "landing_batch_load": (landing_jobs.landing_batch_load, loader.LANDING_BATCH_LOAD_SQL),
     "landing_stream_ingest": (stream_jobs.landing_stream_ingest, stream_jobs.LANDING_STREAM_INGEST_SQL),
     "landing_backfill": (stream_jobs.landing_backfill, stream_jobs.LANDING_BACKFILL_SQL),

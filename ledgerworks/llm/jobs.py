@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +10,20 @@ from pyspark.sql import functions as F
 
 from ledgerworks.llm import (
     decontamination,
+    exact_dedup,
     language,
     mixing,
     near_dedup,
     passage_dedup,
     personal_data,
+    phrases,
     quality,
     sharding,
     token_files,
+    vector_codes,
     warc,
 )
-from ledgerworks.llm.scratch import new_dir
+from ledgerworks.llm.scratch import checkpointed, new_dir
 from ledgerworks.sources.tables import read_table
 
 
@@ -122,3 +126,31 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     predicted = language.identify(docs, language.fit(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))
+
+
+def encode_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, the error per label, and a digest of the codebooks."""
+    table = read_table(spark, tables_dir, "embeddings")
+    vectors = checkpointed(vector_codes.usable(table))
+    columns = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+    books = vector_codes.fit(vectors)
+    if books is None:
+        return spark.createDataFrame([], columns)
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    labels = table.select("vec_id", "label")
+    encoded = checkpointed(vector_codes.encode(vectors, books).join(labels, "vec_id"))
+    per_label = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and which one stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))[0]

@@ -3,7 +3,7 @@
 Phrases are counted level by level. A phrase of k words can only be frequent if
 both phrases of k - 1 words inside it are, so each level needs just the frequent
 phrases of the one before. They are held in double-array tries over word numbers:
-from state s, word w leads to state base[s] + w if that slot names s as its
+from state s, symbol w leads to state base[s] + w if that slot names s as its
 parent. Tasks advance the states of all positions of a text together, one word at
 a time, and count the positions from which two overlapping phrases are accepted;
 Spark adds up the counts of all tasks.
@@ -153,52 +153,79 @@ def number_texts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 class Trie:
-    """A double-array trie of equally long phrases of word numbers."""
+    """A double-array trie of equally long phrases of word numbers.
 
-    def __init__(self, base: np.ndarray, parent: np.ndarray):
-        self.base, self.parent = base, parent
+    A word number is taken as two digits to the base ``digits``, so that even a state
+    with many following words needs only a short stretch of the arrays.
+    """
+
+    def __init__(self, base: np.ndarray, parent: np.ndarray, digits: int):
+        self.base, self.parent, self.digits = base, parent, digits
 
     @classmethod
     def build(cls, phrases: np.ndarray) -> tuple[Trie, np.ndarray]:
         """The trie of the sorted rows of ``phrases``, and the state that accepts each row."""
-        words = int(phrases.max()) + 1
-        base, parent = np.zeros(2 * words, np.int64), np.full(2 * words, -1, np.int64)
-        states, free = np.zeros(len(phrases), np.int64), 1
-        for level in range(phrases.shape[1]):
-            fresh = np.ones(len(phrases), bool)
-            fresh[1:] = (states[1:] != states[:-1]) | (phrases[1:, level] != phrases[:-1, level])
-            firsts = np.flatnonzero(fresh)
-            starts = np.flatnonzero(np.diff(states[firsts], prepend=-1))
-            reached = np.zeros(len(firsts), np.int64)
-            for a, b in zip(starts, [*starts[1:], len(firsts)], strict=True):
-                state, children = int(states[firsts[a]]), phrases[firsts[a:b], level]
-                while free < len(parent) and parent[free] >= 0:
-                    free += 1
-                at = max(free - int(children[0]), 0) if level else 0
-                while True:
-                    if at + words >= len(parent):
-                        parent = np.concatenate([parent, np.full(len(parent), -1, np.int64)])
-                        base = np.concatenate([base, np.zeros(len(base), np.int64)])
-                    if (parent[at + children] < 0).all():
-                        break
-                    at += 1
-                base[state], parent[at + children], reached[a:b] = at, state, at + children
-            states = reached[np.cumsum(fresh) - 1]
-        return cls(base, parent), states
-
-    def advance(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Where each state goes with its word, -1 where nowhere."""
-        to = self.base[states] + words
-        return np.where((states >= 0) & (words > 0) & (self.parent[to] == states), to, -1)
+        digits = int(phrases.max() ** 0.5) + 1
+        symbols = np.stack([phrases // digits, phrases % digits], axis=2).reshape(len(phrases), -1).astype(np.int64) + 1
+        differs = np.ones(symbols.shape, bool)
+        differs[1:] = np.logical_or.accumulate(symbols[1:] != symbols[:-1], axis=1)
+        # Sparse enough that most states soon find a place.
+        size = 4 * (digits + int(differs.sum()))
+        trie = cls(np.zeros(size, np.int64), np.full(size, -1, np.int64), digits)
+        states = np.zeros(len(phrases), np.int64)
+        for level in range(symbols.shape[1]):
+            firsts = np.flatnonzero(differs[:, level])
+            reached = trie._add(states[firsts], symbols[firsts, level])
+            states = reached[np.cumsum(differs[:, level]) - 1]
+        return trie, states
+
+    def _add(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Give each state its following symbols (states in runs); returns the slots they take."""
+        starts = np.flatnonzero(np.diff(states, prepend=-1))
+        sizes = np.diff(starts, append=len(states))
+        draw = np.random.default_rng(len(states))
+        for run in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+            following = symbols[starts[run] : starts[run] + sizes[run]]
+            at = self._place(following, draw)
+            self.base[states[starts[run]]] = at
+            self.parent[at + following] = states[starts[run]]
+        lone = starts[sizes == 1]
+        lowest = self.digits + 1
+        free = lowest + np.flatnonzero(self.parent[lowest:-1] < 0)[: len(lone)]
+        self.base[states[lone]] = free - symbols[lone]
+        self.parent[free] = states[lone]
+        return self.base[states] + symbols
+
+    def _place(self, symbols: np.ndarray, draw: np.random.Generator) -> int:
+        """A base from which the slots of all ``symbols`` are free; the arrays grow if none is found soon."""
+        width = self.digits + 1
+        for _ in range(8):
+            at = draw.integers(1, len(self.parent) - width, 256)
+            for symbol in symbols:
+                at = at[self.parent[at + symbol] < 0]
+                if not len(at):
+                    break
+            else:
+                return int(at[0])
+        end = len(self.parent) - 1
+        self.parent = np.append(self.parent, np.full(16 * width, -1, np.int64))
+        self.base = np.append(self.base, np.zeros(16 * width, np.int64))
+        return end
+
+    def advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where each state goes with its symbol, -1 where nowhere."""
+        to = self.base[states] + symbols
+        return np.where((states >= 0) & (self.parent[to] == states), to, -1)
 
     def accept(self, ids: np.ndarray, length: int) -> np.ndarray:
         """For every position the state that accepts the ``length`` words from there on, -1 if none does."""
         states = np.zeros(len(ids), np.int64)
-        known = ids < len(self.parent) // 2  # beyond lie words that no phrase has
+        known = np.where((ids > 0) & (ids < self.digits**2), ids, -1)
+        high = np.append(np.where(known > 0, known // self.digits + 1, 0), np.zeros(length, np.int64))
+        low = np.append(np.where(known > 0, known % self.digits + 1, 0), np.zeros(length, np.int64))
         for level in range(length):
-            word = np.zeros(len(ids), np.int64)
-            word[: len(ids) - level] = np.where(known, ids, 0)[level:]
-            states = self.advance(states, word)
+            for digit in (high, low):
+                states = self.advance(states, digit[level : level + len(ids)])
         return states
 
 
@@ -206,13 +233,19 @@ def _store_trie(path: str, rows: pa.Table) -> pa.RecordBatch:
     length = rows.num_columns - 1
     phrases = np.stack([rows.column(f"w{i}").to_numpy() for i in range(length)], axis=1)
     trie, states = Trie.build(phrases)
-    _write_table(path, pa.table({"base": trie.base, "parent": trie.parent}))
+    table = pa.table({"base": trie.base, "parent": trie.parent})
+    _write_table(path, table.replace_schema_metadata({"digits": str(trie.digits)}))
     names = [f"w{i}" for i in range(length)]
     return pa.record_batch(
         [pa.array([path] * len(states)), pa.array(states), *(pa.array(c) for c in phrases.T)], names=["path", "state", *names]
     )
 
 
+def _read_trie(path: str) -> Trie:
+    table = _read_table(path)
+    return Trie(table.column("base").to_numpy(), table.column("parent").to_numpy(), int(table.schema.metadata[b"digits"]))
+
+
 def count_longer(texts: DataFrame, tries: list[str], length: int) -> DataFrame:
     """Occurrences of phrases one word longer than those in ``tries``: path, state (of the first words), last, n.
 
@@ -225,8 +258,7 @@ def count_longer(texts: DataFrame, tries: list[str], length: int) -> DataFrame:
             ids = np.append(batch.column(0).flatten().to_numpy(), 0).astype(np.int64)
             for path in tries:
                 if path not in loaded:
-                    table = _read_table(path)
-                    loaded = {path: Trie(table.column("base").to_numpy(), table.column("parent").to_numpy())}
+                    loaded = {path: _read_trie(path)}
                 states = loaded[path].accept(ids, length)
                 last = np.zeros(len(ids), np.int64)
                 last[: len(ids) - length] = ids[length:]

@@ -154,38 +154,38 @@ def card_txns_per_client(
     the distinct transaction count.
     """
     holdings = card_holdings(disposition, card, client)
-    by_type = _holders_by_type(holdings)
-    banks = _account_banks(clean_txns)
-    rows = (
-        banks.join(by_type, F.col("account_id") == F.col("_ha"), "inner")
-        .groupBy(*CARD_KEY)
-        .agg(F.sum(F.col("_n").cast("decimal(38,0)") * F.col("_hr")).alias("_rows"))
-    )
     single, shared = split_ids_by_owner(clean_txns)
-    types = by_type.select("_ha", "card_type")
+    types = _holders_by_type(holdings).select("_ha", "card_type")
     single_counts = (
         single.join(types, F.col("account_id") == F.col("_ha"), "inner")
         .groupBy(*CARD_KEY)
-        .agg(F.sum("single_ids").alias("_single"))
+        .agg(F.sum("single_ids").alias("_ids"))
     )
     shared_counts = (
         shared.join(types, F.col("account_id") == F.col("_ha"), "inner")
         .select(*CARD_KEY, "trans_id")
         .distinct()
         .groupBy(*CARD_KEY)
-        .agg(F.count(F.lit(1)).alias("_shared"))
+        .agg(F.count(F.lit(1)).alias("_ids"))
     )
-    folded = _fold(rows, _distinct_clients(clean_txns, holdings), single_counts, shared_counts)
+    return per_client_report(_account_banks(clean_txns), single_counts.unionByName(shared_counts), holdings)
+
+
+def per_client_report(account_banks: DataFrame, id_counts: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The report from postings ``_n`` per (account_id, bank) and distinct transactions ``_ids``,
+    which add up per card type and bank."""
+    rows = (
+        account_banks.join(_holders_by_type(holdings), F.col("account_id") == F.col("_ha"), "inner")
+        .groupBy(*CARD_KEY)
+        .agg(F.sum(F.col("_n").cast("decimal(38,0)") * F.col("_hr")).alias("_rows"))
+    )
+    ids = id_counts.groupBy(*CARD_KEY).agg(F.sum("_ids").alias("_ids"))
     clients = F.col("_clients").cast("bigint")
-    return (
-        folded.select(
-            *CARD_KEY,
-            clients.alias("unique_clients"),
-            (F.coalesce("_single", F.lit(0)) + F.coalesce("_shared", F.lit(0))).cast("bigint").alias(
-                "transaction_count"
-            ),
-            round_ratio(F.col("_rows"), clients, 2).alias("avg_transactions_per_client"),
-        )
+    return _fold(rows, _distinct_clients(account_banks, holdings), ids).select(
+        *CARD_KEY,
+        clients.alias("unique_clients"),
+        F.coalesce("_ids", F.lit(0)).cast("bigint").alias("transaction_count"),
+        round_ratio(F.col("_rows"), clients, 2).alias("avg_transactions_per_client"),
     )
 
 

@@ -17,7 +17,7 @@ from ledgerworks.plans.storage import new_run_dir
 from ledgerworks.schemas import BASE_TABLES, TRANSACTIONS
 from ledgerworks.sources.loader import load_counts
 from ledgerworks.sources.tables import read_table, read_table_stream
-from ledgerworks.streaming import corrections, ingest, kpi_state, marts
+from ledgerworks.streaming import card_report, corrections, ingest, kpi_state, marts
 
 KPI_COLUMNS = [
     "txn_year", "txn_month", "bank", "account_type", "tot_account", "tot_txns", "deposit_count",
@@ -106,6 +106,18 @@ def stream_banking_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(kpi).select(*KPI_COLUMNS)
 
 
+def stream_card_txns_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card transactions per client, kept current batch by batch as postings arrive."""
+    run = new_run_dir(spark, "card-stream")
+    static = (read_table(spark, tables_dir, n) for n in ("bank_disposition", "bank_card", "bank_client"))
+    _await(
+        card_report.start_card_report_stream(
+            read_table_stream(spark, tables_dir, "bank_txn"), *static, f"{run}/report", f"{run}/checkpoint"
+        )
+    )
+    return spark.read.parquet(f"{run}/report")
+
+
 def stream_landed_txn_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed transaction lines conformed, cleaned and priced as files arrive."""
     run = new_run_dir(spark, "landed-costs")

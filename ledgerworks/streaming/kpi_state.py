@@ -118,6 +118,7 @@ def start_banking_kpi_stream(
         key = stream_batch_key(batch_id)
         banks_state.drop_superseded(spark)
         months_state.drop_superseded(spark)
+        batch = batch.persist()  # read by every write below, state look-ups included
 
         rows = batch.where(F.col("_kind") == "row").drop("_kind")
         new_ids = batch.where(F.col("_kind") == "new_id").select("trans_id", "bank", "account_id")
@@ -188,6 +189,7 @@ def start_banking_kpi_stream(
         )
         kpi = balances.kpi_from_account_parts(per_bank, months, shared_now, account).drop("tot_balance_cents")
         kpi.write.mode("overwrite").parquet(kpi_path)
+        batch.unpersist()
 
     return (
         kpi_stream_input(txn_stream)

@@ -86,6 +86,7 @@ CASES = {
     "kpi_marts_build": (mart_jobs.kpi_marts_build, mart_jobs.KPI_MARTS_BUILD_SQL),
     "stream_clean_transactions": (stream_jobs.stream_clean_transactions, cleaning.IMPUTE_MISSING_BANK_SQL),
     "stream_month_end_balances": (stream_jobs.stream_month_end_balances, balances.MONTH_END_BALANCES_SQL),
+    "stream_card_txns_per_client": (stream_jobs.stream_card_txns_per_client, cards.CARD_TXNS_PER_CLIENT_SQL),
     "stream_banking_kpi": (stream_jobs.stream_banking_kpi, balances.BANKING_KPI_SQL),
     "read_landing_csv_text": (landing_jobs.read_landing_csv_text, landing_jobs.READ_LANDING_CSV_TEXT_SQL),
     "conform_transaction_lines": (landing_jobs.conform_transaction_lines, landing_jobs.CONFORM_TRANSACTION_LINES_SQL),

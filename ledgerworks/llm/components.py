@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.scratch import checkpointed
@@ -11,15 +11,22 @@ from ledgerworks.llm.scratch import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a and b); the component is its smallest id.
 
-    Each round every vertex moves to its smallest neighbour and the links follow,
-    which at least halves a component that is not yet one vertex, so the rounds
-    grow with the logarithm of the largest component. Only links are shuffled.
+    Each round every vertex moves to the neighbour, or stays itself, that comes first
+    in an order drawn for the round, and the links follow. Whatever the ids, a
+    fixed share of the vertices is expected to go each time, also in a long chain, so
+    the rounds grow with the logarithm of the largest component. Only links are shuffled.
     """
     links = checkpointed(links.select("a", "b").where("a <> b").distinct())
-    place = None
+    place, number = None, 0
+
+    def drawn(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(number), column).alias("draw"), F.col(column).alias("id"))
+
     while not links.isEmpty():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = checkpointed(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")))
+        first = F.least(F.min(drawn("b")), drawn("a"))
+        moves = checkpointed(both.groupBy("a").agg(first.alias("first")).select("a", F.col("first.id").alias("to")))
+        number += 1
         links = checkpointed(
             links.join(moves, "a")
             .select("b", F.col("to").alias("from"))
@@ -34,4 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             later = moves.select(F.col("a").alias("component"), "to")
             place = place.join(later, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
         place = checkpointed(place)
-    return place if place is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    if place is None:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    smallest = place.groupBy("component").agg(F.min("id").alias("smallest"))
+    return place.join(smallest, "component").select("id", F.col("smallest").alias("component"))

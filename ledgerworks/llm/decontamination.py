@@ -100,8 +100,11 @@ def find_contamination(
         return _windows(all_words, hit, F.when(hit["length"] == window, window - gram + 1).otherwise(1))
 
     def coarse_words(text: Column) -> Column:
-        """Also folds letters beyond ASCII: faster, the same positions, and it only adds hits to check."""
-        return words(F.lower(text), SEPARATORS, SEPARATOR_CHARACTERS)
+        """Also folds letters beyond ASCII: faster, the same positions, and it only adds hits to check.
+
+        A capital sigma is lowered by its neighbours, so both small ones count as one.
+        """
+        return words(F.replace(F.lower(text), F.lit("\u03c2"), F.lit("\u03c3")), SEPARATORS, SEPARATOR_CHARACTERS)
 
     items = items.withColumn("coarse", coarse_words(F.col("text")))
     known = (

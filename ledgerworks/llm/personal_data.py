@@ -65,7 +65,8 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     found: list[Span] = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -136,8 +137,11 @@ def fit(docs: DataFrame, sample: int = 400, seed: int = 0, doc_id: str = "doc_id
 
     The documents with the smallest hashes of their ids are taken.
     """
-    likely = docs.where(F.col(text).rlike("@|[0-9]{3}"))
-    chosen = likely.select(F.xxhash64(doc_id).alias("draw"), F.col(text).alias("text"))
+    given = docs.select(F.xxhash64(doc_id).alias("draw"), F.col(text).alias("text"))
+    likely = F.col("text").rlike("@|[0-9]{3}")
+    # The draws are chosen first, so that only texts of the sample leave the tasks.
+    draws = [r["draw"] for r in given.where(likely).select("draw").orderBy("draw").limit(sample).collect()]
+    chosen = given.where((F.col("draw") <= draws[-1]) & likely) if draws else given.limit(0)
     texts = [r["text"] for r in chosen.orderBy("draw", "text").limit(sample).collect()]
     chars, labels = _training_windows(texts, seed)
     if not labels.any():

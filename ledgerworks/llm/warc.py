@@ -70,8 +70,12 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def write_monolithic(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Store all pages, each file one gzip stream; one row per file: path."""
-    pages = pages.select(
+    """Store all pages, each file one gzip stream; one row per file: path.
+
+    Records are named by their pages, so a page without an id has none; repeated rows
+    of a page give a record each.
+    """
+    pages = pages.where(F.col(page_id).isNotNull()).select(
         F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html")
     ).withColumn("digest", F.unhex(F.sha1(F.col("html").cast("binary"))))
     originals = pages.groupBy("digest").agg(F.max("page_id").alias("original"))
@@ -130,6 +134,10 @@ def records(source) -> Iterator[tuple[dict[str, str], bytes]]:
         raise ValueError("the archive ends inside a record")
 
 
+def _one_per_task(archives: DataFrame) -> DataFrame:
+    return archives.repartition(max(1, archives.count()))
+
+
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives record by record; one row per file: path, index (its sidecar), n_records."""
 
@@ -149,7 +157,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                         n += 1
                 yield pa.record_batch({"path": [new], "index": [new + ".idx"], "n_records": pa.array([n], pa.int64())})
 
-    spread = archives.select("path").repartition("path")
+    spread = _one_per_task(archives.select("path"))
     return checkpointed(spread.mapInArrow(rewrite, "path string, index string, n_records long"))
 
 
@@ -175,7 +183,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
                 columns = zip(*rows, strict=True)
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-    return archives.select("path", "index").repartition("path").mapInArrow(
+    return _one_per_task(archives.select("path", "index")).mapInArrow(
         load, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 

@@ -20,6 +20,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from ledgerworks.llm import files
 from ledgerworks.llm.scratch import checkpointed
 
 SEQUENCES_PER_BATCH = 256
-#: Words whose ids a task remembers; further words are encoded anew for each batch.
+#: Words whose ids a worker process remembers; further words are encoded anew for each batch.
 REMEMBERED_WORDS = 400_000
 #: Closing marks that are cut off a word before it is looked up. Apostrophes stay, as some bind to letters.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -90,6 +91,12 @@ def _encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[list[str]], list
     return encode_by_word
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
+    """The encoder of a worker process; later tasks there know the words of earlier ones."""
+    return _encoder(Tokenizer.from_str(definition), kind)
+
+
 def _letter_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[str], bytes]:
     """Ids of a run of lower-case letters or of marks, from the vocabulary's merges alone.
 
@@ -173,7 +180,7 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, le
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
                 if encode is None:
-                    encode = _encoder(Tokenizer.from_str(shared.value), kind)
+                    encode = _worker_encoder(shared.value, kind)
                     sink = files.writer(path)
                     out = pa.ipc.new_file(sink, schema)
                 encoded = encode(rows.column(1).fill_null("").to_pylist())
@@ -207,7 +214,8 @@ def read_documents(written: DataFrame) -> DataFrame:
                 with files.reader(path) as source:
                     yield from _documents(pa.ipc.open_file(source), start)
 
-    return written.repartition("path").select("path", "start").mapInArrow(
+    # A task per file: the few rows would otherwise end up in one.
+    return written.select("path", "start").repartition(max(1, written.count())).mapInArrow(
         load, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 

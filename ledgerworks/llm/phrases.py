@@ -71,7 +71,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, words in totals.items():
-                columns = [pa.array([lang] * len(words)), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())]
+                columns = [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())]
                 yield pa.record_batch(columns, names=["lang", "word", "n"])
             totals.clear()
 
@@ -145,7 +145,7 @@ def number_texts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
                     loaded[path] = piece
                 known = loaded[path].get(lang, {}).get
                 ids += np.fromiter((known(w, 0) for w in words), np.int32, len(words))
-            ids = ids[(ids != 0) | (np.roll(ids, 1) != 0)]
+            ids = np.append(ids[(ids != 0) | (np.roll(ids, 1) != 0)], np.int32(0))
             ends = pa.array([0, len(ids)], pa.int32())
             yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(ids))], names=["ids"])
 
@@ -235,10 +235,9 @@ def _store_trie(path: str, rows: pa.Table) -> pa.RecordBatch:
     trie, states = Trie.build(phrases)
     table = pa.table({"base": trie.base, "parent": trie.parent})
     _write_table(path, table.replace_schema_metadata({"digits": str(trie.digits)}))
-    names = [f"w{i}" for i in range(length)]
-    return pa.record_batch(
-        [pa.array([path] * len(states)), pa.array(states), *(pa.array(c) for c in phrases.T)], names=["path", "state", *names]
-    )
+    paths = [path] + [None] * (len(states) - 1)
+    columns = [rows.column("piece").combine_chunks(), pa.array(paths, pa.string()), pa.array(states), *map(pa.array, phrases.T)]
+    return pa.record_batch(columns, names=["piece", "path", "state", *(f"w{i}" for i in range(length))])
 
 
 def _read_trie(path: str) -> Trie:
@@ -246,20 +245,30 @@ def _read_trie(path: str) -> Trie:
     return Trie(table.column("base").to_numpy(), table.column("parent").to_numpy(), int(table.schema.metadata[b"digits"]))
 
 
-def count_longer(texts: DataFrame, tries: list[str], length: int) -> DataFrame:
-    """Occurrences of phrases one word longer than those in ``tries``: path, state (of the first words), last, n.
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers of several texts in one array, of bounded length unless a text is longer."""
+    for batch in batches:
+        ends = batch.column(0).offsets.to_numpy()
+        numbers, first = batch.column(0).values.to_numpy(), ends[0]
+        for end, following in zip(ends[1:], [*ends[2:], np.inf], strict=True):
+            if following - first > WORDS_AT_ONCE:
+                yield numbers[first:end].astype(np.int64)
+                first = end
+
+
+def count_longer(texts: DataFrame, tries: dict[int, str], length: int) -> DataFrame:
+    """Occurrences of phrases one word longer than those in ``tries``: piece, state (of the first words), last, n.
 
     A phrase counts only where its last words are accepted too, unless another trie may hold them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded: dict[str, Trie] = {}
-        for batch in batches:
-            ids = np.append(batch.column(0).flatten().to_numpy(), 0).astype(np.int64)
-            for path in tries:
-                if path not in loaded:
-                    loaded = {path: _read_trie(path)}
-                states = loaded[path].accept(ids, length)
+        loaded: dict[int, Trie] = {}
+        for ids in _stretches(batches):
+            for piece, path in tries.items():
+                if piece not in loaded:
+                    loaded = {piece: _read_trie(path)}
+                states = loaded[piece].accept(ids, length)
                 last = np.zeros(len(ids), np.int64)
                 last[: len(ids) - length] = ids[length:]
                 both = (states >= 0) & (last > 0)
@@ -267,11 +276,12 @@ def count_longer(texts: DataFrame, tries: list[str], length: int) -> DataFrame:
                     both[:-1] &= states[1:] >= 0
                 width = int(last.max(initial=0)) + 1
                 codes, n = np.unique(states[both] * width + last[both], return_counts=True)
-                columns = [pa.array([path] * len(codes)), pa.array(codes // width), pa.array((codes % width).astype(np.int32)), pa.array(n)]
-                yield pa.record_batch(columns, names=["path", "state", "last", "n"])
+                pieces, last = np.full(len(codes), piece, np.int32), (codes % width).astype(np.int32)
+                columns = [pa.array(c) for c in (pieces, codes // width, last, n)]
+                yield pa.record_batch(columns, names=["piece", "state", "last", "n"])
 
-    parts = texts.mapInArrow(count, "path string, state long, last int, n long")
-    return parts.groupBy("path", "state", "last").agg(F.sum("n").alias("n"))
+    parts = texts.mapInArrow(count, "piece int, state long, last int, n long")
+    return parts.groupBy("piece", "state", "last").agg(F.sum("n").alias("n"))
 
 
 def _pieces(rows: DataFrame, held: int) -> int:
@@ -305,13 +315,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, lang: str = "lang",
         accepted = checkpointed(
             _store_pieces(
                 known.select(piece.alias("piece"), *numbers), new_dir(spark, "tries"), _store_trie,
-                "path string, state long, " + ", ".join(f"{w} int" for w in numbers),
+                "piece int, path string, state long, " + ", ".join(f"{w} int" for w in numbers),
             )
         )
-        tries = [r.path for r in accepted.select("path").distinct().collect()]
+        tries = {r.piece: r.path for r in accepted.where(F.col("path").isNotNull()).collect()}
         found = count_longer(texts, tries, length).where(F.col("n") >= min_count)
         known = checkpointed(
-            found.join(accepted, ["path", "state"]).join(known.drop("n"), numbers).join(spelled, "last").select(
+            found.join(accepted.drop("path"), ["piece", "state"]).join(known.drop("n"), numbers).join(spelled, "last").select(
                 *numbers, F.col("last").alias(f"w{length}"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n"
             )
         )

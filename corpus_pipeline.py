@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir) and works on all documents that the
 stage before it kept. Between stages the documents are stored, so a lost
 executor repeats one stage at most.
+
+Documents without an id cannot be told apart: they are cleaned and encoded, but
+never dropped as copies or for benchmark passages. Of repeated rows of one id,
+one stays. Null texts are empty, and fail the quality rules.
 """
 
 from __future__ import annotations
@@ -20,16 +24,19 @@ from ledgerworks.sources.tables import read_table
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and from the others the lines that fail."""
     judged = quality.judge(docs, carry=docs.columns).where("kept")
-    cleaned = {"text": F.col("clean_text")}
-    if "n_chars" in docs.columns:
-        cleaned["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    return judged.select(*(F.col(f"source.{c}") for c in docs.columns), "clean_text").withColumns(cleaned).drop("clean_text")
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    return judged.select(
+        *(cleaned[f.name].cast(f.dataType).alias(f.name) if f.name in cleaned else F.col(f"source.`{f.name}`") for f in docs.schema)
+    )
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, and one row of each document."""
+    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,11 +46,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw documents by the target weights of their forms, languages and sources, each at most once."""
-    chosen = mixing.mix(
-        mixing.with_form(docs), mixing.FORM_LEVELS, 0.9 * F.col("total"), mixing.FORM_WEIGHTS, max_epochs=1
-    )
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    """Add a second copy of documents from forms, languages and sources that hold less than their target weight.
+
+    The weights share out as many tokens as there are. A branch with fewer tokens
+    than its share is read up to twice; the others keep all they have, once.
+    """
+    chosen = mixing.mix(mixing.with_form(docs), mixing.FORM_LEVELS, F.col("total"), mixing.FORM_WEIGHTS, max_epochs=2)
+    again = chosen.where("epoch > 0").select("doc_id").distinct()
+    return docs.unionByName(docs.join(again, "doc_id", "left_semi").select(docs.columns))
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.scratch import checkpointed
+from ledgerworks.llm.scratch import stored
+
+
+ROUNDS_BY_ID = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a and b); the component is its smallest id.
 
-    Each round every vertex moves to the neighbour, or stays itself, that comes first
-    in an order drawn for the round, and the links follow. Whatever the ids, a
-    fixed share of the vertices is expected to go each time, also in a long chain, so
-    the rounds grow with the logarithm of the largest component. Only links are shuffled.
+    Each round every vertex moves to its first neighbour, unless it comes before them
+    itself, and the links follow. The first rounds go by the ids, which ends groups
+    whose members share a neighbour. Later ones draw their order: whatever the ids, a
+    fixed share of the vertices is then expected to go, also in a long chain, so the
+    rounds grow with the logarithm of the largest component. Only links are shuffled.
     """
-    links = checkpointed(links.select("a", "b").where("a <> b").distinct())
+    links = stored(links.select("a", "b").where("a <> b").distinct())
     place, number = None, 0
 
     def drawn(column: str) -> Column:
@@ -24,10 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     while not links.isEmpty():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = F.least(F.min(drawn("b")), drawn("a"))
-        moves = checkpointed(both.groupBy("a").agg(first.alias("first")).select("a", F.col("first.id").alias("to")))
+        if number >= ROUNDS_BY_ID:
+            first = F.least(F.min(drawn("b")), drawn("a")).getField("id")
+        else:
+            first = F.least(F.min("b"), F.col("a"))
+        moves = stored(both.groupBy("a").agg(first.alias("to")))
         number += 1
-        links = checkpointed(
+        links = stored(
             links.join(moves, "a")
             .select("b", F.col("to").alias("from"))
             .join(moves.withColumnRenamed("a", "b"), "b")
@@ -40,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         else:
             later = moves.select(F.col("a").alias("component"), "to")
             place = place.join(later, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
-        place = checkpointed(place)
+        place = stored(place)
     if place is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     smallest = place.groupBy("component").agg(F.min("id").alias("smallest"))

@@ -35,7 +35,7 @@ LONGEST = 5
 #: Most words of the vocabulary, and phrases of a trie, that a task holds at a time.
 WORDS_HELD, PHRASES_HELD = 2_000_000, 1_000_000
 #: Words of text taken together.
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 18
 
 _FOLD = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS + BLANKS,

@@ -25,6 +25,8 @@ from ledgerworks.llm.arrays import covered, grams, let, words
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|<>»·]"
 SENTENCE_MARKS = r"[.!?…。！？؟।]"
+#: Letters and the signs written above or below them.
+LETTERS = r"[\p{L}\p{M}]"
 #: A line without any of these passes the limits on separators, symbols and exclamation marks.
 COUNTED_MARKS = r"[#*$%&|<>»·!]"
 #: Phrases of page furniture and licence notices, in lower case.
@@ -50,14 +52,24 @@ class LineRules:
     max_symbols_per_word: float = 0.5
     max_exclamations_per_word: float = 0.5
     max_boilerplate_share: float = 0.1
+    min_unmarked_words: int = 4
+    min_unmarked_length: int = 20
+    min_letter_share: float = 0.5
     max_lost_share: float = 0.5
     min_words: int = 50
     max_repeated_share: float = 0.5
 
 
 def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
-    """Whether a line reads like prose."""
+    """Whether a line reads like running text.
+
+    A line without a sentence mark, such as a verse or a line of a script that has
+    none, passes if it is longer than a menu entry and mostly letters.
+    """
     n = F.greatest(F.size(words(line)), F.lit(1))
+    marked = line.endswith(".") | line.rlike(SENTENCE_MARKS)
+    long_enough = (F.length(line) >= rules.min_unmarked_length) | (n >= rules.min_unmarked_words)
+    letters = F.regexp_count(line, F.lit(LETTERS)) >= rules.min_letter_share * F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]"))
 
     def per_word(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern)) / n
@@ -67,7 +79,7 @@ def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
         | (per_word(SEPARATORS) > rules.max_separators_per_word)
         | (per_word(SYMBOLS) > rules.max_symbols_per_word)
     )
-    return (line.endswith(".") | line.rlike(SENTENCE_MARKS)) & ~(line.rlike(COUNTED_MARKS) & overloaded) & ~(
+    return (marked | (long_enough & letters)) & ~(line.rlike(COUNTED_MARKS) & overloaded) & ~(
         _has_boilerplate(line) & (_boilerplate_words(line) > rules.max_boilerplate_share * n)
     )
 

@@ -143,6 +143,17 @@ def test_a_phrase_fails_only_lines_that_it_makes_up(spark):
     assert got[1].kept and got[2].kept and got[1].clean_text == got[2].clean_text == long_line
 
 
+def test_text_without_sentence_marks_stays_and_menus_go(spark):
+    verses = "\n".join(_prose(i, 7)[:-1] for i in range(40, 52))
+    rng = random.Random(3)
+    thai = "\n".join(" ".join("".join(rng.choices("กขคงจชซดตถทนบปพมยรลวสหอ", k=8)) for _ in range(10)) for _ in range(8))
+    menu = "Home\nAbout us\nLog in\n12 34 56 78 90 12 34 56"
+    rows = [(1, verses), (2, thai), (3, f"{menu}\n{verses}"), (4, "\n".join(f"Entry {i}" for i in range(60)))]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()}
+    assert [got[i].kept for i in (1, 2, 3, 4)] == [True, True, True, False]
+    assert (got[1].clean_text, got[2].clean_text, got[3].clean_text) == (verses, thai, verses)
+
+
 def test_personal_data_patterns_and_respelled_data(spark):
     text = "é a.b@x.org, 1.2.3.4 256.1.1.1 or 4111 1111 1111 1111 and +1 (202) 555-0143."
     assert [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)] == [

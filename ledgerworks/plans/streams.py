@@ -83,9 +83,7 @@ def stream_month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "month-end-stream")
     mart = f"{run}/month_end_balances"
     _await(
-        marts.start_month_end_stream(
-            read_table_stream(spark, tables_dir, "bank_txn"), f"{run}/state", mart, f"{run}/checkpoint"
-        )
+        marts.start_month_end_stream(read_table_stream(spark, tables_dir, "bank_txn"), mart, f"{run}/checkpoint")
     )
     return marts.read_month_end_mart(spark, mart)
 
@@ -98,7 +96,6 @@ def stream_banking_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
         kpi_state.start_banking_kpi_stream(
             read_table_stream(spark, tables_dir, "bank_txn"),
             read_table(spark, tables_dir, "bank_account"),
-            f"{run}/state",
             kpi,
             f"{run}/checkpoint",
         )

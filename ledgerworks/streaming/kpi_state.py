@@ -1,200 +1,104 @@
-"""The banking KPI kept current from per-account state.
+"""The banking KPI kept current as postings arrive.
 
 A posting changes every month of its account (months join the account's whole
-history), but the KPI only needs a few figures per account, so the stream
-keeps those figures instead of the postings:
-
-* per (account, bank): rows, credits, withdrawals and distinct transaction ids;
-* per (account, year, month): the latest posting day, and the number and
-  summed balance of the credits on that day;
-* the ids held by several accounts.
-
-Which (id, bank, account) triples are new is decided by Spark's state store
-(``dropDuplicates`` in the streaming query), so a batch never rereads earlier
-postings. Per-account state is stored by account bucket; a batch writes a new
-version of the buckets it touches, and reads the latest earlier version, so a
-replayed batch recomputes the same version. Versions that a running stream
-wrote and then replaced are removed once the batch that replaced them is
-committed; versions left by earlier runs are kept. The KPI is then
-assembled from the state, whose size grows with accounts and months, not with
-postings.
+history), but the KPI only needs a few figures, which live in Spark's own
+streaming state:
+
+* per account and bank: postings, credits, withdrawals and distinct transaction ids;
+* per account and day: the number and summed balance of the credits;
+* per transaction id and bank: the accounts that hold it.
+
+Ids held by one account, nearly all of them, stay in the state. Each batch takes
+the other figures, whose number grows with accounts and their days, and puts
+the KPI together from them. No earlier posting is read again, but the state keeps
+every transaction id, as distinct counts need them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ledgerworks.functions.exact import cents
 from ledgerworks.operators import balances, cleaning
-from ledgerworks.schemas import TRANSACTIONS
-from ledgerworks.streaming.batches import BucketVersions, bucket, read_batches, stream_batch_key, write_batch
-
-BANKS_SCHEMA = "account_id BIGINT, bank STRING, _n BIGINT, _c BIGINT, _w BIGINT, _ids BIGINT"
-MONTHS_SCHEMA = (
-    "account_id BIGINT, txn_year BIGINT, txn_month BIGINT, _latest DATE, _k BIGINT, _b DECIMAL(38,0), _bn BIGINT"
-)
-PAIRS_SCHEMA = "trans_id BIGINT, bank STRING, account_id BIGINT"
-
-
-def _merge_banks(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Per (account, bank) counts are additive."""
-    return previous.unionByName(delta).groupBy("account_id", "bank").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("_n", "_c", "_w", "_ids")]
-    )
-
 
-def _merge_months(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Keep, per account-month, the latest day and the credits on it; equal days add up."""
-    both = previous.unionByName(delta)
-    key = ["account_id", "txn_year", "txn_month"]
-    latest = both.groupBy(*key).agg(F.max("_latest").alias("_top"))
-    return (
-        both.join(latest, key)
-        .where(F.col("_latest") == F.col("_top"))
-        .groupBy(*key, "_latest")
-        .agg(
-            F.sum("_k").cast("bigint").alias("_k"),
-            F.sum("_b").cast("decimal(38,0)").alias("_b"),
-            F.sum("_bn").cast("bigint").alias("_bn"),
+#: What a figure is about, and the columns that tell figures of a kind apart.
+BANK, DAY, ID = "bank", "day", "id"
+FIGURE_KEY = ["kind", "account_id", "bank", "date", "trans_id"]
+
+
+def _figure(kind: str, **values: Column) -> Column:
+    """One addend to a figure; what it does not name is NULL."""
+    types = {
+        "account_id": "bigint", "bank": "string", "date": "date", "trans_id": "bigint", "_n": "bigint", "_c": "bigint",
+        "_w": "bigint", "_ids": "bigint", "_b": "decimal(20,0)", "_owner": "bigint",
+    }
+    fields = (values.get(name, F.lit(None)).cast(kind_of).alias(name) for name, kind_of in types.items())
+    return F.struct(F.lit(kind).alias("kind"), *fields)
+
+
+def kpi_figures(txn_stream: DataFrame) -> DataFrame:
+    """Running figures of all postings so far, without the ids that one account holds alone."""
+    postings = cleaning.clean_transactions(txn_stream).where(F.col("account_id").isNotNull())
+    account, bank, date, trans_id = (F.col(c) for c in ("account_id", "bank", "date", "trans_id"))
+    credit, withdrawal = (F.coalesce(F.col("type") == t, F.lit(False)) for t in ("Credit", "Withdrawal"))
+    rows = postings.select(
+        F.inline(
+            F.array(
+                _figure(BANK, account_id=account, bank=bank, _n=F.lit(1), _c=credit, _w=withdrawal),
+                _figure(DAY, account_id=account, date=date, _c=credit, _b=F.when(credit, cents("balance"))),
+            )
+        )
+    ).where((F.col("kind") == BANK) | F.col("date").isNotNull())
+    ids = postings.where(trans_id.isNotNull()).select("trans_id", "bank", "account_id").dropDuplicates()
+    owned = ids.select(
+        F.inline(
+            F.array(
+                _figure(BANK, account_id=account, bank=bank, _ids=F.lit(1)),
+                _figure(ID, trans_id=trans_id, bank=bank, _owner=account),
+            )
         )
     )
+    figures = rows.unionByName(owned).groupBy(*FIGURE_KEY).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_c", "_w", "_ids")),
+        F.sum("_b").cast("decimal(38,0)").alias("_b"),
+        F.collect_set("_owner").alias("_owners"),
+    )
+    return figures.where((F.col("kind") != ID) | (F.size("_owners") > 1))
 
 
-def _month_delta(rows: DataFrame) -> DataFrame:
-    """Per account-month of a batch: its latest day and the credits on that day."""
-    valid = rows.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
-    key = ["account_id", "txn_year", "txn_month"]
-    dated = valid.select(
-        "account_id",
-        F.year("date").cast("bigint").alias("txn_year"),
-        F.month("date").cast("bigint").alias("txn_month"),
-        F.col("date").alias("_day"),
-        (F.col("type") == "Credit").alias("_credit"),
-        F.round(F.col("balance") * 100).cast("bigint").alias("_cents"),
+def kpi_from_figures(figures: DataFrame, account: DataFrame) -> DataFrame:
+    """The banking KPI of all postings that went into ``figures``."""
+    shared = figures.where(F.col("kind") == ID).select("trans_id", "bank", F.explode("_owners").alias("account_id"))
+    shared_per_bank = shared.groupBy("account_id", "bank").agg(F.count("*").alias("_shared_ids"))
+    per_bank = figures.where(F.col("kind") == BANK).select("account_id", "bank", "_n", "_c", "_w", "_ids")
+    per_bank = balances.join_on_account_bank(per_bank, shared_per_bank).withColumn(
+        "single_ids", F.col("_ids") - F.coalesce("_shared_ids", F.lit(0))
     )
-    latest = dated.groupBy(*key).agg(F.max("_day").alias("_latest"))
-    credits = (
-        dated.where(F.col("_credit"))
-        .groupBy(*key, F.col("_day").alias("_latest"))
-        .agg(
-            F.count(F.lit(1)).alias("_k"),
-            F.sum(F.col("_cents").cast("decimal(38,0)")).alias("_b"),
-            F.count("_cents").alias("_bn"),
-        )
-    )
-    return latest.join(credits, [*key, "_latest"], "left").select(
-        *key,
-        "_latest",
-        F.coalesce("_k", F.lit(0)).cast("bigint").alias("_k"),
-        F.col("_b").cast("decimal(38,0)").alias("_b"),
-        F.coalesce("_bn", F.lit(0)).cast("bigint").alias("_bn"),
+    last_day = F.max(F.struct("date", F.col("_c").alias("_k"), "_b")).alias("last")
+    months = (
+        figures.where(F.col("kind") == DAY)
+        .groupBy("account_id", F.year("date").alias("txn_year"), F.month("date").alias("txn_month"))
+        .agg(last_day)
+        .where("last._k > 0")
+        .select("account_id", "txn_year", "txn_month", "last._k", "last._b")
     )
+    return balances.kpi_from_account_parts(per_bank, months, shared, account).drop("tot_balance_cents")
 
 
-def kpi_stream_input(txn_stream: DataFrame) -> DataFrame:
-    """Cleaned postings, plus a marker row for each (id, bank, account) and each
-    (id, bank) seen for the first time in the stream (from the state store)."""
-    cleaned = cleaning.clean_transactions(txn_stream)
-    keyed = cleaned.where(F.col("trans_id").isNotNull() & F.col("account_id").isNotNull())
-    cols = TRANSACTIONS.column_names
-    rows = cleaned.select(*cols, F.lit("row").alias("_kind"))
-    new_ids = keyed.dropDuplicates(["trans_id", "bank", "account_id"]).select(*cols, F.lit("new_id").alias("_kind"))
-    new_pairs = keyed.dropDuplicates(["trans_id", "bank"]).select(*cols, F.lit("new_pair").alias("_kind"))
-    return rows.unionByName(new_ids).unionByName(new_pairs)
-
-
-def start_banking_kpi_stream(
-    txn_stream: DataFrame, account: DataFrame, state_dir: str, kpi_path: str, checkpoint: str, buckets: int = 64
-):
-    """Maintain the banking KPI at ``kpi_path`` as postings arrive; see the module doc."""
-    root = state_dir.rstrip("/")
-    banks_root, months_root = f"{root}/banks", f"{root}/months"
-    owners_root, shared_root = f"{root}/id_owners", f"{root}/shared_ids"
-    banks_state = BucketVersions(banks_root, BANKS_SCHEMA)
-    months_state = BucketVersions(months_root, MONTHS_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = stream_batch_key(batch_id)
-        banks_state.drop_superseded(spark)
-        months_state.drop_superseded(spark)
-        batch = batch.persist()  # read by every write below, state look-ups included
-
-        rows = batch.where(F.col("_kind") == "row").drop("_kind")
-        new_ids = batch.where(F.col("_kind") == "new_id").select("trans_id", "bank", "account_id")
-        new_pairs = batch.where(F.col("_kind") == "new_pair").select("trans_id", "bank")
-
-        # Ids that became shared: a new (id, bank, account) whose (id, bank) was
-        # seen before, with that id's earlier owners; or a new (id, bank) that
-        # arrives on several accounts at once.
-        pair_cond = (F.col("trans_id") == F.col("_t")) & F.col("bank").eqNullSafe(F.col("_b"))
-        firsts = new_pairs.select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b"))
-        old_pair = new_ids.join(firsts, pair_cond, "left_anti")
-        many_at_once = (
-            new_ids.groupBy("trans_id", "bank").agg(F.count(F.lit(1)).alias("_owners")).where("_owners >= 2")
-            .select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b"))
-        )
-        id_buckets = sorted(r[0] for r in old_pair.select(bucket(F.col("trans_id"), buckets)).distinct().collect())
-        earlier_owners = read_batches(spark, owners_root, f"{PAIRS_SCHEMA}, _ib INT", exclude=key)
-        earlier_owners = earlier_owners.where(F.col("_ib").isin(id_buckets)).drop("_ib").join(
-            old_pair.select(F.col("trans_id").alias("_t"), F.col("bank").alias("_b")).distinct(), pair_cond, "left_semi"
-        )
-        known_shared = read_batches(spark, shared_root, PAIRS_SCHEMA, exclude=key).select(
-            F.col("trans_id").alias("_t"), F.col("bank").alias("_b"), F.col("account_id").alias("_a")
-        )
-        same_owner = pair_cond & (F.col("account_id") == F.col("_a"))
-        newly_shared = (
-            old_pair.unionByName(earlier_owners)
-            .unionByName(new_ids.join(many_at_once, pair_cond, "left_semi"))
-            .distinct()
-            .join(known_shared, same_owner, "left_anti")
-        )
-        write_batch(newly_shared, shared_root, key)
-        write_batch(new_ids.withColumn("_ib", bucket(F.col("trans_id"), buckets)), owners_root, key, partition_by=["_ib"])
-
-        # Per-account state of the touched buckets: latest earlier version merged with the batch.
-        bank_delta = (
-            rows.where(F.col("account_id").isNotNull())
-            .groupBy("account_id", "bank")
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                F.count_if(F.col("type") == "Credit").alias("_c"),
-                F.count_if(F.col("type") == "Withdrawal").alias("_w"),
-                F.lit(0).cast("bigint").alias("_ids"),
-            )
-            .unionByName(
-                new_ids.groupBy("account_id", "bank").agg(
-                    F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_c"),
-                    F.lit(0).cast("bigint").alias("_w"), F.count(F.lit(1)).alias("_ids"),
-                )
-            )
-        )
-        month_delta = _month_delta(rows)
-        touched = sorted(
-            r[0] for r in rows.where(F.col("account_id").isNotNull())
-            .select(bucket(F.col("account_id"), buckets)).distinct().collect()
-        )
-        banks_state.update(spark, key, touched, lambda prev: _merge_banks(prev, bank_delta), "account_id", buckets)
-        months_state.update(spark, key, touched, lambda prev: _merge_months(prev, month_delta), "account_id", buckets)
-
-        banks_now = banks_state.read_current(spark)
-        months_now = months_state.read_current(spark)
-        shared_now = read_batches(spark, shared_root, PAIRS_SCHEMA)
-        shared_per_bank = shared_now.groupBy("account_id", "bank").agg(F.count(F.lit(1)).alias("_shared_ids"))
-        per_bank = balances.join_on_account_bank(banks_now, shared_per_bank).withColumn(
-            "single_ids", F.col("_ids") - F.coalesce(F.col("_shared_ids"), F.lit(0))
-        )
-        months = months_now.where(F.col("_k") > 0).select(
-            "account_id", "txn_year", "txn_month", "_k", F.when(F.col("_bn") > 0, F.col("_b")).alias("_b")
-        )
-        kpi = balances.kpi_from_account_parts(per_bank, months, shared_now, account).drop("tot_balance_cents")
-        kpi.write.mode("overwrite").parquet(kpi_path)
-        batch.unpersist()
-
-    return (
-        kpi_stream_input(txn_stream)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_banking_kpi_stream(txn_stream: DataFrame, account: DataFrame, kpi_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the KPI at ``kpi_path`` equal to the batch KPI over all postings received so far.
+
+    Postings may arrive late, repeated and in any grouping. Started again with the
+    same ``checkpoint``, the stream goes on where it stopped; a batch that is run
+    again gives the same KPI.
+    """
+
+    def store(figures: DataFrame, _: int) -> None:
+        figures = figures.persist()
+        kpi_from_figures(figures, account).write.mode("overwrite").parquet(kpi_path)
+        figures.unpersist()
+
+    writer = kpi_figures(txn_stream).writeStream.outputMode("complete").foreachBatch(store)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,9 +1,8 @@
 """Marts kept current by streams of transactions.
 
 * Cleaned transactions: each posting is cleaned on its own and appended.
-* Month-end balances: a posting can only change its own account-month, so the
-  mart is kept as per-account state and a batch merges its own month-end rows
-  into the account buckets it touches.
+* Month-end balances: a posting can only change its own account-month, so a
+  batch writes the account's days that it changed, and no others.
 * Banking KPI: see :mod:`ledgerworks.streaming.kpi_state`.
 * Landed transaction costs: landed files are conformed, cleaned and priced
   line by line as they arrive.
@@ -13,19 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks.functions import tariff
-from ledgerworks.operators import balances, cleaning
+from ledgerworks.operators import cleaning
 from ledgerworks.schemas import TRANSACTIONS
 from ledgerworks.sources.landing import bad_lines, conform_lines, under_prefix
 from ledgerworks.sources.loader import QUARANTINE
-from ledgerworks.streaming.batches import (
-    BucketVersions,
-    bucket,
-    run_until_caught_up,
-    stream_batch_key,
-    write_batch,
-)
+from ledgerworks.streaming.batches import exists, run_until_caught_up, stream_batch_key, write_batch
 from ledgerworks.streaming.ingest import new_versions
 
 
@@ -51,73 +45,37 @@ def start_clean_stream(txn_stream: DataFrame, out_path: str, checkpoint: str):
 
 # Month-end balances
 
-# State per account-month: its month-end rows (credits on the latest day) and one
-# marker row holding the latest day, so a later day without a credit clears it.
-MONTH_END_STATE_SCHEMA = (
-    "account_id BIGINT, txn_year BIGINT, txn_month BIGINT, latest_txn_date DATE, balance DOUBLE, _credit BOOLEAN"
-)
-_ACCOUNT_MONTH = ["account_id", "txn_year", "txn_month"]
-
-
-def _month_end_delta(rows: DataFrame) -> DataFrame:
-    """A batch's month-end rows and latest-day markers, per account-month it touches."""
-    credits = balances.month_end_balances(rows).withColumn("_credit", F.lit(True))
-    markers = (
-        rows.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
-        .groupBy(
-            "account_id",
-            F.year("date").cast("bigint").alias("txn_year"),
-            F.month("date").cast("bigint").alias("txn_month"),
-        )
-        .agg(F.max("date").alias("latest_txn_date"))
-        .select(*_ACCOUNT_MONTH, "latest_txn_date", F.lit(None).cast("double").alias("balance"),
-                F.lit(False).alias("_credit"))
-    )
-    return credits.unionByName(markers)
-
-
-def _merge_month_end(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Keep each account-month's rows of its latest day; rows of an equal day add up."""
-    both = previous.unionByName(delta)
-    top = both.groupBy(*_ACCOUNT_MONTH).agg(F.max("latest_txn_date").alias("_top"))
-    kept = both.join(top, _ACCOUNT_MONTH).where(F.col("latest_txn_date") == F.col("_top")).drop("_top")
-    return kept.where(F.col("_credit")).unionByName(kept.where(~F.col("_credit")).distinct())
+CREDIT_DAYS_SCHEMA = "account_id BIGINT, date DATE, credits ARRAY<STRUCT<balance: DOUBLE>>"
 
 
-def start_month_end_stream(txn_stream: DataFrame, state_dir: str, mart_path: str, checkpoint: str, buckets: int = 64):
+def start_month_end_stream(txn_stream: DataFrame, mart_path: str, checkpoint: str) -> StreamingQuery:
     """Keep month-end credit balances current as postings arrive in any order.
 
-    The mart is kept as per-account state by account bucket (see
-    :class:`BucketVersions`): a batch merges its own month-end rows into the
-    buckets of the accounts it touches, so a late posting replaces or extends
-    its account-month's rows and no earlier posting is read again.
-    ``state_dir`` is not needed by this layout and is kept for callers.
+    Spark's streaming state holds the credits of each account's days. A batch
+    writes the days that it changed, whole, and :func:`read_month_end_mart` takes
+    the last day of each month in its latest form. So a late posting replaces or
+    extends the rows of its account-month, and no earlier posting is read again.
     """
-    state = BucketVersions(mart_path, MONTH_END_STATE_SCHEMA)
+    postings = cleaning.clean_transactions(txn_stream).where("account_id IS NOT NULL AND date IS NOT NULL")
+    credit = F.when(F.col("type") == "Credit", F.struct("balance"))
+    days = postings.groupBy("account_id", "date").agg(F.collect_list(credit).alias("credits"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state.drop_superseded(spark)
-        rows = cleaning.clean_transactions(batch)
-        touched = sorted(
-            r[0]
-            for r in rows.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
-            .select(bucket(F.col("account_id"), buckets))
-            .distinct()
-            .collect()
-        )
-        if touched:
-            delta = _month_end_delta(rows)
-            state.update(spark, stream_batch_key(batch_id), touched, lambda prev: _merge_month_end(prev, delta),
-                         "account_id", buckets)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, mart_path, stream_batch_key(batch_id))
 
-    return run_until_caught_up(txn_stream, checkpoint, handle)
+    writer = days.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
 
 
 def read_month_end_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The current month-end balances kept by :func:`start_month_end_stream`."""
-    current = BucketVersions(mart_path, MONTH_END_STATE_SCHEMA).read_current(spark)
-    return current.where(F.col("_credit")).drop("_credit")
+    schema = f"{CREDIT_DAYS_SCHEMA}, _batch STRING"
+    days = spark.read.schema(schema).parquet(mart_path) if exists(spark, mart_path) else spark.createDataFrame([], schema)
+    month = [F.year("date").cast("bigint").alias("txn_year"), F.month("date").cast("bigint").alias("txn_month")]
+    last = days.groupBy("account_id", *month).agg(F.max(F.struct("date", "_batch", "credits")).alias("last"))
+    return last.select(
+        "account_id", "txn_year", "txn_month", F.col("last.date").alias("latest_txn_date"), F.inline("last.credits")
+    )
 
 
 # Landed transaction costs

@@ -22,9 +22,7 @@ def test_ids_shared_under_two_banks_are_counted_once_in_each(spark):
         seen += rows
         _write_txn(spark, f"{root}/src", f"batch{day}", rows)
         stream = _txn_stream(spark, f"{root}/src")
-        kpi_state.start_banking_kpi_stream(
-            stream, account, f"{root}/state", f"{root}/kpi", f"{root}/checkpoint", buckets=2
-        ).awaitTermination()
+        kpi_state.start_banking_kpi_stream(stream, account, f"{root}/kpi", f"{root}/checkpoint").awaitTermination()
     txns = cleaning.clean_transactions(spark.createDataFrame(seen, TRANSACTIONS.struct))
     want = balances.banking_kpi(txns, balances.month_end_balances(txns), account)
     got = spark.read.parquet(f"{root}/kpi").select(*want.columns)

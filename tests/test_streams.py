@@ -110,7 +110,7 @@ def _late_rows():
 
 
 def _third_rows():
-    # Only account 3, so other accounts' state must come from earlier versions.
+    # Only account 3, so the rows of other accounts must come from earlier batches.
     return [
         (20, 3, D(2021, 5, 3), "Credit", None, 5, 70.0, None, "Bank C", None),
         (21, 3, D(2021, 5, 3), "Credit", None, 5, 80.0, None, "Bank C", None),
@@ -141,13 +141,13 @@ def test_clean_stream_appends_each_posting_once(spark):
 
 def test_month_end_stream_replaces_months_touched_by_late_postings(spark):
     root = tempfile.mkdtemp(prefix="month-end-stream-")
-    src, state, mart, ck = f"{root}/src", f"{root}/state", f"{root}/mart", f"{root}/ck"
+    src, mart, ck = f"{root}/src", f"{root}/mart", f"{root}/ck"
     _write_txn(spark, src, "one", _txn_rows())
-    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
+    marts.start_month_end_stream(_txn_stream(spark, src), mart, ck).awaitTermination()
     _write_txn(spark, src, "two", _late_rows())
-    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
+    marts.start_month_end_stream(_txn_stream(spark, src), mart, ck).awaitTermination()
     _write_txn(spark, src, "three", _third_rows())
-    marts.start_month_end_stream(_txn_stream(spark, src), state, mart, ck, buckets=4).awaitTermination()
+    marts.start_month_end_stream(_txn_stream(spark, src), mart, ck).awaitTermination()
     got = normalize(tuple(r) for r in marts.read_month_end_mart(spark, mart).collect())
     all_rows = cleaning.clean_transactions(
         spark.createDataFrame(_txn_rows() + _late_rows() + _third_rows(), TRANSACTIONS.struct)
@@ -158,7 +158,7 @@ def test_month_end_stream_replaces_months_touched_by_late_postings(spark):
 
 def test_kpi_stream_equals_full_rebuild_after_each_batch(spark):
     root = tempfile.mkdtemp(prefix="kpi-stream-")
-    src, state, kpi, ck = f"{root}/src", f"{root}/state", f"{root}/kpi", f"{root}/ck"
+    src, kpi, ck = f"{root}/src", f"{root}/kpi", f"{root}/ck"
     account = spark.createDataFrame(
         [(1, 1, "Monthly", D(2014, 1, 1), "Salary account", None),
          (1, 1, "Monthly", D(2014, 1, 1), "Salary account", None),
@@ -169,7 +169,7 @@ def test_kpi_stream_equals_full_rebuild_after_each_batch(spark):
     for name, rows in [("one", _txn_rows()), ("two", _late_rows()), ("three", _third_rows())]:
         seen += rows
         _write_txn(spark, src, name, rows)
-        kpi_state.start_banking_kpi_stream(_txn_stream(spark, src), account, state, kpi, ck, buckets=4).awaitTermination()
+        kpi_state.start_banking_kpi_stream(_txn_stream(spark, src), account, kpi, ck).awaitTermination()
         txns = cleaning.clean_transactions(spark.createDataFrame(seen, TRANSACTIONS.struct))
         want = balances.banking_kpi(txns, balances.month_end_balances(txns), account)
         got = spark.read.parquet(kpi).select(*want.columns)

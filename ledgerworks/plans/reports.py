@@ -16,10 +16,12 @@ from ledgerworks.operators import (
     cleaning,
     clients,
     costs,
+    credit_risk,
     demographics,
     loans,
     payment_orders,
     rule_changes,
+    statements,
     trends,
 )
 from ledgerworks.plans.storage import marts_dir, materialize
@@ -127,6 +129,12 @@ def account_activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame
     return accounts.account_activity_segments(_store(spark, tables_dir, "account_activity", activity))
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's statements at its chosen frequency; stored as a mart."""
+    df = statements.account_statements(_clean_txns(spark, tables_dir), _t(spark, tables_dir, "bank_account"))
+    return _store(spark, tables_dir, "account_statements", df)
+
+
 def rule_change_impact(
     spark: SparkSession,
     tables_dir: str,
@@ -167,6 +175,11 @@ def processing_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.processing_cost_summary(_clean_txns(spark, tables_dir))
 
 
+def account_type_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly cost of each account type beside the balances it holds."""
+    return costs.account_type_costs(_clean_txns(spark, tables_dir), _t(spark, tables_dir, "bank_account"))
+
+
 # Loans
 
 
@@ -198,6 +211,26 @@ def loan_client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def loan_payment_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and months that owe more in instalments and standing orders than came in."""
+    return credit_risk.loan_payment_shortfalls(
+        _t(spark, tables_dir, "bank_loan"), _t(spark, tables_dir, "bank_payment_order"), _clean_txns(spark, tables_dir)
+    )
+
+
+def connected_client_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each group of clients tied by shared accounts has borrowed; every client's group is stored as a mart."""
+    disposition = _t(spark, tables_dir, "bank_disposition")
+    groups = _store(spark, tables_dir, "client_groups", credit_risk.client_groups(disposition))
+    return credit_risk.connected_client_loans(groups, disposition, _t(spark, tables_dir, "bank_loan"))
+
+
+def loan_default_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan with the estimated probability that it ends unpaid, from the stored history of its account."""
+    history = credit_risk.loan_history(_t(spark, tables_dir, "bank_loan"), _clean_txns(spark, tables_dir))
+    return credit_risk.loan_default_risk(_store(spark, tables_dir, "loan_history", history))
+
+
 # Payment orders
 
 

@@ -17,12 +17,14 @@ from ledgerworks.operators import (
     clients,
     consistency,
     costs,
+    credit_risk,
     demographics,
     landing_audits,
     loans,
     payment_orders,
     profiling,
     rule_changes,
+    statements,
     trends,
 )
 from ledgerworks.plans import cleaning as cleaning_jobs
@@ -76,6 +78,10 @@ CASES = {
     "client_profile": (report_jobs.client_profile, clients.CLIENT_PROFILE_SQL),
     "high_cost_clients": (report_jobs.high_cost_clients, clients.HIGH_COST_CLIENTS_SQL),
     "rule_change_impact": (report_jobs.rule_change_impact, rule_changes.RULE_CHANGE_IMPACT_SQL),
+    "account_statements": (report_jobs.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    "account_type_costs": (report_jobs.account_type_costs, costs.ACCOUNT_TYPE_COSTS_SQL),
+    "loan_payment_shortfalls": (report_jobs.loan_payment_shortfalls, credit_risk.LOAN_PAYMENT_SHORTFALLS_SQL),
+    "connected_client_loans": (report_jobs.connected_client_loans, credit_risk.CONNECTED_CLIENT_LOANS_SQL),
     "card_users": (report_jobs.card_users, cards.CARD_USERS_SQL),
     "card_client_activity": (report_jobs.card_client_activity, cards.CARD_CLIENT_ACTIVITY_SQL),
     "card_txn_counts": (report_jobs.card_txn_counts, cards.CARD_TXN_COUNTS_SQL),

@@ -29,13 +29,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The same rows, stored once, so that later steps neither repeat the work nor depend on an executor."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, written and read back, for use in loops.
-
-    A checkpoint remembers how its rows are partitioned, in terms that double with each round of joins.
-    """
-    path = new_dir(df.sparkSession, "round")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

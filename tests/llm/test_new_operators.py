@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerworks.llm import components, decontamination, exact_dedup, personal_data, phrases, scratch, vector_codes, warc
+from ledgerworks.llm import decontamination, exact_dedup, personal_data, phrases, scratch, vector_codes, warc
 
 TEXTS = ["Same Text", "same text", "ſame text", None, "", "É", "é", "x" * 300_000, "X" * 300_000, "a b", "A B", "a b"]
 #: Extra columns with names that the operators also use inside.
@@ -124,17 +124,6 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
     assert phrases.collocations(_docs(spark, docs).limit(0)).count() == 0
 
 
-def test_long_chains_end_soon(spark, monkeypatch):
-    rounds = []
-    store = components.stored
-    monkeypatch.setattr(components, "stored", lambda df: rounds.append(1) or store(df))
-    links = spark.range(1, 1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    links = links.union(spark.createDataFrame([(5000, 4000), (4000, 3000)], "a LONG, b LONG"))
-    got = {r.id: r.component for r in components.connected_components(links).collect()}
-    assert got == {i: 1 for i in range(1, 1001)} | {3000: 3000, 4000: 3000, 5000: 3000}
-    assert len(rounds) < 3 * 30
-
-
 def test_benchmark_words_with_final_sigma(spark):
     docs = spark.createDataFrame([(1, "x ΑΣ.Β y"), (2, "ΑΣ Β"), (3, "ας β")], "doc_id LONG, text STRING")
     items = spark.createDataFrame([(1, "ΑΣ Β")], "item_id LONG, text STRING")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, profiling
+from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, profiling, restatements
 from ledgerworks.plans.storage import materialize, tables_out_dir
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.tables import read_table
@@ -89,7 +89,10 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     never merged. The per-table row counts after the catch-up are stored as a
     load report beside the marts.
     """
-    root = tables_out_dir(spark, tables_dir, "refresh")
+    return _refresh(spark, tables_dir, tables_out_dir(spark, tables_dir, "refresh"))
+
+
+def _refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     landed, state = f"{root}/landed", f"{root}/landing_state"
     ingest.backfill(spark, read_table(spark, tables_dir, "landing_lines"), landed, state, pick="first")
     extended = {}
@@ -100,6 +103,23 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_marts(spark, f"{root}/base", f"{root}/clean", f"{root}/marts")
 
 
+def mart_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mart, how many published rows change once the landed files are loaded.
+
+    Builds both versions in folders of its own, so published marts stay as they are.
+    The withdrawn and added rows of each mart are stored beside them, under ``changes``.
+    """
+    root = tables_out_dir(spark, tables_dir, "restatement")
+    build_marts(spark, tables_dir, f"{root}/old/clean", f"{root}/old/marts")
+    _refresh(spark, tables_dir, f"{root}/new")
+    lines = []
+    for name in MART_NAMES:
+        old, new = (spark.read.parquet(f"{root}/{version}/marts/{name}") for version in ("old", "new"))
+        changes = materialize(restatements.changed_rows(old, new), f"{root}/changes/{name}")
+        lines.append(restatements.restatement(name, old, new, changes))
+    return reduce(DataFrame.unionByName, lines)
+
+
 # Reference SQL (DuckDB, over the base tables as views): the row count of each mart.
 KPI_MARTS_BUILD_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM ({sql})"

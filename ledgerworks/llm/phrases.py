@@ -2,14 +2,13 @@
 
 Phrases are counted level by level. A phrase of k words can only be frequent if
 both phrases of k - 1 words inside it are, so each level needs just the frequent
-phrases of the one before. They are held in double-array tries over word numbers:
-from state s, symbol w leads to state base[s] + w if that slot names s as its
-parent. Tasks advance the states of all positions of a text together, one word at
-a time, and count the positions from which two overlapping phrases are accepted;
+phrases of the one before. Frequent words and phrases have numbers, which tasks
+look up for all positions of a stretch of text at once, by 64-bit hashes. A
+longer phrase is counted as the number of its first words and its last word, and
 Spark adds up the counts of all tasks.
 
-Vocabulary and tries are files in the shared folder, cut into pieces of bounded
-size, and a task holds one piece at a time, so neither has to fit in memory.
+The numbers are files in the shared folder, cut into pieces of bounded size. A
+task holds one piece at a time, so they need not fit in memory.
 
 Defined results: null texts have no words, a null language counts as ``und``.
 Repeated rows count again; very long texts are read whole.
@@ -17,7 +16,7 @@ Repeated rows count again; very long texts are read whole.
 
 from __future__ import annotations
 
-from collections import Counter
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,304 +27,254 @@ from pyspark.sql.window import Window
 
 from ledgerworks.llm import files
 from ledgerworks.llm.scratch import checkpointed, new_dir
+from ledgerworks.llm.wordhash import Run, byte_class, mix, windows, word_runs
 
 #: What ends a piece of text (no phrase goes across), and what separates words.
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 LONGEST = 5
-#: Most words of the vocabulary, and phrases of a trie, that a task holds at a time.
+#: Most words of the vocabulary, and phrases of a level, that a task holds at a time.
 WORDS_HELD, PHRASES_HELD = 2_000_000, 1_000_000
-#: Words of text taken together.
-WORDS_AT_ONCE = 1 << 18
+#: Words of text taken together, and most different words or phrases counted before they are handed on.
+WORDS_AT_ONCE, COUNTED_AT_ONCE = 1 << 18, 1 << 19
+#: Parts of a language's phrases that are ranked on their own before all are.
+RANKED_APART = 64
 
-_FOLD = bytes.maketrans(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS + BLANKS,
-    b"abcdefghijklmnopqrstuvwxyz" + b"." * len(BREAKS) + b" " * len(BLANKS),
-)
+_BETWEEN, _BREAK = byte_class(BREAKS + BLANKS), byte_class(BREAKS)
+#: A counted phrase is one whole number: that of its first words, and in the last bits that of its last word.
+_WORD_BITS = 31
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words with A-Z folded; ``.``, which no word holds, stands for each break."""
-    return [w for w in text.translate(_FOLD).replace(b".", b" . ").split(b" ") if w]
+def _salts(langs: list[str]) -> np.ndarray:
+    return np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs], np.uint64)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """(language, tokens) of stretches of texts of one language, a break between texts."""
-    for batch in batches:
-        held: dict[str, list[bytes]] = {}
-        sizes: Counter = Counter()
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            held.setdefault(lang, []).append(text)
-            sizes[lang] += len(text)
-            if sizes[lang] > 4 * WORDS_AT_ONCE:
-                yield lang, tokens(b".".join(held.pop(lang)))
-                del sizes[lang]
-        for lang, texts in held.items():
-            yield lang, tokens(b".".join(texts))
+def _keyed(langs: pa.Array, texts: pa.Array) -> Iterator[tuple[Run, np.ndarray, np.ndarray]]:
+    """Runs of texts, with the text that each word belongs to and a hash of its language and itself."""
+    coded = langs.dictionary_encode()
+    salts = _salts(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    for run in word_runs(texts, lower=True, between=_BETWEEN):
+        text = run.first + np.repeat(np.arange(len(run.at) - 1), np.diff(run.at))
+        yield run, text, mix(run.hashes + salts[text])
+
+
+def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys of all (keys, counts), a place of each in the joined keys, and its counts added up."""
+    keys, counts = (np.concatenate(c) for c in zip(*held, strict=True))
+    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    return found, first, np.bincount(place, counts, len(found)).astype(np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``lang``, ``word`` and ``n`` of all words; ``docs`` has lang and text, the text as bytes."""
+    """``lang``, ``word`` and ``n`` of all words; ``docs`` has lang and text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, Counter] = {}
+        held, named = [], []
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, words in totals.items():
-                columns = [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())]
-                yield pa.record_batch(columns, names=["lang", "word", "n"])
-            totals.clear()
+        def counted() -> pa.RecordBatch:
+            _, first, n = _added(held)
+            names = pa.Table.from_batches(named).take(pa.array(first)).combine_chunks()
+            held.clear(), named.clear()
+            columns = [c.combine_chunks() for c in names.columns]
+            return pa.record_batch([*columns, pa.array(n)], names=["lang", "word", "n"])
 
-        for lang, found in _texts(batches):
-            words = totals.setdefault(lang, Counter())
-            words.update(found)
-            del words[b"."]
-            if sum(map(len, totals.values())) > WORDS_AT_ONCE:
-                yield from counted()
-        yield from counted()
+        for batch in batches:
+            for run, text, keys in _keyed(*batch.columns):
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                order = np.argsort(first)
+                first = first[order]
+                held.append((keys[first], n[order]))
+                named.append(pa.record_batch([batch.column(0).take(pa.array(text[first])), run.words(first)], names=["lang", "word"]))
+                if sum(len(k) for k, _ in held) > COUNTED_AT_ONCE:
+                    yield counted()
+        if held:
+            yield counted()
+
+    parts = docs.mapInArrow(count, "lang string, word string, n long")
+    return parts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
-    parts = docs.mapInArrow(count, "lang string, word binary, n long")
-    return parts.groupBy("lang", F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
 
+def numbered(phrases: DataFrame, held: int) -> DataFrame:
+    """Phrases (lang, phrase) with an ``id`` from 1 on and the ``piece`` that holds it, of about ``held`` phrases."""
+    pieces = -(-phrases.count() // held) or 1
+    piece = F.pmod(F.xxhash64("lang", "phrase"), F.lit(pieces)).cast("int")
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("lang", "phrase"))
+    return phrases.withColumn("piece", piece).withColumn("id", (place.cast("long") - 1) * pieces + F.col("piece") + 1)
 
-def number_words(frequent: DataFrame, pieces: int) -> DataFrame:
-    """Frequent words with an ``id`` from 1 on and the ``piece`` of the vocabulary that holds them."""
-    piece = F.pmod(F.xxhash64("lang", "word"), F.lit(pieces)).cast("int")
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("lang", "word"))
-    return frequent.withColumn("piece", piece).withColumn("id", ((place - 1) * pieces + F.col("piece") + 1).cast("int"))
 
+def _store_numbers(rows: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> list[str]:
+    """Store the numbers (piece, id, and what ``keys_of`` makes keys from), one file for each piece."""
+    folder = new_dir(rows.sparkSession, "numbers")
 
-def _store_pieces(rows: DataFrame, folder: str, write: Callable[[str, pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Write the rows of each ``piece`` (first column) to one file by ``write``, which returns the piece's result rows."""
+    def write(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        held = pa.Table.from_batches(parts).combine_chunks()
+        keys = keys_of(held)
+        order = np.argsort(keys)
+        table = pa.table({"key": keys[order], "id": held.column("id").to_numpy()[order]})
+        path = files.attempt_name(folder, parts[0].column(0)[0].as_py(), ".arrow")
+        with files.writer(path) as sink, pa.ipc.new_file(sink, table.schema) as out:
+            out.write_table(table)
+        return pa.record_batch([pa.array([path])], names=["path"])
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             ends = np.flatnonzero(np.diff(batch.column(0).to_numpy())) + 1
             for a, b in zip([0, *ends], [*ends, batch.num_rows], strict=True):
                 part = batch.slice(a, b - a)
-                if held and part.column(0)[0] != current:
-                    yield write(files.attempt_name(folder, current.as_py(), ".arrow"), pa.Table.from_batches(held))
+                if held and b > a and part.column(0)[0] != held[0].column(0)[0]:
+                    yield write(held)
                     held = []
-                current = part.column(0)[0]
-                held.append(part)
+                if b > a:
+                    held.append(part)
         if held:
-            yield write(files.attempt_name(folder, current.as_py(), ".arrow"), pa.Table.from_batches(held))
+            yield write(held)
+
+    stored = rows.repartition("piece").sortWithinPartitions("piece").mapInArrow(store, "path string")
+    return [r.path for r in checkpointed(stored).collect()]
+
+
+class Numbers:
+    """Looks up the numbers of 64-bit keys in files, of which it holds one at a time."""
+
+    def __init__(self, paths: list[str]):
+        self.paths, self.path = paths, None
+
+    def _load(self, path: str) -> None:
+        with files.reader(path) as source:
+            table = pa.ipc.open_file(source).read_all()
+        self.path, self.keys, self.ids = path, table.column("key").to_numpy(), table.column("id").to_numpy()
+        # Tells most keys that have no number by their first bits.
+        bits = min(24, max(10, len(self.keys).bit_length() + 3))
+        self.shift = np.uint64(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)
+        self.maybe[self.keys >> self.shift] = True
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, 0 if it has none."""
+        numbers = np.zeros(len(keys), np.int64)
+        for path in self.paths:
+            if path != self.path:
+                self._load(path)
+            likely = np.flatnonzero(self.maybe[keys >> self.shift])
+            wanted = keys[likely]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = self.keys[at] == wanted
+            numbers[likely[found]] = self.ids[at[found]]
+        return numbers
+
 
-    return rows.repartition("piece").sortWithinPartitions(*rows.columns).mapInArrow(store, schema)
+def _word_keys(table: pa.Table) -> np.ndarray:
+    langs, words = (table.column(c).combine_chunks() for c in ("lang", "phrase"))
+    return np.concatenate([keys for _, _, keys in _keyed(langs, words)])
 
 
-def _write_table(path: str, table: pa.Table) -> None:
-    with files.writer(path) as sink, pa.ipc.new_file(sink, table.schema) as out:
-        out.write_table(table)
+def _phrase_keys(ids: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` word numbers from each position on."""
+    return windows(mix(ids.astype(np.uint64)), length)
 
 
-def _read_table(path: str) -> pa.Table:
-    with files.reader(path) as source:
-        return pa.ipc.open_file(source).read_all()
+def store_phrases(rows: DataFrame) -> list[str]:
+    """Files of the numbers of phrases: piece, id, and the numbers of their words."""
 
+    def keys_of(table: pa.Table) -> np.ndarray:
+        ids = np.stack([c.to_numpy() for c in table.columns[2:]], axis=1)
+        return _phrase_keys(ids.ravel(), ids.shape[1])[:: ids.shape[1]]
 
-def _store_words(path: str, words: pa.Table) -> pa.RecordBatch:
-    _write_table(path, words)
-    return pa.record_batch([pa.array([path])], names=["path"])
+    return _store_numbers(rows, keys_of)
 
 
 def number_texts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The texts as ``ids`` of their frequent words; 0 stands for all that lies between them."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded: dict[str, dict[str, dict[bytes, int]]] = {}
-        for lang, words in _texts(batches):
-            ids = np.zeros(len(words), np.int32)
-            for path in vocabulary:
-                if path not in loaded:
-                    loaded.clear()
-                    piece: dict[str, dict[bytes, int]] = {}
-                    for key, word, number in zip(*_read_table(path).select(["lang", "word", "id"]).to_pydict().values(), strict=True):
-                        piece.setdefault(key, {})[word.encode()] = number
-                    loaded[path] = piece
-                known = loaded[path].get(lang, {}).get
-                ids += np.fromiter((known(w, 0) for w in words), np.int32, len(words))
-            ids = np.append(ids[(ids != 0) | (np.roll(ids, 1) != 0)], np.int32(0))
-            ends = pa.array([0, len(ids)], pa.int32())
-            yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(ids))], names=["ids"])
+        known = Numbers(vocabulary)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    return docs.mapInArrow(encode, "ids array<int>")
-
-
-class Trie:
-    """A double-array trie of equally long phrases of word numbers.
+        def taken() -> pa.RecordBatch:
+            keys, apart = (np.concatenate(c) for c in zip(*held, strict=True))
+            held.clear()
+            ids = np.zeros(len(keys) + np.count_nonzero(apart) + 1, np.int32)
+            ids[np.arange(len(keys)) + np.cumsum(apart)] = known.of(keys)
+            ids = ids[(ids != 0) | (np.roll(ids, 1) != 0)]
+            return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids))], names=["ids"])
 
-    A word number is taken as two digits to the base ``digits``, so that even a state
-    with many following words needs only a short stretch of the arrays.
-    """
+        for batch in batches:
+            for run, text, keys in _keyed(*batch.columns):
+                breaks = np.cumsum(_BREAK[run.data])[run.starts]
+                apart = np.ones(len(keys), bool)
+                apart[1:] = (breaks[1:] != breaks[:-1]) | (text[1:] != text[:-1])
+                held.append((keys, apart))
+                if sum(len(k) for k, _ in held) > WORDS_AT_ONCE:
+                    yield taken()
+        if held:
+            yield taken()
 
-    def __init__(self, base: np.ndarray, parent: np.ndarray, digits: int):
-        self.base, self.parent, self.digits = base, parent, digits
-
-    @classmethod
-    def build(cls, phrases: np.ndarray) -> tuple[Trie, np.ndarray]:
-        """The trie of the sorted rows of ``phrases``, and the state that accepts each row."""
-        digits = int(phrases.max() ** 0.5) + 1
-        symbols = np.stack([phrases // digits, phrases % digits], axis=2).reshape(len(phrases), -1).astype(np.int64) + 1
-        differs = np.ones(symbols.shape, bool)
-        differs[1:] = np.logical_or.accumulate(symbols[1:] != symbols[:-1], axis=1)
-        # Sparse enough that most states soon find a place.
-        size = 4 * (digits + int(differs.sum()))
-        trie = cls(np.zeros(size, np.int64), np.full(size, -1, np.int64), digits)
-        states = np.zeros(len(phrases), np.int64)
-        for level in range(symbols.shape[1]):
-            firsts = np.flatnonzero(differs[:, level])
-            reached = trie._add(states[firsts], symbols[firsts, level])
-            states = reached[np.cumsum(differs[:, level]) - 1]
-        return trie, states
-
-    def _add(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Give each state its following symbols (states in runs); returns the slots they take."""
-        starts = np.flatnonzero(np.diff(states, prepend=-1))
-        sizes = np.diff(starts, append=len(states))
-        draw = np.random.default_rng(len(states))
-        for run in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
-            following = symbols[starts[run] : starts[run] + sizes[run]]
-            at = self._place(following, draw)
-            self.base[states[starts[run]]] = at
-            self.parent[at + following] = states[starts[run]]
-        lone = starts[sizes == 1]
-        lowest = self.digits + 1
-        free = lowest + np.flatnonzero(self.parent[lowest:-1] < 0)[: len(lone)]
-        self.base[states[lone]] = free - symbols[lone]
-        self.parent[free] = states[lone]
-        return self.base[states] + symbols
-
-    def _place(self, symbols: np.ndarray, draw: np.random.Generator) -> int:
-        """A base from which the slots of all ``symbols`` are free; the arrays grow if none is found soon."""
-        width = self.digits + 1
-        for _ in range(8):
-            at = draw.integers(1, len(self.parent) - width, 256)
-            for symbol in symbols:
-                at = at[self.parent[at + symbol] < 0]
-                if not len(at):
-                    break
-            else:
-                return int(at[0])
-        end = len(self.parent) - 1
-        self.parent = np.append(self.parent, np.full(16 * width, -1, np.int64))
-        self.base = np.append(self.base, np.zeros(16 * width, np.int64))
-        return end
-
-    def advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Where each state goes with its symbol, -1 where nowhere."""
-        to = self.base[states] + symbols
-        return np.where((states >= 0) & (self.parent[to] == states), to, -1)
-
-    def accept(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """For every position the state that accepts the ``length`` words from there on, -1 if none does."""
-        states = np.zeros(len(ids), np.int64)
-        known = np.where((ids > 0) & (ids < self.digits**2), ids, -1)
-        high = np.append(np.where(known > 0, known // self.digits + 1, 0), np.zeros(length, np.int64))
-        low = np.append(np.where(known > 0, known % self.digits + 1, 0), np.zeros(length, np.int64))
-        for level in range(length):
-            for digit in (high, low):
-                states = self.advance(states, digit[level : level + len(ids)])
-        return states
-
-
-def _store_trie(path: str, rows: pa.Table) -> pa.RecordBatch:
-    length = rows.num_columns - 1
-    phrases = np.stack([rows.column(f"w{i}").to_numpy() for i in range(length)], axis=1)
-    trie, states = Trie.build(phrases)
-    table = pa.table({"base": trie.base, "parent": trie.parent})
-    _write_table(path, table.replace_schema_metadata({"digits": str(trie.digits)}))
-    paths = [path] + [None] * (len(states) - 1)
-    columns = [rows.column("piece").combine_chunks(), pa.array(paths, pa.string()), pa.array(states), *map(pa.array, phrases.T)]
-    return pa.record_batch(columns, names=["piece", "path", "state", *(f"w{i}" for i in range(length))])
-
-
-def _read_trie(path: str) -> Trie:
-    table = _read_table(path)
-    return Trie(table.column("base").to_numpy(), table.column("parent").to_numpy(), int(table.schema.metadata[b"digits"]))
+    return docs.mapInArrow(encode, "ids array<int>")
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The numbers of several texts in one array, of bounded length unless a text is longer."""
+    """The word numbers of each row."""
     for batch in batches:
         ends = batch.column(0).offsets.to_numpy()
-        numbers, first = batch.column(0).values.to_numpy(), ends[0]
-        for end, following in zip(ends[1:], [*ends[2:], np.inf], strict=True):
-            if following - first > WORDS_AT_ONCE:
-                yield numbers[first:end].astype(np.int64)
-                first = end
+        numbers = batch.column(0).values.to_numpy()
+        for first, end in zip(ends[:-1], ends[1:], strict=True):
+            yield numbers[first:end]
 
 
-def count_longer(texts: DataFrame, tries: dict[int, str], length: int) -> DataFrame:
-    """Occurrences of phrases one word longer than those in ``tries``: piece, state (of the first words), last, n.
+def count_longer(texts: DataFrame, numbers: list[str], length: int) -> DataFrame:
+    """Occurrences ``n`` of phrases of ``length`` + 1 words: ``id`` of the first words and ``last``.
 
-    A phrase counts only where its last words are accepted too, unless another trie may hold them.
+    A phrase counts only where its first and its last ``length`` words have numbers.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded: dict[int, Trie] = {}
-        for ids in _stretches(batches):
-            for piece, path in tries.items():
-                if piece not in loaded:
-                    loaded = {piece: _read_trie(path)}
-                states = loaded[piece].accept(ids, length)
-                last = np.zeros(len(ids), np.int64)
-                last[: len(ids) - length] = ids[length:]
-                both = (states >= 0) & (last > 0)
-                if len(tries) == 1:
-                    both[:-1] &= states[1:] >= 0
-                width = int(last.max(initial=0)) + 1
-                codes, n = np.unique(states[both] * width + last[both], return_counts=True)
-                pieces, last = np.full(len(codes), piece, np.int32), (codes % width).astype(np.int32)
-                columns = [pa.array(c) for c in (pieces, codes // width, last, n)]
-                yield pa.record_batch(columns, names=["piece", "state", "last", "n"])
+        known = Numbers(numbers)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    parts = texts.mapInArrow(count, "piece int, state long, last int, n long")
-    return parts.groupBy("piece", "state", "last").agg(F.sum("n").alias("n"))
+        def counted() -> pa.RecordBatch:
+            codes, _, n = _added(held)
+            held.clear()
+            return pa.record_batch([pa.array(codes), pa.array(n)], names=["code", "n"])
 
+        for ids in _stretches(batches):
+            found = known.of(_phrase_keys(ids, length))
+            both = np.flatnonzero((found[:-1] > 0) & (found[1:] > 0))
+            held.append(np.unique((found[both] << _WORD_BITS) | ids[both + length], return_counts=True))
+            if sum(len(c) for c, _ in held) > COUNTED_AT_ONCE:
+                yield counted()
+        if held:
+            yield counted()
 
-def _pieces(rows: DataFrame, held: int) -> int:
-    return -(-rows.count() // held) or 1
+    parts = texts.mapInArrow(count, "code long, n long")
+    last = F.col("code").bitwiseAND(F.lit((1 << _WORD_BITS) - 1))
+    return parts.groupBy("code").agg(F.sum("n").alias("n")).select(F.shiftright("code", _WORD_BITS).alias("id"), last.alias("last"), "n")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Words and phrases found at least ``min_count`` times: lang, phrase, length, n; and lang, n of all words."""
     spark = docs.sparkSession
-    given = docs.select(
-        F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
-    )
+    given = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
     words = checkpointed(count_words(given))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = words.where(F.col("n") >= min_count)
-    numbered = checkpointed(number_words(frequent, _pieces(frequent, WORDS_HELD)))
-    vocabulary = _store_pieces(numbered.select("piece", "lang", "word", "id"), new_dir(spark, "words"), _store_words, "path string")
-    paths = [r.path for r in checkpointed(vocabulary).collect()]
+    frequent = words.where(F.col("n") >= min_count).withColumnRenamed("word", "phrase")
+    known = checkpointed(numbered(frequent, WORDS_HELD).withColumn("w0", F.col("id")))
     encoded = new_dir(spark, "word-numbers")
-    number_texts(given, paths).write.parquet(encoded)
+    number_texts(given, _store_numbers(known.select("piece", "id", "lang", "phrase"), _word_keys)).write.parquet(encoded)
     texts = spark.read.parquet(encoded)
 
-    levels = [numbered.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("length"), "n")]
-    spelled = numbered.select(F.col("id").alias("last"), "word")
-    # Phrases of the level before, as word numbers w0, w1...
-    known = numbered.select(F.col("id").alias("w0"), "lang", F.col("word").alias("phrase"))
-    for length in range(1, LONGEST):
+    spelled = known.select(F.col("id").alias("last"), F.col("phrase").alias("word"))
+    levels = []
+    for length in range(1, LONGEST + 1):
+        levels.append(known.select("lang", "phrase", F.lit(length).alias("length"), "n"))
+        if length == LONGEST:
+            break
         numbers = [f"w{i}" for i in range(length)]
-        piece = F.pmod(F.xxhash64("w0"), F.lit(_pieces(known, PHRASES_HELD))).cast("int")
-        accepted = checkpointed(
-            _store_pieces(
-                known.select(piece.alias("piece"), *numbers), new_dir(spark, "tries"), _store_trie,
-                "piece int, path string, state long, " + ", ".join(f"{w} int" for w in numbers),
-            )
-        )
-        tries = {r.piece: r.path for r in accepted.where(F.col("path").isNotNull()).collect()}
-        found = count_longer(texts, tries, length).where(F.col("n") >= min_count)
-        known = checkpointed(
-            found.join(accepted.drop("path"), ["piece", "state"]).join(known.drop("n"), numbers).join(spelled, "last").select(
-                *numbers, F.col("last").alias(f"w{length}"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n"
-            )
+        stored = store_phrases(known.select("piece", "id", *numbers))
+        found = checkpointed(count_longer(texts, stored, length).where(F.col("n") >= min_count))
+        longer = found.join(known.drop("n", "piece"), "id").join(spelled, "last").select(
+            *numbers, F.col("last").alias(f"w{length}"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n"
         )
-        levels.append(known.select("lang", "phrase", F.lit(length + 1).alias("length"), "n"))
+        known = checkpointed(numbered(longer, PHRASES_HELD))
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
@@ -372,6 +321,9 @@ def collocations(docs: DataFrame, min_count: int = 100, best: int = 2000, lang:
         .agg(F.min(F.struct(_floor_ratio(top, bottom).alias("score"), "k", "l", "r")).alias("cut"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))
+    for among in (["lang", part], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*among).orderBy(*order))
+        scored = scored.withColumn("rank", rank).where(F.col("rank") <= best)
+    return scored.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

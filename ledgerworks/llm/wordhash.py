@@ -20,8 +20,14 @@ WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Texts are hashed in runs of about this many bytes, which bounds the temporary arrays.
 RUN_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+
+
+def byte_class(members: bytes) -> np.ndarray:
+    """For every byte, whether it is one of ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+_SPACE = byte_class(b" \t\n\x0b\x0c\r")
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
@@ -73,9 +79,22 @@ class Run:
     ends: np.ndarray
     data: np.ndarray
 
+    def words(self, chosen: np.ndarray) -> pa.Array:
+        """The words at the ascending places ``chosen``, A-Z folded."""
+        if not len(chosen):
+            return pa.array([], pa.string())
+        # Words and what lies between them take turns.
+        bounds = np.stack([self.starts[chosen], self.ends[chosen]], axis=1).ravel().astype(np.int64)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(_LOWER[self.data])]
+        turns = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+        return turns.take(pa.array(np.arange(0, len(bounds), 2))).cast(pa.string())
+
+
+def word_runs(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Iterator[Run]:
+    """Words of all texts of an Arrow string array; null counts as empty. ``lower`` folds A-Z only.
 
-def word_runs(texts: pa.Array, lower: bool = False) -> Iterator[Run]:
-    """Words of all texts of an Arrow string array; null counts as empty. ``lower`` folds A-Z only."""
+    ``between`` is the class of the bytes that no word holds.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     n = len(texts)
     if not n:
@@ -88,13 +107,13 @@ def word_runs(texts: pa.Array, lower: bool = False) -> Iterator[Run]:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + RUN_BYTES, "right")) - 1)
         j = min(j, n)
         cuts = offsets[i : j + 1] - offsets[i]
-        yield _run(i, whole[offsets[i] : offsets[j]], cuts, _LOWER if lower else _SAME)
+        yield _run(i, whole[offsets[i] : offsets[j]], cuts, _LOWER if lower else _SAME, between)
         i = j
 
 
-def _run(first: int, data: np.ndarray, cuts: np.ndarray, fold: np.ndarray) -> Run:
+def _run(first: int, data: np.ndarray, cuts: np.ndarray, fold: np.ndarray, between: np.ndarray) -> Run:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = cuts[cuts < len(data)]

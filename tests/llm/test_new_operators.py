@@ -124,6 +124,14 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
     assert phrases.collocations(_docs(spark, docs).limit(0)).count() == 0
 
 
+def test_longer_phrases_need_both_parts_in_any_piece(spark):
+    known = [(0, 1, 1, 2), (1, 2, 5, 6), (1, 4, 6, 7)]
+    stored = phrases.store_phrases(spark.createDataFrame(known, "piece int, id long, w0 long, w1 long"))
+    assert len(stored) == 2
+    texts = spark.createDataFrame([([1, 2, 3, 0, 5, 6, 7, 0, 1, 2, 0],)], "ids array<int>")
+    assert [tuple(r) for r in phrases.count_longer(texts, stored, 2).collect()] == [(2, 7, 1)]
+
+
 def test_benchmark_words_with_final_sigma(spark):
     docs = spark.createDataFrame([(1, "x ΑΣ.Β y"), (2, "ΑΣ Β"), (3, "ας β")], "doc_id LONG, text STRING")
     items = spark.createDataFrame([(1, "ΑΣ Β")], "item_id LONG, text STRING")

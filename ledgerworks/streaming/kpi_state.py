@@ -1,86 +1,95 @@
 """The banking KPI kept current as postings arrive.
 
 A posting changes every month of its account (months join the account's whole
-history), but the KPI only needs a few figures, which live in Spark's own
-streaming state:
+history), but the KPI only needs a few figures. Each batch adds its own to
+append-only tables:
 
-* per account and bank: postings, credits, withdrawals and distinct transaction ids;
-* per account and day: the number and summed balance of the credits;
-* per transaction id and bank: the accounts that hold it.
+* ``banks``: per account and bank, postings, credits, withdrawals and new transaction ids;
+* ``days``: per account and day, the number and summed balance of the credits;
+* ``ids``: the transaction ids that are new under their bank and account;
+* ``shared``: the ids held by several accounts, one row per account.
 
-Ids held by one account, nearly all of them, stay in the state. Each batch takes
-the other figures, whose number grows with accounts and their days, and puts
-the KPI together from them. No earlier posting is read again, but the state keeps
-every transaction id, as distinct counts need them all.
+The KPI is put together from ``banks``, ``days`` and ``shared``, which are small
+beside the postings. Of the ids, which distinct counts need one by one, a batch
+only looks up its own. No earlier posting is read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks.functions.exact import cents
 from ledgerworks.operators import balances, cleaning
+from ledgerworks.operators.shared_ids import split_ids_by_owner
+from ledgerworks.streaming.batches import batch_path, read_batches, run_until_caught_up, stream_batch_key, write_batch
 
-#: What a figure is about, and the columns that tell figures of a kind apart.
-BANK, DAY, ID = "bank", "day", "id"
-FIGURE_KEY = ["kind", "account_id", "bank", "date", "trans_id"]
+ID_COLUMNS = ["trans_id", "bank", "account_id"]
+SCHEMAS = {
+    "banks": "account_id BIGINT, bank STRING, _n BIGINT, _c BIGINT, _w BIGINT, _ids BIGINT",
+    "days": "account_id BIGINT, date DATE, _k BIGINT, _b DECIMAL(38,0)",
+    "ids": "trans_id BIGINT, bank STRING, account_id BIGINT",
+    "shared": "trans_id BIGINT, bank STRING, account_id BIGINT",
+}
 
 
-def _figure(kind: str, **values: Column) -> Column:
-    """One addend to a figure; what it does not name is NULL."""
-    types = {
-        "account_id": "bigint", "bank": "string", "date": "date", "trans_id": "bigint", "_n": "bigint", "_c": "bigint",
-        "_w": "bigint", "_ids": "bigint", "_b": "decimal(20,0)", "_owner": "bigint",
-    }
-    fields = (values.get(name, F.lit(None)).cast(kind_of).alias(name) for name, kind_of in types.items())
-    return F.struct(F.lit(kind).alias("kind"), *fields)
+def _matching(ids: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows of ``ids`` with (``left_semi``) or without (``left_anti``) a row in ``others``; NULL banks are equal."""
+    others = others.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    match = F.lit(True)
+    for c in columns:
+        match = match & (F.col(c).eqNullSafe(F.col(f"_{c}")) if c == "bank" else F.col(c) == F.col(f"_{c}"))
+    return ids.join(others, match, how)
 
 
-def kpi_figures(txn_stream: DataFrame) -> DataFrame:
-    """Running figures of all postings so far, without the ids that one account holds alone."""
-    postings = cleaning.clean_transactions(txn_stream).where(F.col("account_id").isNotNull())
-    account, bank, date, trans_id = (F.col(c) for c in ("account_id", "bank", "date", "trans_id"))
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+
+
+def add_batch(batch: DataFrame, figures: str, batch_key: str) -> None:
+    """Add the figures of a batch of postings to the tables under ``figures``, replacing those of an earlier try."""
+    spark = batch.sparkSession
+    postings = cleaning.clean_transactions(batch).where(F.col("account_id").isNotNull())
     credit, withdrawal = (F.coalesce(F.col("type") == t, F.lit(False)) for t in ("Credit", "Withdrawal"))
-    rows = postings.select(
-        F.inline(
-            F.array(
-                _figure(BANK, account_id=account, bank=bank, _n=F.lit(1), _c=credit, _w=withdrawal),
-                _figure(DAY, account_id=account, date=date, _c=credit, _b=F.when(credit, cents("balance"))),
-            )
-        )
-    ).where((F.col("kind") == BANK) | F.col("date").isNotNull())
-    ids = postings.where(trans_id.isNotNull()).select("trans_id", "bank", "account_id").dropDuplicates()
-    owned = ids.select(
-        F.inline(
-            F.array(
-                _figure(BANK, account_id=account, bank=bank, _ids=F.lit(1)),
-                _figure(ID, trans_id=trans_id, bank=bank, _owner=account),
-            )
-        )
+
+    ids = postings.where(F.col("trans_id").isNotNull()).select(*ID_COLUMNS).distinct()
+    earlier = read_batches(spark, f"{figures}/ids", SCHEMAS["ids"], exclude=batch_key)
+    first = earlier.isEmpty()
+    write_batch(ids if first else _matching(ids, earlier, ID_COLUMNS, "left_anti"), f"{figures}/ids", batch_key)
+    new = spark.read.schema(SCHEMAS["ids"]).parquet(batch_path(f"{figures}/ids", batch_key))
+    held = new if first else new.unionByName(_matching(earlier, new, ["trans_id", "bank"], "left_semi"))
+    write_batch(split_ids_by_owner(held)[1], f"{figures}/shared", batch_key)
+
+    zero = F.lit(0).cast("bigint")
+    per_bank = postings.groupBy("account_id", "bank").agg(
+        F.count("*").alias("_n"), F.count_if(credit).alias("_c"), F.count_if(withdrawal).alias("_w")
+    )
+    new_ids = new.groupBy("account_id", "bank").agg(F.count("*").alias("_ids"))
+    write_batch(
+        per_bank.withColumn("_ids", zero).unionByName(new_ids.withColumns({"_n": zero, "_c": zero, "_w": zero})),
+        f"{figures}/banks", batch_key,
     )
-    figures = rows.unionByName(owned).groupBy(*FIGURE_KEY).agg(
-        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_c", "_w", "_ids")),
-        F.sum("_b").cast("decimal(38,0)").alias("_b"),
-        F.collect_set("_owner").alias("_owners"),
+    # Days without credits count too: the last day of a month decides.
+    per_day = postings.where(F.col("date").isNotNull()).groupBy("account_id", "date").agg(
+        F.count_if(credit).alias("_k"), F.sum(F.when(credit, cents("balance"))).cast("decimal(38,0)").alias("_b")
     )
-    return figures.where((F.col("kind") != ID) | (F.size("_owners") > 1))
+    write_batch(per_day, f"{figures}/days", batch_key)
 
 
-def kpi_from_figures(figures: DataFrame, account: DataFrame) -> DataFrame:
-    """The banking KPI of all postings that went into ``figures``."""
-    shared = figures.where(F.col("kind") == ID).select("trans_id", "bank", F.explode("_owners").alias("account_id"))
+def kpi_from_figures(spark: SparkSession, figures: str, account: DataFrame) -> DataFrame:
+    """The banking KPI of all postings whose figures are stored under ``figures``."""
+    banks, days, shared = (read_batches(spark, f"{figures}/{name}", SCHEMAS[name]) for name in ("banks", "days", "shared"))
+    shared = shared.distinct()
     shared_per_bank = shared.groupBy("account_id", "bank").agg(F.count("*").alias("_shared_ids"))
-    per_bank = figures.where(F.col("kind") == BANK).select("account_id", "bank", "_n", "_c", "_w", "_ids")
+    per_bank = banks.groupBy("account_id", "bank").agg(*map(_total, ("_n", "_c", "_w", "_ids")))
     per_bank = balances.join_on_account_bank(per_bank, shared_per_bank).withColumn(
         "single_ids", F.col("_ids") - F.coalesce("_shared_ids", F.lit(0))
     )
-    last_day = F.max(F.struct("date", F.col("_c").alias("_k"), "_b")).alias("last")
     months = (
-        figures.where(F.col("kind") == DAY)
+        days.groupBy("account_id", "date").agg(F.sum("_k").alias("_k"), F.sum("_b").cast("decimal(38,0)").alias("_b"))
         .groupBy("account_id", F.year("date").alias("txn_year"), F.month("date").alias("txn_month"))
-        .agg(last_day)
+        .agg(F.max(F.struct("date", "_k", "_b")).alias("last"))
         .where("last._k > 0")
         .select("account_id", "txn_year", "txn_month", "last._k", "last._b")
     )
@@ -92,13 +101,12 @@ def start_banking_kpi_stream(txn_stream: DataFrame, account: DataFrame, kpi_path
 
     Postings may arrive late, repeated and in any grouping. Started again with the
     same ``checkpoint``, the stream goes on where it stopped; a batch that is run
-    again gives the same KPI.
+    again gives the same KPI. The figures are kept beside the checkpoint.
     """
+    figures = f"{checkpoint.rstrip('/')}-figures"
 
-    def store(figures: DataFrame, _: int) -> None:
-        figures = figures.persist()
-        kpi_from_figures(figures, account).write.mode("overwrite").parquet(kpi_path)
-        figures.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch, figures, stream_batch_key(batch_id))
+        kpi_from_figures(batch.sparkSession, figures, account).write.mode("overwrite").parquet(kpi_path)
 
-    writer = kpi_figures(txn_stream).writeStream.outputMode("complete").foreachBatch(store)
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return run_until_caught_up(txn_stream, checkpoint, store)

@@ -27,6 +27,8 @@ from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 from ledgerworks.operators.shared_ids import split_ids_by_owner
 
 KPI_KEY = ["txn_year", "txn_month", "bank", "account_type"]
+#: Tasks that share the sketches of one bank and account type.
+SKETCH_PARTS = 4
 
 
 def month_end_balances(clean_txns: DataFrame) -> DataFrame:
@@ -214,28 +216,41 @@ def approx_banking_kpi(
     by transaction id is needed. ``lg_config_k=14`` gives a relative standard
     error near 0.8%, and small sets are counted exactly. Accounts per group are
     counted exactly, which the weighted join gives for free.
+
+    A sketch goes once to the task of its bank and account type, with the months of
+    its account, and only there meets each month. So a task unites sketches of few
+    groups, and the united ones that are shuffled don't grow with the number of tasks.
     """
-    per_bank = (
-        clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "bank")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("type") == "Credit").alias("_c"),
-            F.count_if(F.col("type") == "Withdrawal").alias("_w"),
-            F.hll_sketch_agg("trans_id", lg_config_k).alias("_ids"),
-        )
+    postings = clean_txns.where(F.col("account_id").isNotNull())
+    per_bank = postings.groupBy("account_id", "bank").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("type") == "Credit").alias("_c"),
+        F.count_if(F.col("type") == "Withdrawal").alias("_w"),
     )
     months = month_end_per_account(month_end)
     combined = with_account_type(per_bank.join(months, "account_id", "inner"), account)
     n, c, w, k, r, b = (F.col(x).cast("decimal(38,0)") for x in ("_n", "_c", "_w", "_k", "_r", "_b"))
     measures = combined.groupBy(*KPI_KEY).agg(
         F.count(F.lit(1)).alias("tot_account"),
-        F.hll_sketch_estimate(F.hll_union_agg("_ids", True)).alias("tot_txns"),
         F.sum(c * k * r).alias("deposit_count"),
         F.sum(w * k * r).alias("withdrawal_count"),
         F.sum(n * r * b).alias("tot_balance_cents"),
     )
-    return kpi_columns(measures).drop("tot_balance_cents")
+    month = (12 * F.col("txn_year") + F.col("txn_month") - 1).cast("int")
+    active = month_end.groupBy("account_id").agg(F.collect_set(month).alias("_months"))
+    sketches = postings.groupBy("account_id", "bank").agg(F.hll_sketch_agg("trans_id", lg_config_k).alias("_ids"))
+    placed = with_account_type(sketches.join(active, "account_id"), account).repartition(
+        "bank", "account_type", F.pmod(F.xxhash64("account_id"), F.lit(SKETCH_PARTS))
+    )
+    estimates = (
+        placed.select("bank", "account_type", "_ids", F.explode("_months").alias("_month"))
+        .groupBy("_month", "bank", "account_type")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("_ids", True)).alias("tot_txns"))
+        .select("_month", F.col("bank").alias("_bank"), F.col("account_type").alias("_type"), "tot_txns")
+    )
+    same = (month == F.col("_month")) & F.col("bank").eqNullSafe(F.col("_bank")) & F.col("account_type").eqNullSafe(F.col("_type"))
+    return kpi_columns(measures.join(estimates, same)).drop("tot_balance_cents")
+
 
 # Reference SQL (DuckDB, over the base tables as views), in the plain join form.
 MONTH_END_CTE = """month_end AS (

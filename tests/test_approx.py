@@ -49,3 +49,9 @@ def test_approx_banking_kpi(spark, scale):
         assert (a.deposit_count, a.withdrawal_count) == (e.deposit_count, e.withdrawal_count)
         assert a.tot_balance == e.tot_balance
         assert _close(a.tot_account, e.tot_account) and _close(a.tot_txns, e.tot_txns)
+
+
+def test_sketches_meet_the_months_at_their_bank_and_type(spark):
+    plan = reports.approx_banking_kpi(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    months = plan.index("explode(_months")
+    assert "RepartitionByExpression [bank" in plan[months:]

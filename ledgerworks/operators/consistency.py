@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.copies import count_copies
 from ledgerworks.schemas import BASE_TABLES, FOREIGN_KEYS, Table
 
 KEPT, REPEATED, ORPHAN, CONFLICTING = "kept_rows", "repeated_rows", "orphan_rows", "conflicting_rows"
@@ -49,7 +50,7 @@ def judge_rows(rows: DataFrame, table: Table, kept: Callable[[str], DataFrame])
     by each key.
     """
     names = table.column_names
-    judged = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
+    judged = count_copies(rows.select(*names), "copies")
     orphan = F.lit(False)
     for n, (_, column, parent, parent_column) in enumerate(k for k in FOREIGN_KEYS if k[0] == table.name):
         missing = _without_parent(rows, column, kept(parent), parent_column).withColumn(f"_missing{n}", F.lit(True))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.llm import decontamination, mixing, near_dedup, quality, token_files
 from ledgerworks.llm.scratch import new_dir
+from ledgerworks.operators.components import stored
 from ledgerworks.sources.tables import read_table
 
 
@@ -32,11 +33,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one row of each document."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    # Both lists of ids are stored, so that Spark knows their sizes and need not shuffle the texts for short ones.
+    copies = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct())
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
+    one_of_repeated = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(one_of_repeated).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

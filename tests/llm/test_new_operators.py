@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -173,3 +174,12 @@ def test_pipeline_stages_keep_what_they_should(spark):
     mixed = corpus_pipeline.mix_sources(spark, single, "")
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} == {None, 1, 3}
+
+
+def test_short_lists_of_copies_leave_the_texts_in_place(spark):
+    path = f"{tempfile.mkdtemp(prefix='copies-')}/docs"
+    texts = [(i, f"one two three four five six {i % 3}") for i in range(9)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(path)
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(path), "")
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.copies import count_copies
 from ledgerworks.schemas import BASE_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 
 
@@ -101,7 +102,7 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     for name, spec in BASE_TABLES.items():
         df = tables[name]
         key = spec.key_column
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = count_copies(df, "_n")
         size = per_row.select(
             F.struct(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),

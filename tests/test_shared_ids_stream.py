@@ -27,3 +27,12 @@ def test_ids_shared_under_two_banks_are_counted_once_in_each(spark):
     want = balances.banking_kpi(txns, balances.month_end_balances(txns), account)
     got = spark.read.parquet(f"{root}/kpi").select(*want.columns)
     assert normalize(map(tuple, got.collect())) == normalize(map(tuple, want.collect()))
+
+
+def test_a_batch_adds_only_ids_that_are_new(spark):
+    figures = f"{tempfile.mkdtemp(prefix='figures-')}/f"
+    rows = [(i, a, dt.date(2021, 5, 3), "Credit", "Interest Credit", 10, 5.0, None, None, None) for i, a in ((1, 1), (2, 1), (2, 2), (1, 1))]
+    for key, given in (("s1", rows[:2]), ("s2", rows), ("s2", rows)):
+        kpi_state.add_batch(spark.createDataFrame(given, TRANSACTIONS.struct), figures, key)
+    assert sorted((r.trans_id, r.account_id) for r in spark.read.parquet(f"{figures}/ids").collect()) == [(1, 1), (2, 1), (2, 2)]
+    assert sorted((r.trans_id, r.account_id) for r in spark.read.parquet(f"{figures}/shared").collect()) == [(2, 1), (2, 2)]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,16 @@ def write_loaded_batch(conformed: DataFrame, table: Table, out_dir: str, batch_k
     """Add good lines to the base table and the others to the quarantine, in a folder of this batch.
 
     Rows keep the path of their file, so that a corrected file can replace them.
+
+    The parsed lines are kept (memory, then disk) for both writes. That also keeps Spark
+    from moving the test for errors below the parser, which would parse a line once per field.
     """
-    write_batch(good_rows(conformed, table, ["file_path"]), table_path(out_dir, table.name), batch_key)
-    write_batch(bad_lines(conformed, table.name).drop("table_name"), quarantine_path(out_dir, table.name), batch_key)
+    conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(good_rows(conformed, table, ["file_path"]), table_path(out_dir, table.name), batch_key)
+        write_batch(bad_lines(conformed, table.name).drop("table_name"), quarantine_path(out_dir, table.name), batch_key)
+    finally:
+        conformed.unpersist()
 
 
 def load_new_paths(

@@ -71,3 +71,14 @@ def cents(amount: Column | str) -> Column:
     cents without per-row decimal arithmetic.
     """
     return F.round(_col(amount).cast("double") * 100).cast("bigint")
+
+
+def wide_sum(whole: Column) -> Column:
+    """The sum of bigints as a 38-digit decimal, NULL if there are none.
+
+    The upper and the lower bits are added up apart, so neither sum leaves 64 bits
+    within a billion rows, and no row needs decimal arithmetic.
+    """
+    upper = F.sum(F.shiftright(whole, 30)).cast("decimal(38,0)")
+    lower = F.sum(whole.bitwiseAND(F.lit(2**30 - 1).cast("bigint")))
+    return (upper * F.lit(2**30) + lower).cast("decimal(38,0)")

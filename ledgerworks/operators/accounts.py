@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.exact import cents, round_ratio
+from ledgerworks.functions.exact import cents, round_ratio, wide_sum
 from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
 from ledgerworks.operators.balances import account_types
@@ -31,15 +31,13 @@ ACTIVITY_LIMITS = [(52, "very_active"), (12, "regular"), (1, "low"), (0, "dorman
 
 def account_usage(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
     """Per account type: joined rows, summed balance and summed amount."""
-    # Partial sums per account-month stay well inside 64 bits even for an account
-    # holding a large share of all postings; sums across months are decimals.
     per_account = (
         clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", F.year("date").alias("_y"), F.month("date").alias("_m"))
+        .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(cents("balance")).cast("decimal(38,0)").alias("_b"),
-            F.sum("amount").cast("decimal(38,0)").alias("_v"),
+            wide_sum(cents("balance")).alias("_b"),
+            wide_sum(F.col("amount")).alias("_v"),
         )
     )
     joined = per_account.join(account_types(account), F.col("account_id") == F.col("_acc"), "inner")
@@ -60,14 +58,10 @@ def yearly_balances(clean_txns: DataFrame, account: DataFrame) -> DataFrame:
     Columns: account_id, year_x, account_type, ``avg_balance`` (rounded to cents) and
     ``year_blnc``. A repeated account row doubles the sum but not the mean.
     """
-    # Partial sums per account-month in 64 bits, then per year in decimals.
-    per_month = (
+    per_year = (
         clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", F.year("date").alias("year_x"), F.month("date").alias("_m"))
-        .agg(F.sum(cents("balance")).cast("decimal(38,0)").alias("_s"), F.count("balance").alias("_c"))
-    )
-    per_year = per_month.groupBy("account_id", "year_x").agg(
-        F.sum("_s").cast("decimal(38,0)").alias("_s"), F.sum("_c").alias("_c")
+        .groupBy("account_id", F.year("date").alias("year_x"))
+        .agg(wide_sum(cents("balance")).alias("_s"), F.count("balance").alias("_c"))
     )
     joined = per_year.join(account_types(account), F.col("account_id") == F.col("_acc"), "inner")
     avg_cents = round_ratio(F.col("_s"), F.col("_c"), 0)  # NULL when no balance

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.exact import cents, round_ratio
 from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
-from ledgerworks.operators.shared_ids import split_ids_by_owner
+from ledgerworks.operators.shared_ids import count_by_owner
 
 KPI_KEY = ["txn_year", "txn_month", "bank", "account_type"]
 #: Tasks that share the sketches of one bank and account type.
@@ -38,26 +38,23 @@ def month_end_balances(clean_txns: DataFrame) -> DataFrame:
     of any type; the Credit filter applies afterwards, so a month whose last day
     has no credit gives no row and tied credits give several rows.
 
-    Instead of a window partitioned by account and month, which would send all
-    of a very active account's month to one task, the latest date is a partial
-    aggregate per account-month and is joined back on (account, date), which
-    spreads a busy account over many partitions.
+    The latest date is a partial aggregate per account-month, which the credits of that
+    month then meet. So no window has to hold the month of a very active account.
     """
+    month = F.trunc("date", "month")
     valid = clean_txns.where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
-    latest = valid.groupBy("account_id", F.year("date").alias("_y"), F.month("date").alias("_m")).agg(
-        F.max("date").alias("latest_txn_date")
-    )
+    latest = valid.groupBy("account_id", month.alias("_month")).agg(F.max("date").alias("latest_txn_date"))
     credits = valid.where(F.col("type") == "Credit").select(
-        F.col("account_id").alias("_a"), F.col("date").alias("_d"), "balance"
+        F.col("account_id").alias("_a"), month.alias("_m"), F.col("date").alias("_d"), "balance"
     )
+    # No date is later than the latest. An equality would become a join key and shuffle ``latest`` again.
+    last_day = F.col("_d") >= F.col("latest_txn_date")
     return credits.join(
-        latest,
-        (F.col("_a") == F.col("account_id")) & (F.col("_d") == F.col("latest_txn_date")),
-        "inner",
+        latest, (F.col("_a") == F.col("account_id")) & (F.col("_m") == F.col("_month")) & last_day, "inner"
     ).select(
         F.col("account_id").cast("bigint"),
-        F.col("_y").cast("bigint").alias("txn_year"),
-        F.col("_m").cast("bigint").alias("txn_month"),
+        F.year("latest_txn_date").cast("bigint").alias("txn_year"),
+        F.month("latest_txn_date").cast("bigint").alias("txn_month"),
         "latest_txn_date",
         "balance",
     )
@@ -96,24 +93,16 @@ def month_end_per_account(month_end: DataFrame) -> DataFrame:
     )
 
 
-def banking_kpi_exact(clean_txns: DataFrame, month_end: DataFrame, account: DataFrame) -> DataFrame:
+def banking_kpi_exact(
+    clean_txns: DataFrame, month_end: DataFrame, account: DataFrame, counted: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Banking KPI with the total balance also in exact cents (``tot_balance_cents``).
 
     Downstream reports use the cents column to average balances exactly.
+    ``counted`` is the stored result of :func:`~ledgerworks.operators.shared_ids.count_by_owner`
+    for these transactions, if there is one.
     """
-    per_bank = (
-        clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "bank")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("type") == "Credit").alias("_c"),
-            F.count_if(F.col("type") == "Withdrawal").alias("_w"),
-        )
-    )
-    single, shared = split_ids_by_owner(clean_txns)
-    per_bank = join_on_account_bank(per_bank, single).withColumn(
-        "single_ids", F.coalesce("single_ids", F.lit(0))
-    )
+    per_bank, shared = counted or count_by_owner(clean_txns)
     return kpi_from_account_parts(per_bank, month_end_per_account(month_end), shared, account)
 
 
@@ -181,14 +170,16 @@ def kpi_columns(measures: DataFrame) -> DataFrame:
     )
 
 
-def banking_kpi(clean_txns: DataFrame, month_end: DataFrame, account: DataFrame) -> DataFrame:
+def banking_kpi(
+    clean_txns: DataFrame, month_end: DataFrame, account: DataFrame, counted: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Nine measures per (year, month) of the month-end rows, bank and account type.
 
     Reproduces the plain join's numbers, which count each month's row against
     the account's whole history: balances are multiplied by the number of
     postings, and tied month-end credits can push a percentage past 100.
     """
-    return banking_kpi_exact(clean_txns, month_end, account).drop("tot_balance_cents")
+    return banking_kpi_exact(clean_txns, month_end, account, counted).drop("tot_balance_cents")
 
 
 def kpi_grain_check(kpi: DataFrame, clean_txns: DataFrame, month_end: DataFrame, account: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.exact import round_ratio
 from ledgerworks.functions.sql_text import exact_ratio_sql
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE
-from ledgerworks.operators.shared_ids import split_ids_by_owner
+from ledgerworks.operators.shared_ids import count_by_owner
 
 CARD_KEY = ["card_type", "bank"]
 
@@ -146,18 +146,24 @@ def card_txn_counts(clean_txns: DataFrame, disposition: DataFrame, card: DataFra
 
 
 def card_txns_per_client(
-    clean_txns: DataFrame, disposition: DataFrame, card: DataFrame, client: DataFrame
+    clean_txns: DataFrame,
+    disposition: DataFrame,
+    card: DataFrame,
+    client: DataFrame,
+    counted: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Cardholders, distinct transactions and joined rows per holder, per card type and bank.
 
     The mean divides the joined rows (every posting once per card holding), not
     the distinct transaction count.
+    ``counted`` is the stored result of :func:`~ledgerworks.operators.shared_ids.count_by_owner`
+    for these transactions, if there is one.
     """
     holdings = card_holdings(disposition, card, client)
-    single, shared = split_ids_by_owner(clean_txns)
+    per_bank, shared = counted or count_by_owner(clean_txns)
     types = _holders_by_type(holdings).select("_ha", "card_type")
     single_counts = (
-        single.join(types, F.col("account_id") == F.col("_ha"), "inner")
+        per_bank.join(types, F.col("account_id") == F.col("_ha"), "inner")
         .groupBy(*CARD_KEY)
         .agg(F.sum("single_ids").alias("_ids"))
     )
@@ -168,7 +174,7 @@ def card_txns_per_client(
         .groupBy(*CARD_KEY)
         .agg(F.count(F.lit(1)).alias("_ids"))
     )
-    return per_client_report(_account_banks(clean_txns), single_counts.unionByName(shared_counts), holdings)
+    return per_client_report(per_bank, single_counts.unionByName(shared_counts), holdings)
 
 
 def per_client_report(account_banks: DataFrame, id_counts: DataFrame, holdings: DataFrame) -> DataFrame:

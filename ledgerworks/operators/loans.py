@@ -12,23 +12,26 @@ from ledgerworks.operators.balances import account_types
 from ledgerworks.operators.cleaning import CLEAN_TXN_CTE, CLIENT_AGE_CTE
 
 
-def loan_portfolio(loan: DataFrame, clean_txns: DataFrame, account: DataFrame) -> DataFrame:
+def loan_portfolio(
+    loan: DataFrame, clean_txns: DataFrame, account: DataFrame, per_bank: DataFrame | None = None
+) -> DataFrame:
     """Loan amounts per (bank, loan year, loan month, account type, status).
 
     Reproduces the plain join, in which a loan is added once per posting on its
     account and once per repeated account row. Loans are summed per (year, month,
     account, status), postings counted per (account, bank) and account rows per
     (account, type); the three are joined on the account and the loan sum is
-    weighted by the two counts, so no posting-level row is ever joined.
+    weighted by the two counts, so no posting-level row is ever joined. ``per_bank``
+    holds the postings ``_n`` per (account_id, bank), if they are stored already.
     """
     loans = loan.where(F.col("account_id").isNotNull()).groupBy(
         F.year("date").alias("loan_year"), F.month("date").alias("loan_month"), "account_id", "status"
     ).agg(F.sum("amount").cast("decimal(38,0)").alias("_amount"))
-    postings = (
-        clean_txns.where(F.col("account_id").isNotNull())
-        .groupBy(F.col("account_id").alias("_ta"), "bank")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    if per_bank is None:
+        per_bank = clean_txns.where(F.col("account_id").isNotNull()).groupBy("account_id", "bank").agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+    postings = per_bank.select(F.col("account_id").alias("_ta"), "bank", "_n")
     joined = loans.join(postings, F.col("account_id") == F.col("_ta"), "inner").join(
         account_types(account), F.col("account_id") == F.col("_acc"), "inner"
     )

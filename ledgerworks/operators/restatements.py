@@ -29,9 +29,12 @@ def changed_rows(old: DataFrame, new: DataFrame, tolerance: float = TOLERANCE) -
     columns = old.columns
     doubles = [f.name for f in old.schema if f.dataType.typeName() == "double"]
     others = [c for c in columns if c not in doubles]
+    # With texts last, what many rows have in common lies together and is compressed as one piece in the shuffle.
+    texts = [f.name for f in old.schema if f.dataType.typeName() == "string"]
+    by = [c for c in others if c not in texts] + doubles + texts
     surplus = (
         old.withColumn("surplus", F.lit(1)).unionByName(new.withColumn("surplus", F.lit(-1)))
-        .groupBy(*columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+        .groupBy(*by).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
     )
     left = surplus.select(
         *columns,

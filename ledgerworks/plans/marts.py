@@ -11,7 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators import accounts, balances, cards, cleaning, costs, demographics, loans, profiling, restatements
+from ledgerworks.operators import (
+    accounts,
+    balances,
+    cards,
+    cleaning,
+    costs,
+    demographics,
+    loans,
+    profiling,
+    restatements,
+    shared_ids,
+)
 from ledgerworks.plans.storage import materialize, tables_out_dir
 from ledgerworks.schemas import BASE_TABLES
 from ledgerworks.sources.tables import read_table
@@ -35,13 +46,17 @@ def build_marts(spark: SparkSession, base_dir: str, clean_dir: str, marts_dir: s
     """Clean the base tables under ``base_dir``, then rebuild every mart.
 
     Cleaned client and transaction tables are written to ``clean_dir`` first;
-    the marts read them back. The banking KPI reads the stored month-end mart.
+    the marts read them back. So are the postings and transaction ids counted per
+    account and bank, which three marts need. The banking KPI reads the stored month-end mart.
     Each mart is replaced in full. Returns (mart_name, row_count).
     """
     base = {n: read_table(spark, base_dir, n) for n in BASE_TABLES}
     cleaned = cleaning.clean_tables(base)
     client = materialize(cleaned["bank_client"], f"{clean_dir}/bank_client.parquet")
     txns = materialize(cleaned["bank_txn"], f"{clean_dir}/bank_txn.parquet")
+    repeated = materialize(shared_ids.repeated_ids(txns), f"{clean_dir}/repeated_ids")
+    per_bank = materialize(shared_ids.account_banks(txns, repeated), f"{clean_dir}/account_banks")
+    counted = per_bank, shared_ids.shared_ids(repeated)
     account = base["bank_account"]
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -53,16 +68,16 @@ def build_marts(spark: SparkSession, base_dir: str, clean_dir: str, marts_dir: s
     )
     stored["month_end_balances"] = store("month_end_balances", balances.month_end_balances(txns))
     stored["banking_kpi"] = store(
-        "banking_kpi", balances.banking_kpi(txns, stored["month_end_balances"], account)
+        "banking_kpi", balances.banking_kpi(txns, stored["month_end_balances"], account, counted)
     )
     stored["account_usage"] = store("account_usage", accounts.account_usage(txns, account))
     stored["salary_bonus"] = store("salary_bonus", accounts.salary_bonus(txns, account))
     stored["card_txns_per_client"] = store(
         "card_txns_per_client",
-        cards.card_txns_per_client(txns, base["bank_disposition"], base["bank_card"], client),
+        cards.card_txns_per_client(txns, base["bank_disposition"], base["bank_card"], client, counted),
     )
     stored["processing_cost"] = store("processing_cost", costs.processing_cost(txns))
-    stored["loan_portfolio"] = store("loan_portfolio", loans.loan_portfolio(base["bank_loan"], txns, account))
+    stored["loan_portfolio"] = store("loan_portfolio", loans.loan_portfolio(base["bank_loan"], txns, account, per_bank))
     return reduce(
         DataFrame.unionByName,
         [

@@ -70,12 +70,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` from ``df`` and return it, read back.
 
     Refuses when ``df`` reads the target itself: overwriting deletes the input
-    files before the plan has read them.
+    files before the plan has read them. Tables are packed with Zstandard, as they are
+    written once and read by several jobs.
     """
     target = normalize_path(path)
     for f in df.inputFiles():
         source = normalize_path(f)
         if source == target or source.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(target)
     return df.sparkSession.read.parquet(target)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerworks.functions.exact import cents
 from ledgerworks.operators import balances, cleaning
-from ledgerworks.operators.shared_ids import split_ids_by_owner
+from ledgerworks.operators.shared_ids import repeated_ids, shared_ids
 from ledgerworks.streaming.batches import batch_path, read_batches, run_until_caught_up, stream_batch_key, write_batch
 
 ID_COLUMNS = ["trans_id", "bank", "account_id"]
@@ -59,7 +59,7 @@ def add_batch(batch: DataFrame, figures: str, batch_key: str) -> None:
     write_batch(ids if first else _matching(ids, earlier, ID_COLUMNS, "left_anti"), f"{figures}/ids", batch_key)
     new = spark.read.schema(SCHEMAS["ids"]).parquet(batch_path(f"{figures}/ids", batch_key))
     held = new if first else new.unionByName(_matching(earlier, new, ["trans_id", "bank"], "left_semi"))
-    write_batch(split_ids_by_owner(held)[1], f"{figures}/shared", batch_key)
+    write_batch(shared_ids(repeated_ids(held)), f"{figures}/shared", batch_key)
 
     zero = F.lit(0).cast("bigint")
     per_bank = postings.groupBy("account_id", "bank").agg(
